@@ -90,7 +90,7 @@ def sum_group_parts(
         .toArrow()
         .sort_by("at")
     )
-    return {key: part["value"].to_numpy() for key, part in _group_parts([cells], group)}
+    return {key: part["value"].to_numpy() for key, part in _group_parts([cells], "key")}
 
 
 def _group_parts(
