@@ -1,4 +1,9 @@
-"""Each fund's most correlated peers, and the clusters that high correlations form. Both exact."""
+"""Each fund's most correlated peers, and the clusters that high correlations form.
+
+Both are exact, so their arithmetic grows with the square of a quarter's funds. It runs as matrix
+products on tiles of a fixed size, and no pair of funds becomes a row unless it is wanted. Where
+that is still too much, `twins` finds the close pairs by hashing.
+"""
 
 from collections.abc import Iterator
 
@@ -15,19 +20,28 @@ from betaline.operators.tiles import Columns, map_tiles
 from betaline.session import materialize
 
 HIGH_CORRELATION = 0.9
-BLOCK_SIZE = 2048
+BLOCK_SIZE = 8192
+
+# So many correlations at a time stay within a core's cache.
+_STRIP_CELLS = 1 << 18
 
 # Equal correlations must tie wherever they were computed, so the last, noisy digits are dropped.
 _DIGITS = 12
 
 
-def tile_correlations(left: pa.Table, right: pa.Table) -> np.ndarray:
-    """The correlations between two blocks of funds; a fund with itself gets minus infinity."""
-    products = as_matrix(left["vector"]) @ as_matrix(right["vector"]).T
-    np.round(products, _DIGITS, out=products)
-    if left is right:
-        np.fill_diagonal(products, -np.inf)
-    return products
+def correlation_strips(left: pa.Table, right: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few rows of `left` at a time, and their correlations with all of `right`.
+
+    A fund's correlation with itself is minus infinity.
+    """
+    funds, others = as_matrix(left["vector"]), as_matrix(right["vector"]).T
+    height = max(_STRIP_CELLS // len(right), 1)
+    for rows in np.split(np.arange(len(left)), range(height, len(left), height)):
+        correlations = funds[rows] @ others
+        np.round(correlations, _DIGITS, out=correlations)
+        if left is right:
+            correlations[np.arange(len(rows)), rows] = -np.inf
+        yield rows, correlations
 
 
 def closest_peers(vectors: DataFrame, count: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -35,16 +49,14 @@ def closest_peers(vectors: DataFrame, count: int = 5, block_size: int = BLOCK_SI
 
     def best_of_tile(left: pa.Table, right: pa.Table) -> Iterator[Columns]:
         for funds, peers in [(left, left)] if left is right else [(left, right), (right, left)]:
-            correlations, rows = tile_correlations(funds, peers), np.arange(len(funds))
-            for _ in range(min(count, len(peers) - (funds is peers))):
-                best = correlations.argmax(axis=1)
+            best, correlations = _best_peers(funds, peers, count)
+            for place in range(len(best)):
                 yield {
                     QUARTER: funds[QUARTER],
                     "symbol": funds["symbol"],
-                    "peer": peers["symbol"].take(best),
-                    "correlation": correlations[rows, best],
+                    "peer": peers["symbol"].take(best[place]),
+                    "correlation": correlations[place],
                 }
-                correlations[rows, best] = -np.inf
 
     schema = f"{QUARTER} date, symbol string, peer string, correlation double"
     candidates = map_tiles(vectors, [QUARTER], "symbol", best_of_tile, schema, block_size)
@@ -62,17 +74,13 @@ def correlation_clusters(
     """
 
     def link_tile(left: pa.Table, right: pa.Table) -> Iterator[Columns]:
-        a, b = np.nonzero(tile_correlations(left, right) >= threshold)
-        funds = left
-        if left is not right:
-            funds, b = pa.concat_tables([left, right]), b + len(left)
-            a, b = np.concatenate([a, b]), np.concatenate([b, a])
-        links = np.bincount(a, minlength=len(funds))
+        funds = left if left is right else pa.concat_tables([left, right])
+        links, roots = _link_funds(left, right, threshold)
         linked = np.flatnonzero(links)
         yield {
             QUARTER: funds[QUARTER].take(linked),
             "symbol": funds["symbol"].take(linked),
-            "root": funds["symbol"].take(_roots(len(funds), a, b)[linked]),
+            "root": funds["symbol"].take(roots[linked]),
             "links": links[linked],
         }
 
@@ -94,13 +102,37 @@ def correlation_clusters(
     )
 
 
-def _roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least node connected to each node, given every link in both directions."""
-    roots = np.arange(nodes)
-    while len(a):
-        np.minimum.at(roots, a, b)
+def _best_peers(funds: pa.Table, peers: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per place and fund, the peer's row and the correlation. Of equal peers the first wins."""
+    shape = min(count, len(peers) - (funds is peers)), len(funds)
+    best, values = np.empty(shape, int), np.empty(shape)
+    for rows, correlations in correlation_strips(funds, peers):
+        for place in range(len(best)):
+            best[place, rows] = correlations.argmax(axis=1)
+            cells = np.arange(len(rows)), best[place, rows]
+            values[place, rows], correlations[cells] = correlations[cells], -np.inf
+    return best, values
+
+
+def _link_funds(left: pa.Table, right: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For a tile's funds, left before right: their links, and the first fund that they reach."""
+    offset = 0 if left is right else len(left)
+    links, roots = np.zeros(offset + len(right), int), np.arange(offset + len(right))
+    for rows, correlations in correlation_strips(left, right):
+        is_link = correlations >= threshold
+        links[offset:] += is_link.sum(axis=0)
+        if left is not right:
+            links[rows] = is_link.sum(axis=1)
+        a, b = np.nonzero(is_link & (roots[rows, None] != roots[offset:]))
+        roots = _join_roots(roots, rows[a], b + offset)
+    return links, roots
+
+
+def _join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hang the greater root of every link under the lesser, until each link's ends share one."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(roots[roots], roots):
             roots = roots[roots]
-        a, b = roots[a], roots[b]
-        a, b = a[a != b], b[a != b]
     return roots

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from betaline.comovement.neighbours import BLOCK_SIZE, HIGH_CORRELATION, tile_correlations
+from betaline.comovement.neighbours import HIGH_CORRELATION, correlation_strips
 from betaline.comovement.vectors import MAX_SESSIONS, QUARTER
 from betaline.functions.arrays import as_lists, as_matrix
 from betaline.operators.tiles import Columns, map_tiles
@@ -23,7 +23,7 @@ def near_twins(
     threshold: float = HIGH_CORRELATION,
     recall: float = 0.97,
     bucket_size: int = 512,
-    block_size: int = BLOCK_SIZE,
+    block_size: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
     """The pairs of a quarter's funds with an exact correlation of at least `threshold`.
@@ -38,24 +38,25 @@ def near_twins(
         return _buckets(as_matrix(vector), planes.to_numpy(), bands.to_numpy(), seed)
 
     def verify(left: pa.Table, right: pa.Table) -> Iterator[Columns]:
-        correlations = tile_correlations(left, right)
-        is_close = correlations >= threshold
-        a, b = np.nonzero(np.triu(is_close) if left is right else is_close)
         left_buckets, right_buckets = as_matrix(left["buckets"]), as_matrix(right["buckets"])
-        for earlier in range(left["band"][0].as_py()):
-            is_new = left_buckets[a, earlier] != right_buckets[b, earlier]
-            a, b = a[is_new], b[is_new]
-        yield {
-            QUARTER: left[QUARTER].take(a),
-            "a": left["symbol"].take(a),
-            "b": right["symbol"].take(b),
-            "correlation": correlations[a, b],
-        }
+        for rows, correlations in correlation_strips(left, right):
+            is_close = correlations >= threshold
+            a, b = np.nonzero(np.triu(is_close, rows[0]) if left is right else is_close)
+            for earlier in range(left["band"][0].as_py()):
+                is_new = left_buckets[rows[a], earlier] != right_buckets[b, earlier]
+                a, b = a[is_new], b[is_new]
+            yield {
+                QUARTER: right[QUARTER].take(b),
+                "a": left["symbol"].take(rows[a]),
+                "b": right["symbol"].take(b),
+                "correlation": correlations[a, b],
+            }
 
     bucketed = (
         vectors.join(F.broadcast(_banding(vectors, threshold, recall, bucket_size)), QUARTER)
-        .select(QUARTER, "symbol", "vector", buckets_of("vector", "planes", "bands").alias("buckets"))
-        .select("*", F.posexplode("buckets").alias("band", "bucket"))
+        .withColumn("buckets", buckets_of("vector", "planes", "bands"))
+        .select(QUARTER, "symbol", "vector", "buckets")
+        .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
     )
     schema = f"{QUARTER} date, a string, b string, correlation double"
     pairs = map_tiles(bucketed, [QUARTER, "band", "bucket"], "symbol", verify, schema, block_size)
@@ -71,7 +72,8 @@ def _banding(vectors: DataFrame, threshold: float, recall: float, bucket_size: i
     """One row per quarter: enough `planes` per band for its size, and `bands` for the recall."""
     planes = F.greatest(F.ceil(F.log2(F.count("*") / bucket_size)), F.lit(0))
     same_bucket = F.pow(1 - math.acos(threshold) / math.pi, planes)
-    bands = F.when(same_bucket < 1, F.ceil(math.log1p(-recall) / F.log1p(-same_bucket))).otherwise(1)
+    needed = F.ceil(math.log1p(-recall) / F.log1p(-same_bucket))
+    bands = F.when(planes > 0, needed).otherwise(1)
     return vectors.groupBy(QUARTER).agg(planes.alias("planes"), bands.alias("bands"))
 
 

@@ -10,13 +10,13 @@ from betaline.forecasting.service import PREDICTED
 from betaline.forecasting.training import latest_date, training_set
 from betaline.functions.numeric import correlation, slope
 from betaline.market import BETA_WINDOW, FORECAST_DAYS
-from betaline.marts.forecast_cone import FORECAST, HISTORY
+from betaline.marts.forecast_cone import seams_of
 from betaline.marts.volatility import known_betas
 from betaline.operators.series import by_symbol
 
 
 def backtest_forecaster(betas: DataFrame, days_back: int = FORECAST_DAYS) -> DataFrame:
-    """Train the nightly forecaster as of `days_back` days ago, and put the actual betas beside it."""
+    """Train the nightly forecaster as of `days_back` days ago; put the actual betas beside it."""
     models = fit_damped_walk(training_set(betas, F.date_sub(latest_date(betas), days_back)))
     return (
         predict_damped_walk(models)
@@ -44,16 +44,17 @@ def run_accuracy(runs: DataFrame, betas: DataFrame) -> DataFrame:
     )
 
 
-def risk_outlook(cone: DataFrame, high_beta: float = 1.5) -> DataFrame:
-    """Whether each fund's high beta is 'sticky' or 'easing', or its low one 'rising' or 'normal'."""
-    past_date = F.when(F.col("type") == HISTORY, F.col("date"))
-    predicted = F.when(F.col("type") == FORECAST, F.col("forecast_beta"))
-    funds = cone.groupBy("symbol").agg(
-        F.max(past_date).alias("last_date"),
-        F.max_by("actual_beta", past_date).alias("last_beta"),
-        F.count(predicted).alias("forecast_days"),
-        F.min(predicted).alias("min_forecast"),
-        F.max_by(predicted, F.when(predicted.isNotNull(), F.col("date"))).alias("final_forecast"),
+def risk_outlook(betas: DataFrame, predictions: DataFrame, high_beta: float = 1.5) -> DataFrame:
+    """Whether a fund's high beta is 'sticky' or 'easing', or its low one 'rising' or 'normal'."""
+    funds = (
+        predictions.join(seams_of(betas), "symbol")
+        .where(F.col("forecast").isNotNull() & (F.col("date") > F.col("last_date")))
+        .groupBy("symbol", "last_date", "last_beta")
+        .agg(
+            F.count("*").alias("forecast_days"),
+            F.min("forecast").alias("min_forecast"),
+            F.max_by("forecast", "date").alias("final_forecast"),
+        )
     )
     is_high = F.col("last_beta") > high_beta
     outlook = (
@@ -62,7 +63,7 @@ def risk_outlook(cone: DataFrame, high_beta: float = 1.5) -> DataFrame:
         .when(F.col("final_forecast") > high_beta, "rising")
         .otherwise("normal")
     )
-    return funds.where(F.col("forecast_days") > 0).withColumn("outlook", outlook)
+    return funds.withColumn("outlook", outlook)
 
 
 def window_persistence(

@@ -1,13 +1,11 @@
 """The forecasts and their evaluations, run on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from betaline.forecasting import evaluation
 from betaline.forecasting.service import clean_runs, live_predictions
 from betaline.forecasting.training import training_set
 from betaline.forecasting.trend import walk_forward_errors
-from betaline.marts.forecast_cone import forecast_cone_mart
 from betaline.plans import forecast
 from betaline.plans.inputs import Inputs
 from betaline.session import materialize
@@ -57,9 +55,7 @@ def training_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def sticky_risk_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which funds are predicted to keep, lose or gain a beta above 1.5."""
     inputs = Inputs(spark, data_dir)
-    betas = inputs.betas().withColumn("sector_name", F.lit(None).cast("string"))
-    cone = forecast_cone_mart(betas, live_predictions(inputs.table("forecast_feed")))
-    return evaluation.risk_outlook(cone)
+    return evaluation.risk_outlook(inputs.betas(), live_predictions(inputs.table("forecast_feed")))
 
 
 def beta_persistence(spark: SparkSession, data_dir: str) -> DataFrame:

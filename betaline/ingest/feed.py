@@ -7,7 +7,9 @@ from betaline.functions.parsing import parse_date, parse_price, parse_symbol, pa
 from betaline.market import HISTORY_BARS
 from betaline.marts.bars import BAR_KEY, BAR_VALUES, PRICES
 from betaline.operators.changes import compare_rows
+from betaline.operators.columns import with_columns_once
 from betaline.operators.ranking import first_per_key, top_per_key
+from betaline.operators.series import on_dates_of
 
 DELIVERY_ORDER = ("fetched_at", "row_id")
 
@@ -28,8 +30,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 def accepted_rows(feed: DataFrame) -> DataFrame:
     """The typed rows that have a symbol and a real date, repeats included."""
-    keyed = feed.withColumns(_typed_key())
-    return parse_values(keyed.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()))
+    return parse_values(with_columns_once(feed, _typed_key()).dropna(subset=BAR_KEY))
 
 
 def rejected_rows(feed: DataFrame) -> DataFrame:
@@ -51,10 +52,14 @@ def refreshed_bars(deliveries: DataFrame, history: int = HISTORY_BARS) -> DataFr
     return top_per_key(first, ["symbol"], [F.desc("date")], history).drop("place")
 
 
-def newest_bars(deliveries: DataFrame) -> DataFrame:
-    """What a merge keeps: the newest delivery of each bar, so that corrections win."""
+def compare_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The newest delivery of each bar, with the `action` that merging it into `stored` would be.
+
+    Only the columns of `stored` count, and only its rows of the delivered dates are shuffled.
+    """
     newest = first_per_key(deliveries, BAR_KEY, [F.desc(column) for column in DELIVERY_ORDER])
-    return newest.select(*BAR_KEY, *BAR_VALUES)
+    rivals = on_dates_of(stored, deliveries)
+    return compare_rows(newest.select(*stored.columns), rivals, BAR_KEY, how="left")
 
 
 def bar_differences(new: DataFrame, stored: DataFrame) -> DataFrame:

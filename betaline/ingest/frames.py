@@ -1,7 +1,7 @@
 """The price service's raw answers: wide JSON frames, one per download attempt.
 
 A frame is `{"columns": [[field, ticker], ...], "index": [date, ...], "data": [[cell, ...], ...]}`,
-where a header may lack its ticker. Each is reshaped where it is read, with no shuffle.
+where a header may lack its ticker.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from betaline.functions.parsing import parse_date
 from betaline.ingest.feed import parse_values
 from betaline.marts.bars import BAR_VALUES
+from betaline.operators.columns import with_columns_once
+from betaline.operators.ranking import first_per_key
 
 MAX_ATTEMPTS = 3
 
@@ -22,15 +24,16 @@ def frame_bars(downloads: DataFrame) -> DataFrame:
 
     If a header names the requested symbol, only such columns count. Otherwise all do.
     """
-    frames = _decode(downloads.where(F.col("symbol").isNotNull()))
+    frames = _decode(downloads.where(F.col("symbol").isNotNull())).where(_is_frame())
     named = F.exists("columns", lambda header: F.get(header, 1).eqNullSafe(F.col("symbol")))
     located = frames.withColumn("is_named", named).withColumns(
         {value: _column_of(value.capitalize()) for value in BAR_VALUES}
     )
-    entries = _with_entries(located).select(
-        "download_id", "symbol", *BAR_VALUES, F.inline("entries")
-    )
-    cells = entries.withColumns({value: F.get("cells", F.col(value)) for value in BAR_VALUES})
+    numbered = F.posexplode(F.arrays_zip("index", "data")).alias("position", "entry")
+    entries = located.select("download_id", "symbol", *BAR_VALUES, numbered)
+    dated = with_columns_once(entries, {"date": parse_date(F.col("entry.index"))})
+    first = first_per_key(dated.dropna(subset="date"), ["download_id", "date"], ["position"])
+    cells = first.withColumns({value: F.get("entry.data", F.col(value)) for value in BAR_VALUES})
     return parse_values(cells).select("download_id", "symbol", "date", *BAR_VALUES)
 
 
@@ -79,9 +82,14 @@ def audit_downloads(downloads: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
 
 
 def _decode(downloads: DataFrame) -> DataFrame:
-    """Add the frame's parts. Behind a generator, the JSON is parsed once however often used."""
-    frame = F.inline_outer(F.array(F.from_json("payload", _FRAME, _STRICT_JSON)))
-    return downloads.withColumn("symbol", F.upper("symbol")).select("*", frame)
+    """Add the frame's parts.
+
+    Payloads take far longer to decode than to move, and one row group can hold millions of bars.
+    Spreading them by id evens that out, and is the only shuffle that reshaping them needs.
+    """
+    spread = downloads.withColumn("symbol", F.upper("symbol")).repartition("download_id")
+    decoded = with_columns_once(spread, {"frame": F.from_json("payload", _FRAME, _STRICT_JSON)})
+    return decoded.select(*downloads.columns, "frame.*")
 
 
 def _is_frame() -> Column:
@@ -98,20 +106,3 @@ def _column_of(field: str) -> Column:
         return counts & (F.get(header, 0) == field)
 
     return (F.array_position(F.transform("columns", matches), True) - 1).cast("int")
-
-
-def _with_entries(frames: DataFrame) -> DataFrame:
-    """Add `entries`: the cells of each valid date's first appearance in a readable frame."""
-
-    def entry(text: Column, at: Column) -> Column:
-        cells = F.get("data", at)
-        return F.struct(parse_date(text).alias("date"), at.alias("at"), cells.alias("cells"))
-
-    def opens_date(this: Column, at: Column) -> Column:
-        return this["date"].isNotNull() & ~this["date"].eqNullSafe(F.get("sorted", at - 1)["date"])
-
-    return (
-        frames.where(_is_frame())
-        .withColumn("sorted", F.sort_array(F.transform("index", entry)))
-        .withColumn("entries", F.filter("sorted", opens_date))
-    )

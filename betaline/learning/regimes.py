@@ -68,20 +68,22 @@ def label_days(features: DataFrame, calls: DataFrame, training_percent: int = 70
 
 
 def fit_regime_model(days: DataFrame) -> DataFrame:
-    """One row with the `intercept` and `weights` of a logistic regression; none without labels."""
+    """One row with a logistic regression's `intercept` and `weights`; no labels, no weights."""
     training = days.where(F.col("label").isNotNull() & ~F.col("held_out")).select(
         array_to_vector(F.col("features")).alias("features"),
         (F.col("label") == "offensive").cast("double").alias("label"),
     )
-    fitted = []
+    intercept, weights = 0.0, []
     if not training.isEmpty():
         model = LogisticRegression(regParam=0.02, tol=1e-4, family="binomial").fit(training)
-        fitted.append((model.intercept, model.coefficients.toArray().tolist()))
-    return days.sparkSession.createDataFrame(fitted, "intercept double, weights array<double>")
+        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
+    return days.sparkSession.range(1, numPartitions=1).select(
+        F.lit(intercept).alias("intercept"), F.lit(weights).cast("array<double>").alias("weights")
+    )
 
 
 def predict_regimes(days: DataFrame, model: DataFrame) -> DataFrame:
-    """Each day's chance of being offensive, and the likelier regime. No model means even odds."""
+    """Each day's chance of being offensive, and the likelier regime. No weights mean even odds."""
     products = F.zip_with("features", "weights", lambda feature, weight: feature * weight)
     log_odds = F.aggregate(products, F.col("intercept"), lambda total, term: total + term)
     chance = 1 / (1 + F.exp(-F.zeroifnull(log_odds)))

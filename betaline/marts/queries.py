@@ -12,6 +12,7 @@ from betaline.marts.volatility import closes_with_beta
 from betaline.plans import tables
 from betaline.plans.inputs import Inputs
 from betaline.plans.upstream import publish_volatility
+from betaline.session import materialize
 from betaline.sources.inputs import read_input
 from betaline.sources.warehouse import Warehouse, publish_view
 
@@ -49,8 +50,8 @@ def benchmark_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the main mart: each fund's rolling beta and its weighted part in the index's risk."""
     inputs = Inputs(spark, data_dir)
-    raw, sectors = inputs.table("market_data"), inputs.table("sector_metadata")
-    return publish_volatility(Warehouse.scratch(spark), raw, sectors)
+    sectors = inputs.table("sector_metadata")
+    return publish_volatility(Warehouse.scratch(spark), inputs.closes(), sectors)
 
 
 def market_regime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +64,12 @@ def risk_reward_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart of beta against 90-bar return, labelled by quadrant."""
     inputs = Inputs(spark, data_dir)
     mart = risk_reward_mart(closes_with_beta(inputs.closes()), inputs.table("sector_metadata"))
-    return Warehouse.scratch(spark).publish(tables.RISK_REWARD, mart)
+    return Warehouse.scratch(spark).publish(tables.RISK_REWARD, materialize(mart))
 
 
 def forecast_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart that continues each beta history with the outside service's predictions."""
     inputs = Inputs(spark, data_dir)
-    cone = forecast_cone_mart(inputs.impacts(), live_predictions(inputs.table("forecast_feed")))
+    history = materialize(inputs.impacts().select("symbol", "sector_name", "date", "rolling_beta"))
+    cone = forecast_cone_mart(history, live_predictions(inputs.table("forecast_feed")))
     return Warehouse.scratch(spark).publish(tables.FORECAST_CONE, cone)

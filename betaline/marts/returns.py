@@ -18,7 +18,7 @@ def with_simple_return(closes: DataFrame) -> DataFrame:
 def simple_returns(closes: DataFrame) -> DataFrame:
     """One row per bar that has a previous close. The return is null if that close is 0."""
     returns = with_simple_return(closes).where(F.col("previous_close").isNotNull())
-    return returns.select("symbol", "date", "close", "daily_return")
+    return returns.drop("previous_close")
 
 
 def known_returns(returns: DataFrame) -> DataFrame:
@@ -53,10 +53,10 @@ def pair_with_benchmark(returns: DataFrame, benchmark: str = BENCHMARK) -> DataF
 
     The funds stay partitioned by symbol, so windows over the pairs need no further shuffle.
     """
-    funds = returns.where(F.col("symbol") != benchmark)
-    return join_calendar(funds, benchmark_returns(returns, benchmark)).select(
-        "symbol", "date", F.col("daily_return").alias("fund_return"), "market_return"
-    )
+    funds = returns.where(F.col("symbol") != benchmark).drop("close")
+    funds = funds.withColumnRenamed("daily_return", "fund_return")
+    pairs = join_calendar(funds, benchmark_returns(returns, benchmark))
+    return pairs.select(*funds.columns, "market_return")
 
 
 def complete_pairs(returns: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

@@ -45,15 +45,22 @@ def rolling_betas(
 
 
 def latest_betas(
-    returns: DataFrame, benchmark: str = BENCHMARK, window: int = BETA_WINDOW
+    closes: DataFrame, benchmark: str = BENCHMARK, window: int = BETA_WINDOW
 ) -> DataFrame:
-    """Each fund's last row of `rolling_betas`, without computing the others."""
-    recent = top_per_key(pair_with_benchmark(returns, benchmark), ["symbol"], [F.desc("date")], window)
+    """Each fund's last row of `rolling_betas`, without computing the others.
+
+    `needs_from` is the date of the fund's oldest close behind a full window, else null.
+    """
+    dated = closes.withColumn("previous_date", F.lag("date").over(by_symbol()))
+    pairs = pair_with_benchmark(simple_returns(dated), benchmark)
+    recent = top_per_key(pairs, ["symbol"], [F.desc("date")], window)
     sums = (F.sum(term).alias(name) for name, term in return_terms(*BETA_TERMS).items())
     summed = recent.groupBy("symbol").agg(
-        F.max("date").alias("date"), F.struct(F.count("*").alias("rows"), *sums).alias("sums")
+        F.max("date").alias("date"),
+        F.struct(F.count("*").alias("rows"), *sums).alias("sums"),
+        F.when(F.count("*") == window, F.min("previous_date")).alias("needs_from"),
     )
-    return _with_measures(summed).select("symbol", "date", *MEASURES)
+    return _with_measures(summed).select("symbol", "date", *MEASURES, "needs_from")
 
 
 def closes_with_beta(
@@ -99,22 +106,6 @@ def known_betas(betas: DataFrame) -> DataFrame:
     return betas.where(F.col("rolling_beta").isNotNull())
 
 
-def restated_from(bars: DataFrame, moved: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
-    """The benchmark, and the funds whose betas the `moved` closes can change, and `since` when."""
-    dates = bars.select("symbol", "date").unionByName(
-        moved.select("symbol", "date", F.col("date").alias("moved_on")), allowMissingColumns=True
-    )
-    is_benchmark = F.col("symbol") == benchmark
-    market_moved_on = moved.where(is_benchmark).select(F.min("date")).scalar()
-    return (
-        dates.groupBy("symbol")
-        .agg(F.max("date").alias("last_date"), F.min("moved_on").alias("moved_on"))
-        .withColumn("since", F.least("moved_on", market_moved_on))
-        .where(is_benchmark | (F.col("since") <= F.col("last_date")))
-        .select("symbol", "since")
-    )
-
-
 def _rolling_measures(pairs: DataFrame, series: WindowSpec, window: int) -> DataFrame:
     return _with_measures(rolling_sums(pairs, series, return_terms(*BETA_TERMS), {"sums": window}))
 

@@ -1,20 +1,24 @@
-"""Compare two versions of a keyed table."""
+"""Comparing two versions of a keyed table, and turning one into the other.
+
+Keys are unique and not null on both sides.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+DELETED = "_deleted"
+
 
 def compare_rows(
     new: DataFrame, old: DataFrame, key: Sequence[str], how: str = "full"
 ) -> DataFrame:
-    """One row per key, with each side's other columns in the structs `new` and `old`.
+    """The rows of `new` with their `action`: 'inserted', 'updated' or 'unchanged'.
 
-    `action` is 'inserted', 'deleted', 'unchanged' (nulls equal each other) or 'updated'. Keys are
-    unique and not null on both sides. With `how="left"`, keys that only `old` has are left out.
+    Nulls equal each other. Keys that only `old` has come as 'deleted', unless `how` is "left".
     """
-    values = F.struct(*(column for column in old.columns if column not in key))
+    values = F.struct(*(column for column in new.columns if column not in key))
     sides = new.select(*key, values.alias("new")).join(
         old.select(*key, values.alias("old")), list(key), how
     )
@@ -24,4 +28,16 @@ def compare_rows(
         .when(F.col("new") == F.col("old"), "unchanged")
         .otherwise("updated")
     )
-    return sides.withColumn("action", action)
+    return sides.select(*key, "new.*", action.alias("action"))
+
+
+def real_changes(compared: DataFrame) -> DataFrame:
+    """The rows of a comparison that change anything, with the deletions marked in `DELETED`."""
+    action = F.col("action")
+    return compared.where(action != "unchanged").withColumn(DELETED, action == "deleted")
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows` with each changed key replaced, added or, where `DELETED` is true, removed."""
+    untouched = rows.join(changes, list(key), "left_anti").select(*rows.columns)
+    return untouched.union(changes.where(~F.col(DELETED)).select(*rows.columns))

@@ -9,12 +9,13 @@ but its own rows, bit for bit.
 
 import math
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from betaline.operators.columns import with_columns_once
 from betaline.operators.series import before, by_symbol, so_far
 
 
@@ -28,34 +29,26 @@ def rolling_sums(
     """Add one struct column per frame, which ends with the row and has the given length.
 
     The struct holds `rows`, the number of rows in the frame, and the sum of each term. Sums skip
-    nulls and are null without terms. `block` is best near the root of the longest frame.
+    nulls and are null without terms. Shorter frames serve as blocks of the longer ones.
     """
-    pieces = {frame: _pieces(length, block) for frame, length in frames.items()}
-    needed = sorted(set().union(*pieces.values()))
+    lengths = sorted(set(frames.values()))
+    pieces = {length: _pieces(length, [block, *lengths[:at]]) for at, length in enumerate(lengths)}
+    widths = {width for parts in pieces.values() for width, _ in parts}
+    composed = [length for length in lengths if len(pieces[length]) > 1]
     blocks = {
-        _piece_name(term, width, 0): F.sum(value).over(series.rowsBetween(1 - width, 0))
-        for width in sorted({width for width, _ in needed})
+        _piece_name(term, width): F.sum(value).over(series.rowsBetween(1 - width, 0))
+        for width in sorted(widths.difference(composed))
         for term, value in terms.items()
     }
-    shifted = {
-        _piece_name(term, width, lag): F.lag(_piece_name(term, width, 0), lag).over(series)
-        for width, lag in needed
-        if lag
-        for term in terms
-    }
-    totals = {
-        frame: F.struct(
-            F.least("_position", F.lit(length)).alias("rows"),
-            *(_total(term, pieces[frame]).alias(term) for term in terms),
-        )
-        for frame, length in frames.items()
-    }
-    return (
-        rows.withColumns(blocks)
-        .withColumns({"_position": F.row_number().over(series), **shifted})
-        .withColumns(totals)
-        .drop("_position", *blocks, *shifted)
-    )
+    summed = rows.withColumns({"_position": F.row_number().over(series), **blocks})
+    for length in composed:
+        summed = _compose(summed, series, list(terms), length, pieces[length])
+
+    def totals(length: int) -> Column:
+        sums = (F.col(_piece_name(term, length)).alias(term) for term in terms)
+        return F.struct(F.least("_position", F.lit(length)).alias("rows"), *sums)
+
+    return summed.select(*rows.columns, *(totals(n).alias(frame) for frame, n in frames.items()))
 
 
 def smallest_before(
@@ -63,23 +56,26 @@ def smallest_before(
 ) -> DataFrame:
     """Add the `count` smallest values of the `length` rows before each row, in ascending order.
 
-    The array is null until there are that many rows. Only each block's smallest can matter.
+    Rows with fewer before them are left out. Only each block's smallest values can matter.
     """
 
     def smallest(values: Column) -> Column:
         return F.slice(F.sort_array(values), 1, count)
 
-    pieces = _pieces(length, math.isqrt(length))
+    pieces = _pieces(length, [math.isqrt(length)])
     blocks = {
-        _piece_name(value, width, 0): smallest(
+        _piece_name(value, width): smallest(
             F.collect_list(value).over(series.rowsBetween(1 - width, 0))
         )
         for width, _ in pieces
     }
-    parts = (F.lag(_piece_name(value, width, 0), lag + 1).over(series) for width, lag in pieces)
-    is_full = F.row_number().over(series) > length
-    result = F.when(is_full, smallest(F.concat(*parts)))
-    return rows.withColumns(blocks).withColumn(name, result).drop(*blocks)
+    parts = (F.lag(_piece_name(value, width), lag + 1).over(series) for width, lag in pieces)
+    return (
+        rows.withColumns(blocks)
+        .withColumns({name: smallest(F.concat(*parts)), "_position": F.row_number().over(series)})
+        .where(F.col("_position") > length)
+        .drop("_position", *blocks)
+    )
 
 
 def decayed_sums(rows: DataFrame, terms: Mapping[str, Column], decay: float) -> DataFrame:
@@ -103,24 +99,46 @@ def decayed_sums(rows: DataFrame, terms: Mapping[str, Column], decay: float) ->
     return (
         rows.withColumns({"_stretch": F.floor(position / length), "_offset": position % length})
         .withColumn("_fade", F.pow(decay, offset))
-        .withColumns({name: F.sum(term / fade).over(stretch) * fade for name, term in terms.items()})
+        .withColumns({name: F.sum(v / fade).over(stretch) * fade for name, v in terms.items()})
         .withColumn("_ends", ends)
         .withColumns({name: F.col(name) + carried(name) * fade * decay for name in terms})
         .drop("_stretch", "_offset", "_fade", "_ends")
     )
 
 
-def _pieces(length: int, block: int) -> list[tuple[int, int]]:
-    """The width and lag of each block of a frame; the oldest block may be narrower."""
-    return [(min(block, length - lag), lag) for lag in range(0, length, block)]
+def _pieces(length: int, widths: Sequence[int]) -> list[tuple[int, int]]:
+    """Cover a frame with the widest blocks that fit, and one for the rest: each width and lag."""
+    pieces, lag = [], 0
+    while rest := length - lag:
+        width = max((width for width in widths if width <= rest), default=rest)
+        pieces.append((width, lag))
+        lag += width
+    return pieces
 
 
-def _piece_name(term: str, width: int, lag: int) -> str:
+def _piece_name(term: str, width: int, lag: int = 0) -> str:
     return f"_{term}_{width}_{lag}"
 
 
-def _total(term: str, pieces: list[tuple[int, int]]) -> Column:
-    parts = [F.col(_piece_name(term, width, lag)) for width, lag in pieces]
+def _compose(
+    rows: DataFrame,
+    series: WindowSpec,
+    terms: Sequence[str],
+    length: int,
+    pieces: Sequence[tuple[int, int]],
+) -> DataFrame:
+    """Add each term's sum over `length` rows, from the sums of its pieces."""
     zero = F.lit(0.0)
-    total = reduce(operator.add, (F.coalesce(part, zero) for part in parts))
-    return F.when(F.coalesce(*parts).isNotNull(), total)
+
+    def total(term: str) -> Column:
+        parts = [F.col(_piece_name(term, *piece)) for piece in pieces]
+        added = reduce(operator.add, (F.coalesce(part, zero) for part in parts))
+        return F.when(F.coalesce(*parts).isNotNull(), added)
+
+    shifted = {
+        _piece_name(term, width, lag): F.lag(_piece_name(term, width), lag).over(series)
+        for width, lag in pieces[1:]
+        for term in terms
+    }
+    totals = {_piece_name(term, length): total(term) for term in terms}
+    return with_columns_once(rows.withColumns(shifted), totals).drop(*shifted)

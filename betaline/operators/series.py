@@ -34,6 +34,11 @@ def join_calendar(rows: DataFrame, daily: DataFrame, how: str = "inner") -> Data
     return rows.join(F.broadcast(daily), "date", how)
 
 
+def on_dates_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows dated like any of the `others`, picked out without shuffling `rows`."""
+    return join_calendar(rows, others.select("date").distinct(), "left_semi").select(*rows.columns)
+
+
 def with_run_start(rows: DataFrame, series: WindowSpec, value: Column, name: str) -> DataFrame:
     """Add the position, from 1, at which each row's run of equal values began."""
     position = F.row_number().over(series)

@@ -12,10 +12,9 @@ from betaline.market import HISTORY_BARS
 from betaline.marts.bars import BAR_KEY
 from betaline.operators.checks import require_no_rows, require_rows
 from betaline.plans import tables
-from betaline.session import materialize
 from betaline.sources.files import UNREADABLE_LINE, stream_landed_files
 from betaline.sources.warehouse import Warehouse
-from betaline.streaming.runner import Flow, run_flows
+from betaline.streaming.runner import Flow
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +45,7 @@ def full_refresh(
 
     absent = universe.join(raw.select("symbol").distinct(), "symbol", "left_anti")
     if skipped := warehouse.replace(tables.SKIPPED_SYMBOLS, absent).count():
-        log.warning("Skipped %d symbols without bars; see %s.", skipped, tables.SKIPPED_SYMBOLS.name)
+        log.warning("Skipped %d symbols; see %s.", skipped, tables.SKIPPED_SYMBOLS.name)
     return raw
 
 
@@ -72,15 +71,14 @@ def stage_landed_files(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     files have been loaded.
     """
 
-    def load(batch: DataFrame, load_id: str) -> None:
-        # Whether a CSV line is malformed depends on the columns asked for, so all are read once.
-        lines = materialize(batch)
-        is_readable = F.col(UNREADABLE_LINE).isNull()
-        unreadable = lines.where(~is_readable).withColumn("reject_reason", F.lit("unreadable"))
-        rejected = rejected_rows(lines.where(is_readable)).unionByName(unreadable)
+    def load(lines: DataFrame, load_id: str) -> None:
+        readable = lines.where(F.col(UNREADABLE_LINE).isNull())
+        unreadable = lines.where(F.col(UNREADABLE_LINE).isNotNull())
+        rejected = rejected_rows(readable).unionByName(
+            unreadable.withColumn("reject_reason", F.lit("unreadable"))
+        )
         warehouse.append(tables.REJECTED_LINES, rejected, load_id)
-        warehouse.append(tables.LANDED_STAGE, accepted_rows(lines.where(is_readable)), load_id)
+        warehouse.append(tables.LANDED_STAGE, accepted_rows(readable), load_id)
 
     files = stream_landed_files(warehouse.spark, landing_dir)
-    run_flows(warehouse, [Flow("landed_files", files, load)])
-    return warehouse.read(tables.LANDED_STAGE)
+    return Flow(warehouse, tables.LANDED_STAGE, files, load).catch_up()

@@ -9,6 +9,7 @@ from betaline.plans.inputs import Inputs
 from betaline.plans.nightly import Night
 from betaline.plans.updates import update_volatility
 from betaline.plans.upstream import build_upstream, publish_volatility
+from betaline.session import materialize
 from betaline.sources.run_log import RunLog
 from betaline.sources.warehouse import Warehouse
 
@@ -24,7 +25,7 @@ def downstream_build(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     raw = inputs.table("market_data")
     sectors = warehouse.publish(tables.SECTORS, inputs.table("sector_metadata"))
-    publish_volatility(warehouse, raw, sectors)
+    publish_volatility(warehouse, inputs.closes(), sectors)
     import_predictions(warehouse, inputs.table("forecast_feed"))
     return build_downstream(RunLog(warehouse), raw)
 
@@ -44,7 +45,6 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the volatility mart, then restate the rows that the feed's bars affect."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    raw = warehouse.replace(tables.RAW, inputs.bars())
-    sectors = warehouse.replace(tables.SECTORS, inputs.table("sector_metadata"))
-    publish_volatility(warehouse, raw, sectors)
-    return update_volatility(warehouse, inputs.table("bar_feed"))
+    closes, sectors = materialize(inputs.closes()), inputs.table("sector_metadata")
+    publish_volatility(warehouse, closes, sectors)
+    return update_volatility(warehouse, closes, inputs.table("bar_feed"), sectors)

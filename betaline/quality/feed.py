@@ -84,11 +84,13 @@ def repeat_counts(accepted: DataFrame) -> DataFrame:
     the first and last close of each slice and night then have to meet.
     """
     close = F.col("close")
-    within = Window.partitionBy(*BAR_KEY, SLICE).orderBy(*DELIVERY_ORDER)
-    numbered = with_slices(accepted, BAR_KEY, DELIVERY_ORDER).withColumns(
+    stretch = [*BAR_KEY, SLICE, "fetch_date"]
+    within = Window.partitionBy(*stretch).orderBy(*DELIVERY_ORDER)
+    sliced = with_slices(accepted, BAR_KEY, DELIVERY_ORDER).select("*", _fetch_date())
+    numbered = sliced.withColumns(
         {"at": F.row_number().over(within), "differs": ~close.eqNullSafe(F.lag(close).over(within))}
     )
-    stretches = numbered.groupBy(*BAR_KEY, SLICE, _fetch_date()).agg(
+    stretches = numbered.groupBy(*stretch).agg(
         F.count("*").alias("rows"),
         F.count_if((F.col("at") > 1) & F.col("differs")).alias("changes"),
         F.min_by(close, "at").alias("first_close"),

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from betaline.marts.volatility import known_betas
+from betaline.marts.forecast_cone import seams_of
 
 
 def predictions_of_the_past(predictions: DataFrame, betas: DataFrame) -> DataFrame:
     """The predictions dated on or before their symbol's last known beta."""
-    seams = known_betas(betas).groupBy("symbol").agg(F.max("date").alias("max_hist_date"))
     return (
-        predictions.join(seams, "symbol")
-        .where(F.col("date") <= F.col("max_hist_date"))
-        .select("symbol", "date", "forecast", "max_hist_date")
+        predictions.join(seams_of(betas), "symbol")
+        .where(F.col("date") <= F.col("last_date"))
+        .select("symbol", "date", "forecast", F.col("last_date").alias("max_hist_date"))
     )

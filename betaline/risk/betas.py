@@ -17,7 +17,7 @@ def betas_by_window(pairs: DataFrame, lookbacks: Sequence[int] = (30, 90, 250))
     """`beta_<k>` over each pair and the `k` before it; null until that window is full."""
     frames = {f"beta_{lookback}": lookback + 1 for lookback in lookbacks}
     terms = return_terms(*BETA_TERMS)
-    summed = rolling_sums(_with_market_streak(pairs), by_symbol(), terms, frames, block=15)
+    summed = rolling_sums(_with_market_streak(pairs), by_symbol(), terms, frames, block=7)
     betas = (
         F.when(F.col(name)["rows"] == length, _beta(F.col(name))).alias(name)
         for name, length in frames.items()

@@ -14,7 +14,7 @@ from betaline.operators.series import by_symbol, join_calendar, so_far, with_str
 def return_spikes(
     returns: DataFrame, baseline: int = 90, limit: float = 4.0, benchmark: str = BENCHMARK
 ) -> DataFrame:
-    """The returns more than `limit` deviations from the mean of the `baseline` returns before them.
+    """The returns over `limit` deviations from the mean of the `baseline` returns before them.
 
     `market_wide` says whether the benchmark spiked on the same date.
     """
@@ -33,7 +33,8 @@ def return_spikes(
     )
     market = spikes.where(F.col("symbol") == benchmark)
     flags = market.select("date", F.lit(True).alias("market_wide"))
-    return join_calendar(spikes, flags, "left").fillna({"market_wide": False})
+    flagged = join_calendar(spikes, flags, "left").fillna({"market_wide": False})
+    return flagged.select(*spikes.columns, "market_wide")
 
 
 def historical_value_at_risk(returns: DataFrame, history: int = 100, tail: int = 5) -> DataFrame:
@@ -42,7 +43,7 @@ def historical_value_at_risk(returns: DataFrame, history: int = 100, tail: int =
         known_returns(returns), by_symbol(), "daily_return", history, tail, "worst"
     )
     worst = [F.get("worst", place) for place in range(tail)]
-    return ranked.where(F.col("worst").isNotNull()).select(
+    return ranked.select(
         "symbol",
         "date",
         "daily_return",

@@ -15,6 +15,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def qualified(self) -> "Folder":
+        """The same folder by its full address, which means the same to the catalog as to a job."""
+        file_system, path = self._locate()
+        return Folder(self.spark, file_system.makeQualified(path).toString())
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is absent."""
         file_system, glob = (self / pattern)._locate()

@@ -3,8 +3,10 @@
 Overwriting a Parquet folder deletes it first, so a job that stops halfway loses the table, and a
 job cannot write the table that it reads. Here every write goes to a new folder, which counts only
 once a marker file names it. Earlier folders are left alone, so running readers are never
-disturbed; `Warehouse.superseded` lists them for the storage's retention policy. Each table is
-meant to have one writer at a time.
+disturbed; `Warehouse.superseded` lists them for the storage's retention policy.
+
+Each table is meant to have one writer at a time. The jobs know only this class, so it is the one
+place to change on a cluster that has a transactional table format.
 """
 
 import uuid
@@ -15,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from betaline.operators.changes import DELETED, apply_changes
 from betaline.operators.ranking import first_per_key
 from betaline.session import scratch_folder
 from betaline.sources.folder import Folder
 
-DELETED = "_deleted"
 _VERSION = "_version"
 _MARKERS = "_committed"
+_SNAPSHOTS = ("replace", "compact")
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class Table:
 
 
 class _Write(NamedTuple):
-    """The parts of a written folder's name."""
+    """The parts of a written folder's name. `kind` is the method that wrote it."""
 
     version: str
     kind: str
@@ -49,19 +52,23 @@ class _Write(NamedTuple):
 
 
 class Warehouse:
-    """The tables under one root folder, visible to SQL as `<name>_<layer>.<table>`."""
+    """The tables under one root folder, visible to SQL as `<name>_<layer>.<table>`.
+
+    Any write may carry a `load_id`. It is skipped if the table has taken that load since it was
+    last replaced, so a job can be retried without counting anything twice.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, name: str = "market", merges_per_snapshot: int = 16
     ):
         self.spark = spark
-        self.root = Folder(spark, root)
+        self.root = Folder(spark, root).qualified()
         self.name = name
         self.merges_per_snapshot = merges_per_snapshot
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch space, which lasts as long as the application."""
+        """An empty warehouse in the shared scratch space; it lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path, name="scratch")
 
     def catalog_name(self, table: Table) -> str:
@@ -71,44 +78,35 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Declare namespaces and typed tables in the catalog, unless they exist.
 
-        A catalog table shows the last snapshot; `compact` folds appends and merges into one.
+        SQL sees a table as it was last replaced or compacted.
         """
         for table in tables:
-            live = self._live(table)
-            snapshot = live[0].name if live and live[0].kind == "snapshot" else "empty"
+            snapshots = (write.name for write in self._live(table) if write.kind in _SNAPSHOTS)
+            location = self._folder(table) / next(snapshots, "empty")
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.name}_{table.layer} "
                 f"LOCATION {_quoted(self.root / table.layer)}"
             )
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({table.schema}) "
-                f"USING parquet LOCATION {_quoted(self._folder(table) / snapshot)}"
+                f"USING parquet LOCATION {_quoted(location)}"
             )
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, empty if never written. Later writes do not alter the result."""
         live = self._live(table)
-        rows = self._scan(table, [write for write in live if write.kind != "merge"], table.schema)
+        rows = self._scan(table, [write for write in live if write.kind != "merge"])
         merges = [write for write in live if write.kind == "merge"]
         if not merges:
             return rows
         changes = self._scan(table, merges, _change_schema(table))
         if len(merges) > 1:
             changes = first_per_key(changes, table.key, [F.desc(_VERSION)])
-        return _apply_changes(rows, changes, table)
+        return apply_changes(rows, changes, table.key)
 
     def replace(self, table: Table, rows: DataFrame, load_id: str = "") -> DataFrame:
-        """Make `rows` the table's whole content, in its sort order, and return the stored table.
-
-        A write whose `load_id` the table already holds is skipped, so that it can be retried.
-        """
-        if table.order:
-            rows = rows.orderBy(*(F.desc(c[1:]) if c[0] == "-" else c for c in table.order))
-        snapshot = self._write(table, rows, "snapshot", load_id)
-        if self.spark.catalog.tableExists(self.catalog_name(table)):
-            self.spark.sql(
-                f"ALTER TABLE {self.catalog_name(table)} SET LOCATION {_quoted(snapshot)}"
-            )
+        """Make `rows` the table's whole content, in its sort order, and return the stored table."""
+        self._write_snapshot(table, rows, "replace", load_id)
         return self.read(table)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -116,44 +114,42 @@ class Warehouse:
         self.create(table)
         return self.replace(table, rows)
 
-    def append(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
-        """Add `rows`, unless the table already holds this load, and return the stored load."""
-        load = self._write(table, rows, "append", load_id)
-        return self.spark.read.schema(table.schema).parquet(load.path)
+    def append(self, table: Table, rows: DataFrame, load_id: str = "") -> DataFrame:
+        """Add `rows`, and return them as stored."""
+        return self._scan(table, [self._write(table, rows, "append", load_id)])
 
-    def merge(self, table: Table, changes: DataFrame) -> DataFrame:
+    def merge(self, table: Table, changes: DataFrame, load_id: str = "") -> DataFrame:
         """Insert, update and delete by key, and return the stored changes.
 
         `changes` holds one row per key; a true `DELETED` column marks the deletions. Only the
         changes are written, so a merge costs what they cost, not what the table does. Every so
-        often they are folded into a new snapshot.
+        often the table is compacted.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         live = self._live(table)
-        if live:
-            stored = self._write(table, changes, "merge")
-        else:
-            stored = self._write(table, changes.where(~F.col(DELETED)), "snapshot")
+        if not live:
+            return self.append(table, changes.where(~F.col(DELETED)), load_id)
+        write = self._write(table, changes, "merge", load_id)
         if len(live) >= self.merges_per_snapshot:
             self.compact(table)
-        return self.spark.read.schema(table.schema).parquet(stored.path)
+        return self._scan(table, [write])
 
     def compact(self, table: Table) -> None:
         """Fold appended and merged rows into one snapshot."""
-        if any(write.kind != "snapshot" for write in self._live(table)):
-            self.replace(table, self.read(table))
+        if any(write.kind not in _SNAPSHOTS for write in self._live(table)):
+            self._write_snapshot(table, self.read(table), "compact")
 
     def replace_partitions(self, table: Table, rows: DataFrame, by: str) -> DataFrame:
         """Replace the partitions that `rows` has values for, keep the others, and return them all.
 
-        This is Spark's dynamic overwrite. It suits derived tables, which a rerun can repair.
+        This is Spark's dynamic overwrite, in a plain folder that takes no other kind of write. It
+        suits derived tables, which a rerun can repair.
         """
-        schema = StructType.fromDDL(table.schema)
         path = self._folder(table).path
-        writer = rows.to(schema).write.option("partitionOverwriteMode", "dynamic")
+        writer = _conform(rows, table.schema).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, mode="overwrite", partitionBy=by)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path)
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of earlier snapshots and abandoned writes, which no new reader will open."""
@@ -165,29 +161,38 @@ class Warehouse:
     def _folder(self, table: Table) -> Folder:
         return self.root / table.layer / table.name
 
-    def _live(self, table: Table) -> list[_Write]:
-        """The last snapshot and the writes committed after it, oldest first."""
+    def _live(self, table: Table, since: tuple[str, ...] = _SNAPSHOTS) -> list[_Write]:
+        """The last write of such a kind and those committed after it, oldest first."""
         writes = [_Write(*name.split("-", 3)) for name in (self._folder(table) / _MARKERS).names()]
-        snapshots = [at for at, write in enumerate(writes) if write.kind == "snapshot"]
-        return writes[max(snapshots, default=0) :]
+        starts = [at for at, write in enumerate(writes) if write.kind in since]
+        return writes[max(starts, default=0) :]
 
-    def _scan(self, table: Table, writes: list[_Write], schema: str) -> DataFrame:
+    def _scan(self, table: Table, writes: list[_Write], schema: str | None = None) -> DataFrame:
         paths = [(self._folder(table) / write.name).path for write in writes]
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema or table.schema).parquet(*paths)
+        # Once Spark knows that a table is empty, it drops every join and union with it.
         return rows if paths else rows.limit(0)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, load_id: str = "") -> Folder:
-        folder, live = self._folder(table), self._live(table)
-        for earlier in live:
-            if load_id and earlier.load_id == load_id:
-                return folder / earlier.name
-        version = int(live[-1].version) + 1 if live else 1
+    def _write_snapshot(self, table: Table, rows: DataFrame, kind: str, load_id: str = "") -> None:
+        if table.order:
+            rows = rows.orderBy(*(F.desc(c[1:]) if c[0] == "-" else c for c in table.order))
+        snapshot = self._folder(table) / self._write(table, rows, kind, load_id).name
+        name = self.catalog_name(table)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(snapshot)}")
+
+    def _write(self, table: Table, rows: DataFrame, kind: str, load_id: str) -> _Write:
+        folder, earlier = self._folder(table), self._live(table, since=("replace",))
+        for write in earlier:
+            if load_id and write.load_id == load_id:
+                return write
+        version = int(earlier[-1].version) + 1 if earlier else 1
         write = _Write(f"{version:010d}", kind, uuid.uuid4().hex[:8], load_id)
         schema = _change_schema(table) if kind == "merge" else table.schema
-        stored = rows.withColumn(_VERSION, F.lit(version)).to(StructType.fromDDL(schema))
+        stored = _conform(rows.withColumn(_VERSION, F.lit(version)), schema)
         stored.write.parquet((folder / write.name).path)
         (folder / _MARKERS).write_note(write.name)
-        return folder / write.name
+        return write
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
@@ -196,9 +201,10 @@ def publish_view(name: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def _apply_changes(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    untouched = rows.join(changes, list(table.key), "left_anti").select(*rows.columns)
-    return untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, _VERSION))
+def _conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the declared columns and types; a missing column is an error."""
+    declared = StructType.fromDDL(schema)
+    return rows.select(*declared.names).to(declared)
 
 
 def _change_schema(table: Table) -> str:

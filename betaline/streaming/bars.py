@@ -1,48 +1,52 @@
-"""Flows over the stream of downloaded bars.
-
-A correction may come for any bar at any time, so these flows set no watermark.
-"""
+"""Flows over the stream of downloaded bars."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betaline.ingest.feed import DELIVERY_ORDER, accepted_rows, parse_feed, rejected_rows
 from betaline.market import BENCHMARK
-from betaline.marts.bars import BAR_KEY, BAR_VALUES
-from betaline.marts.returns import simple_returns
-from betaline.marts.volatility import latest_betas, restated_from, with_impact
+from betaline.marts.bars import BAR_KEY
+from betaline.marts.restatement import affected_funds, needed_closes
+from betaline.marts.volatility import latest_betas, with_impact
+from betaline.operators.changes import DELETED
+from betaline.operators.series import on_dates_of
 from betaline.quality.feed import arrival_counts, repeat_counts
-from betaline.sources.warehouse import DELETED, Warehouse
+from betaline.session import materialize
+from betaline.sources.warehouse import Table, Warehouse
 from betaline.streaming import tables
-from betaline.streaming.runner import Flow, append_to, merge_into
+from betaline.streaming.runner import Flow
 
 
-def bar_flows(warehouse: Warehouse, feed: DataFrame) -> list[Flow]:
+def bar_flow(warehouse: Warehouse, feed: DataFrame) -> Flow:
     """Keep the newest delivery of every bar in a table, and quarantine the rejected rows."""
-    return [
-        merge_into(warehouse, tables.BARS, _newest_deliveries(feed, *BAR_VALUES)),
-        append_to(warehouse, tables.REJECTED_BARS, rejected_rows(feed)),
-    ]
+
+    def upsert(batch: DataFrame, load_id: str) -> None:
+        warehouse.append(tables.REJECTED_BARS, rejected_rows(batch), load_id)
+        _merge_deliveries(warehouse, tables.BARS, accepted_rows(batch), load_id)
+
+    return Flow(warehouse, tables.BARS, feed, upsert)
 
 
-def beta_flows(
+def beta_flow(
     warehouse: Warehouse, feed: DataFrame, sectors: DataFrame, benchmark: str = BENCHMARK
-) -> list[Flow]:
+) -> Flow:
     """Keep each fund's latest beta current, restating only the funds that a batch can affect."""
 
-    def restate(batch: DataFrame, _: str) -> None:
-        moved = warehouse.merge(tables.CLOSES, batch)
+    def restate(batch: DataFrame, load_id: str) -> None:
+        moved = _merge_deliveries(warehouse, tables.CLOSES, accepted_rows(batch), load_id)
         closes = warehouse.read(tables.CLOSES)
-        affected = restated_from(closes, moved, benchmark).select("symbol")
-        betas = latest_betas(simple_returns(closes.join(affected, "symbol")), benchmark)
+        windows = _standing_windows(warehouse.read(tables.LATEST_BETAS), moved, benchmark)
+        funds = affected_funds(closes, moved, benchmark).join(windows, "symbol", "left")
+        funds = materialize(funds)
+        betas = latest_betas(needed_closes(closes, funds, benchmark), benchmark)
         # A correction to null can take away a fund's only pair, and its row with it.
-        changes = affected.join(betas, "symbol", "left").withColumn(DELETED, F.isnull("date"))
-        warehouse.merge(tables.LATEST_BETAS, with_impact(changes, sectors))
+        changes = with_impact(funds.select("symbol").join(betas, "symbol", "left"), sectors)
+        warehouse.merge(tables.LATEST_BETAS, changes.withColumn(DELETED, F.isnull("date")))
 
-    return [Flow(tables.LATEST_BETAS.name, _newest_deliveries(feed, "close"), restate)]
+    return Flow(warehouse, tables.LATEST_BETAS, feed, restate)
 
 
-def feed_quality_flows(warehouse: Warehouse, feed: DataFrame) -> list[Flow]:
+def feed_quality_flow(warehouse: Warehouse, feed: DataFrame) -> Flow:
     """Keep each night's counts of rejects, missing closes, repeats and corrections current.
 
     A delivery that arrives out of order changes what its neighbours count as. So all deliveries
@@ -52,14 +56,13 @@ def feed_quality_flows(warehouse: Warehouse, feed: DataFrame) -> list[Flow]:
 
     def recount(batch: DataFrame, load_id: str) -> None:
         earlier = warehouse.read(tables.DELIVERIES).where(F.col("load_id") != load_id)
-        tagged = batch.withColumn("load_id", F.lit(load_id))
+        tagged = parse_feed(batch).withColumn("load_id", F.lit(load_id))
         arrived = warehouse.append(tables.DELIVERIES, tagged, load_id)
         accepted = arrived.dropna(subset=BAR_KEY)
-        touched = earlier.join(accepted.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
+        touched = _same_bars(earlier, accepted)
 
-        stored = warehouse.read(tables.FEED_QUALITY)
+        entries = stored = warehouse.read(tables.FEED_QUALITY)
         undone = {name: -F.col(name) for name in ("repeats", "corrections")}
-        entries = stored
         for part in (
             arrival_counts(arrived),
             repeat_counts(touched.unionByName(accepted)),
@@ -69,10 +72,34 @@ def feed_quality_flows(warehouse: Warehouse, feed: DataFrame) -> list[Flow]:
         totals = (F.zeroifnull(F.sum(name)).alias(name) for name in stored.columns[1:])
         warehouse.replace(tables.FEED_QUALITY, entries.groupBy("fetch_date").agg(*totals), load_id)
 
-    return [Flow(tables.FEED_QUALITY.name, parse_feed(feed), recount)]
+    return Flow(warehouse, tables.FEED_QUALITY, feed, recount)
+
+
+def _merge_deliveries(
+    warehouse: Warehouse, table: Table, accepted: DataFrame, load_id: str
+) -> DataFrame:
+    """Let deliveries compete with the stored winners of their bars, and return the new winners."""
+    stored = _same_bars(warehouse.read(table), accepted)
+    rivals = accepted.withColumn("deliveries", F.lit(1)).select(*stored.columns).union(stored)
+    values = stored.drop(*BAR_KEY, *DELIVERY_ORDER, "deliveries").columns
+    winners = rivals.groupBy(*BAR_KEY).agg(
+        F.max(F.struct(*DELIVERY_ORDER, *values)).alias("newest"),
+        F.sum("deliveries").alias("deliveries"),
+    )
+    return warehouse.merge(table, winners.select(*BAR_KEY, "newest.*", "deliveries"), load_id)
 
 
-def _newest_deliveries(feed: DataFrame, *values: str) -> DataFrame:
-    newest = F.max(F.struct(*DELIVERY_ORDER, *values)).alias("newest")
-    bars = accepted_rows(feed).groupBy(*BAR_KEY).agg(newest, F.count("*").alias("deliveries"))
-    return bars.select(*BAR_KEY, "newest.*", "deliveries")
+def _same_bars(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    keys = accepted.select(*BAR_KEY).distinct()
+    return on_dates_of(stored, accepted).join(keys, list(BAR_KEY), "left_semi")
+
+
+def _standing_windows(latest: DataFrame, moved: DataFrame, benchmark: str) -> DataFrame:
+    """Where the stored windows begin, for the funds whose new window cannot begin earlier.
+
+    Only a null close, the fund's or the benchmark's, takes a pair of returns out of a window.
+    """
+    voided = moved.where(F.col("close").isNull()).select("symbol").distinct()
+    market_voids = voided.where(F.col("symbol") == benchmark).select(F.count("*")).scalar()
+    standing = latest.where(market_voids == 0).join(voided, "symbol", "left_anti")
+    return standing.select("symbol", "needs_from")

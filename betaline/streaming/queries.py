@@ -4,56 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from betaline.sources.inputs import read_input, stream_input
 from betaline.sources.warehouse import Warehouse
-from betaline.streaming import bars, tables, trades
-from betaline.streaming.runner import run_flows
+from betaline.streaming import bars, trades
 
 
 def stream_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a bar table in which the newest delivery wins."""
-    warehouse = Warehouse.scratch(spark)
-    run_flows(warehouse, bars.bar_flows(warehouse, stream_input(spark, data_dir, "bar_feed")))
-    return warehouse.read(tables.BARS)
+    feed = stream_input(spark, data_dir, "bar_feed")
+    return bars.bar_flow(Warehouse.scratch(spark), feed).catch_up().drop("fetched_at")
 
 
 def stream_rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into each fund's latest beta and risk contribution."""
-    warehouse, feed = Warehouse.scratch(spark), stream_input(spark, data_dir, "bar_feed")
+    feed = stream_input(spark, data_dir, "bar_feed")
     sectors = read_input(spark, data_dir, "sector_metadata")
-    run_flows(warehouse, bars.beta_flows(warehouse, feed, sectors))
-    return warehouse.read(tables.LATEST_BETAS)
+    return bars.beta_flow(Warehouse.scratch(spark), feed, sectors).catch_up().drop("needs_from")
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into nightly counts of rejects, missing closes, repeats and corrections."""
-    warehouse, feed = Warehouse.scratch(spark), stream_input(spark, data_dir, "bar_feed")
-    run_flows(warehouse, bars.feed_quality_flows(warehouse, feed))
-    return warehouse.read(tables.FEED_QUALITY)
+    feed = stream_input(spark, data_dir, "bar_feed")
+    return bars.feed_quality_flow(Warehouse.scratch(spark), feed).catch_up()
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trades into one-minute bars, setting late and invalid ones aside."""
-    warehouse, tape = Warehouse.scratch(spark), stream_input(spark, data_dir, "intraday_trades")
-    run_flows(warehouse, trades.minute_bar_flows(warehouse, tape))
-    return warehouse.read(tables.MINUTE_BARS)
+    tape = stream_input(spark, data_dir, "intraday_trades")
+    return trades.minute_bar_flow(Warehouse.scratch(spark), tape).catch_up()
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trades into alerts on swings of more than 3% within a quarter of an hour."""
-    warehouse, tape = Warehouse.scratch(spark), stream_input(spark, data_dir, "intraday_trades")
-    run_flows(warehouse, trades.swing_alert_flows(warehouse, tape))
-    return warehouse.read(tables.SWING_ALERTS)
+    tape = stream_input(spark, data_dir, "intraday_trades")
+    return trades.swing_alert_flow(Warehouse.scratch(spark), tape).catch_up()
 
 
 def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trades into each sector's activity per half hour."""
-    warehouse, tape = Warehouse.scratch(spark), stream_input(spark, data_dir, "intraday_trades")
+    tape = stream_input(spark, data_dir, "intraday_trades")
     sectors = read_input(spark, data_dir, "sector_metadata")
-    run_flows(warehouse, trades.turnover_flows(warehouse, tape, sectors))
-    return warehouse.read(tables.SECTOR_TURNOVER)
+    return trades.turnover_flow(Warehouse.scratch(spark), tape, sectors).catch_up()
 
 
 def stream_benchmark_relative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trades into each fund's half-hour growth relative to the benchmark's."""
-    warehouse, tape = Warehouse.scratch(spark), stream_input(spark, data_dir, "intraday_trades")
-    run_flows(warehouse, trades.relative_growth_flows(warehouse, tape))
-    return warehouse.read(tables.RELATIVE_GROWTH)
+    tape = stream_input(spark, data_dir, "intraday_trades")
+    return trades.relative_growth_flow(Warehouse.scratch(spark), tape).catch_up()

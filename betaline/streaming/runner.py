@@ -1,82 +1,46 @@
 """Running a stream into the warehouse."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from betaline.sources.warehouse import Table, Warehouse
 
-# State grows with the number of bars and trades, so it belongs on disk rather than on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+@dataclass(frozen=True)
+class Flow:
+    """A stream, the table that it keeps current, and how it stores a batch under a load id.
 
-class Flow(NamedTuple):
-    """A stream, and what stores each batch of its new or changed rows under a load id.
-
-    After a stop the last batch comes again with the same id, so `write_batch` must only merge by
-    key or write under that id.
+    After a stop the last batch comes again with the same id, so each write of `write_batch` must
+    either be harmless to repeat or carry that id.
     """
 
-    name: str
+    warehouse: Warehouse
+    table: Table
     rows: DataFrame
-    write_batch: Callable[[DataFrame, str], object]
-
-
-def merge_into(warehouse: Warehouse, table: Table, rows: DataFrame) -> Flow:
-    """Keep a keyed table equal to a streaming aggregation."""
-    return Flow(table.name, rows, lambda batch, _: warehouse.merge(table, batch))
-
-
-def append_to(warehouse: Warehouse, table: Table, rows: DataFrame) -> Flow:
-    """Add each row of a stream to a table exactly once."""
-    return Flow(table.name, rows, lambda batch, load_id: warehouse.append(table, batch, load_id))
-
-
-def run_flows(warehouse: Warehouse, flows: Sequence[Flow], every: str | None = None) -> None:
-    """Resume the flows from their checkpoints in the warehouse, and return once all have caught up.
-
-    Given `every`, such as "1 minute", they keep running instead. If one fails, all are stopped.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    running = []
-    try:
-        for flow in flows:
-            running.append(_start(warehouse, flow, trigger))
-        while not all([query.awaitTermination(1) for query in running]):
-            continue
-    finally:
-        for query in running:
+    write_batch: Callable[[DataFrame, str], None]
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Resume from the checkpoint in the warehouse.
+
+        The stream ends when it has caught up, unless it is to run `every` so often ("1 minute").
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.rows.writeStream.outputMode("update")
+            .option("checkpointLocation", (self.warehouse.root / "_streams" / self.table.name).path)
+            .trigger(**trigger)
+            .foreachBatch(lambda batch, number: self.write_batch(batch, f"batch_{number}"))
+            .start()
+        )
+
+    def catch_up(self) -> DataFrame:
+        """Process whatever has landed since the last run, and return the table."""
+        query = self.start()
+        try:
+            query.awaitTermination()
+        finally:
             query.stop()
-
-
-def _start(warehouse: Warehouse, flow: Flow, trigger: Mapping[str, object]) -> StreamingQuery:
-    writer = (
-        flow.rows.writeStream.outputMode("update")
-        .option("checkpointLocation", (warehouse.root / "_streams" / flow.name).path)
-        .trigger(**trigger)
-        .foreachBatch(lambda batch, number: flow.write_batch(batch, f"{flow.name}_{number}"))
-    )
-    with _default_settings(flow.rows.sparkSession, _STATE_SETTINGS):
-        return writer.start()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session lacks. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        return self.warehouse.read(self.table)

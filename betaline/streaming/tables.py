@@ -5,14 +5,17 @@ from betaline.plans.tables import BAR_TYPES, BAR_VALUE_TYPES, REJECTED_ROWS, VOL
 from betaline.sources.inputs import SCHEMAS
 from betaline.sources.warehouse import Table
 
+FUND_WINDOW = ("symbol", "window_start")
+
+_DELIVERY = "fetched_at timestamp_ntz, row_id bigint, deliveries bigint"
+_TRADE = "trade_id bigint, symbol string, traded_at timestamp_ntz, price double, shares bigint"
 _WINDOW = "symbol string, window_start timestamp_ntz"
-_WINDOW_KEY = ("symbol", "window_start")
 
 # from the bar feed
-BARS = Table("live", "bars", f"{BAR_TYPES}, row_id bigint, deliveries bigint", BAR_KEY)
+BARS = Table("live", "bars", f"{BAR_TYPES}, {_DELIVERY}", BAR_KEY)
 REJECTED_BARS = Table("live", "rejected_bars", REJECTED_ROWS.schema)
-CLOSES = Table("live", "closes", "symbol string, date date, close double", BAR_KEY)
-LATEST_BETAS = Table("live", "latest_betas", VOLATILITY.schema, ("symbol",))
+CLOSES = Table("live", "closes", f"symbol string, date date, close double, {_DELIVERY}", BAR_KEY)
+LATEST_BETAS = Table("live", "latest_betas", f"{VOLATILITY.schema}, needs_from date", ("symbol",))
 DELIVERIES = Table(
     "live",
     "deliveries",
@@ -26,6 +29,11 @@ FEED_QUALITY = Table(
     "corrections bigint",
 )
 
+# the trades that each flow has counted; a ledger of its own lets it start and stop by itself
+MINUTE_LEDGER = Table("live", "minute_bar_trades", _TRADE)
+SWING_LEDGER = Table("live", "swing_alert_trades", _TRADE)
+TURNOVER_LEDGER = Table("live", "turnover_trades", _TRADE)
+
 # from the trades
 MINUTE_BARS = Table(
     "live",
@@ -38,10 +46,13 @@ SWING_ALERTS = Table(
     "live",
     "swing_alerts",
     f"{_WINDOW}, low double, high double, trades bigint, range_pct double",
-    _WINDOW_KEY,
+    FUND_WINDOW,
 )
 FUND_TURNOVER = Table(
-    "live", "fund_turnover", f"{_WINDOW}, trades bigint, shares bigint, turnover double", _WINDOW_KEY
+    "live",
+    "fund_turnover",
+    f"{_WINDOW}, trades bigint, shares bigint, turnover double",
+    FUND_WINDOW,
 )
 SECTOR_TURNOVER = Table(
     "live",
@@ -50,10 +61,10 @@ SECTOR_TURNOVER = Table(
     "shares bigint, turnover double",
     ("sector_name", "window_start"),
 )
-GROWTH = Table("live", "growth", f"{_WINDOW}, growth double", _WINDOW_KEY)
+GROWTH = Table("live", "growth", f"{_WINDOW}, growth double", FUND_WINDOW)
 RELATIVE_GROWTH = Table(
     "live",
     "relative_growth",
     f"{_WINDOW}, fund_growth double, market_growth double, relative_growth double",
-    _WINDOW_KEY,
+    FUND_WINDOW,
 )

@@ -1,13 +1,8 @@
-"""Flows over the stream of trades.
-
-By default every trade counts, however late, so the state of past windows is kept for good. Pass
-a `horizon` such as "3 days" to set a watermark: state older than that is then dropped, and so
-are trades that arrive further behind the stream.
-"""
+"""Flows over the stream of trades."""
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betaline.functions.clock import as_instant, as_utc_moment
@@ -17,66 +12,68 @@ from betaline.market import BENCHMARK, UNCLASSIFIED
 from betaline.marts.sectors import display_name, with_sector
 from betaline.sources.warehouse import Table, Warehouse
 from betaline.streaming import tables
-from betaline.streaming.runner import Flow, append_to, merge_into
+from betaline.streaming.runner import Flow
+from betaline.streaming.tables import FUND_WINDOW
 
 
-def minute_bar_flows(
+def minute_bar_flow(
     warehouse: Warehouse,
     trades: DataFrame,
     max_delay: datetime.timedelta = datetime.timedelta(minutes=10),
-    horizon: str | None = None,
-) -> list[Flow]:
+) -> Flow:
     """Build one-minute bars; invalid trades, and those received after `max_delay`, are set aside.
 
     Lateness is read from each trade's own two times, so it does not depend on the batches.
     """
     is_late = F.col("received_at") - F.col("traded_at") > F.lit(max_delay)
     reason = F.when(~is_valid_trade(), "invalid").when(is_late, "late")
-    judged = trades.withColumn("reason", reason)
-    counted = _each_trade_once(judged.where(F.col("reason").isNull()), horizon)
-    bars = _per_window(counted, "1 minute", bar_aggregates())
-    return [
-        merge_into(warehouse, tables.MINUTE_BARS, bars.withColumnRenamed("window_start", "bar_start")),
-        append_to(warehouse, tables.SET_ASIDE_TRADES, judged.where(F.col("reason").isNotNull())),
-    ]
-
-
-def swing_alert_flows(
-    warehouse: Warehouse, trades: DataFrame, limit_pct: float = 3.0, horizon: str | None = None
-) -> list[Flow]:
+
+    def build(batch: DataFrame, load_id: str) -> None:
+        set_aside = batch.where(reason.isNotNull()).withColumn("reason", reason)
+        warehouse.append(tables.SET_ASIDE_TRADES, set_aside, load_id)
+        counted = batch.where(reason.isNull())
+        minutes = _touched_windows(warehouse, tables.MINUTE_LEDGER, counted, "1 minute")
+        bars = minutes.groupBy("symbol", F.col("window_start").alias("bar_start"))
+        warehouse.merge(tables.MINUTE_BARS, bars.agg(*bar_aggregates()))
+
+    return Flow(warehouse, tables.MINUTE_BARS, trades, build)
+
+
+def swing_alert_flow(warehouse: Warehouse, trades: DataFrame, limit_pct: float = 3.0) -> Flow:
     """Alert when a price ranges over more than `limit_pct` within a sliding quarter of an hour.
 
     More trades can only widen a range, so an alert is updated but never withdrawn.
     """
-    extremes = [
-        F.min("price").alias("low"),
-        F.max("price").alias("high"),
-        F.count("*").alias("trades"),
-    ]
-    alerts = (
-        _per_window(_each_trade_once(trades, horizon), "15 minutes", extremes, slide="5 minutes")
-        .withColumn("range_pct", relative_change(F.col("high"), F.col("low")) * 100)
-        .where(F.col("range_pct") > limit_pct)
-    )
-    return [merge_into(warehouse, tables.SWING_ALERTS, alerts)]
+    low, high = F.min("price"), F.max("price")
+
+    def alert(batch: DataFrame, _: str) -> None:
+        windows = _touched_windows(warehouse, tables.SWING_LEDGER, batch, "15 minutes", "5 minutes")
+        ranges = windows.groupBy(*FUND_WINDOW).agg(
+            low.alias("low"),
+            high.alias("high"),
+            F.count("*").alias("trades"),
+            (relative_change(high, low) * 100).alias("range_pct"),
+        )
+        warehouse.merge(tables.SWING_ALERTS, ranges.where(F.col("range_pct") > limit_pct))
 
+    return Flow(warehouse, tables.SWING_ALERTS, trades, alert)
 
-def turnover_flows(
-    warehouse: Warehouse, trades: DataFrame, sectors: DataFrame, horizon: str | None = None
-) -> list[Flow]:
+
+def turnover_flow(warehouse: Warehouse, trades: DataFrame, sectors: DataFrame) -> Flow:
     """Keep each sector's trading activity per half hour current.
 
-    State is held per fund, which spreads a dominant sector over all tasks and makes the count of
-    its symbols exact. Sectors are summed anew for the half hours that a batch touches.
+    Totals are kept per fund, which spreads a dominant sector over all tasks and makes the count
+    of its symbols exact. Sectors are summed anew for the half hours that a batch touches.
     """
-    activity = [
-        F.count("*").alias("trades"),
-        F.sum("shares").alias("shares"),
-        F.sum(F.col("price") * F.col("shares")).alias("turnover"),
-    ]
 
     def total(batch: DataFrame, _: str) -> None:
-        funds = with_sector(_merge_windows(warehouse, tables.FUND_TURNOVER, batch), sectors)
+        windows = _touched_windows(warehouse, tables.TURNOVER_LEDGER, batch, "30 minutes")
+        activity = windows.groupBy(*FUND_WINDOW).agg(
+            F.count("*").alias("trades"),
+            F.sum("shares").alias("shares"),
+            F.sum(F.col("price") * F.col("shares")).alias("turnover"),
+        )
+        funds = with_sector(_merge_windows(warehouse, tables.FUND_TURNOVER, activity), sectors)
         sector = display_name(F.lit(UNCLASSIFIED)).alias("sector_name")
         totals = funds.groupBy(sector, "window_start").agg(
             F.count("*").alias("symbols"),
@@ -84,18 +81,26 @@ def turnover_flows(
         )
         warehouse.merge(tables.SECTOR_TURNOVER, totals)
 
-    per_fund = _per_window(_each_trade_once(trades, horizon), "30 minutes", activity)
-    return [Flow(tables.SECTOR_TURNOVER.name, per_fund, total)]
+    return Flow(warehouse, tables.SECTOR_TURNOVER, trades, total)
 
 
-def relative_growth_flows(
+def relative_growth_flow(
     warehouse: Warehouse, trades: DataFrame, benchmark: str = BENCHMARK, horizon: str | None = None
-) -> list[Flow]:
+) -> Flow:
     """Compare each fund's half-hour growth with the benchmark's, whichever arrives first.
 
-    A repeated trade changes neither a first nor a last price, so trade ids need no state here.
+    A repeated trade changes neither a first nor a last price, so one row of state per fund and
+    half hour is enough. A `horizon` such as "3 days" sets a watermark: older state is then
+    dropped, and so are trades that arrive further behind the stream.
     """
-    growth = (F.max_by("price", trade_order()) / F.min_by("price", trade_order())).alias("growth")
+    timed = valid_deliveries(trades).withColumn("event_time", as_instant(F.col("traded_at")))
+    growth = F.max_by("price", trade_order()) / F.min_by("price", trade_order())
+    growths = (
+        (timed.withWatermark("event_time", horizon) if horizon else timed)
+        .groupBy("symbol", F.window("event_time", "30 minutes"))
+        .agg(growth.alias("growth"))
+        .withColumn("window_start", as_utc_moment(F.col("window.start")))
+    )
 
     def compare(batch: DataFrame, _: str) -> None:
         moves = _merge_windows(warehouse, tables.GROWTH, batch)
@@ -106,30 +111,36 @@ def relative_growth_flows(
         relative = F.try_divide("fund_growth", "market_growth")
         warehouse.merge(tables.RELATIVE_GROWTH, paired.withColumn("relative_growth", relative))
 
-    per_fund = _per_window(_timed(trades, horizon), "30 minutes", [growth])
-    return [Flow(tables.RELATIVE_GROWTH.name, per_fund, compare)]
+    return Flow(warehouse, tables.RELATIVE_GROWTH, growths, compare)
 
 
-def _timed(trades: DataFrame, horizon: str | None) -> DataFrame:
-    timed = valid_deliveries(trades).withColumn("event_time", as_instant(F.col("traded_at")))
-    return timed.withWatermark("event_time", horizon) if horizon else timed
-
+def _touched_windows(
+    warehouse: Warehouse, ledger: Table, batch: DataFrame, length: str, slide: str | None = None
+) -> DataFrame:
+    """Enter a batch's unseen trades in the ledger; return all trades of the windows it touches.
 
-def _each_trade_once(trades: DataFrame, horizon: str | None) -> DataFrame:
-    return _timed(trades, horizon).dropDuplicates(["trade_id", "event_time"])
+    A trade comes once per `window_start`. A copy falls in the same windows as its original, so it
+    is found among their trades, and a repeated batch enters nothing.
+    """
 
+    def windowed(trades: DataFrame) -> DataFrame:
+        return trades.withColumn("window_start", F.window("traded_at", length, slide)["start"])
 
-def _per_window(
-    trades: DataFrame, length: str, aggregates: list[Column], slide: str | None = None
-) -> DataFrame:
-    windows = trades.groupBy("symbol", F.window("event_time", length, slide)).agg(*aggregates)
-    return windows.withColumn("window_start", as_utc_moment(F.col("window.start"))).drop("window")
+    delivered = valid_deliveries(batch)
+    touched = windowed(delivered).select(*FUND_WINDOW).distinct()
+    recent = _from_first_window(warehouse.read(ledger), "traded_at", touched)
+    known = windowed(recent).join(touched, list(FUND_WINDOW), "left_semi")
+    unseen = warehouse.append(ledger, delivered.distinct().join(known, "trade_id", "left_anti"))
+    return known.unionByName(windowed(unseen))
 
 
-def _merge_windows(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
-    """Merge a batch, and return all stored rows of the windows that it touches."""
-    touched = warehouse.merge(table, batch).select("window_start").distinct()
-    # The lower limit reaches the scan, which then skips the files of older windows.
-    earliest = touched.select(F.min("window_start")).scalar()
-    recent = warehouse.read(table).where(F.col("window_start") >= earliest)
+def _merge_windows(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
+    """Merge some funds' rows, and return all funds' rows for the same windows."""
+    touched = warehouse.merge(table, changes).select("window_start").distinct()
+    recent = _from_first_window(warehouse.read(table), "window_start", touched)
     return recent.join(touched, "window_start", "left_semi")
+
+
+def _from_first_window(stored: DataFrame, time: str, touched: DataFrame) -> DataFrame:
+    """This limit reaches the scan, which then skips the files of older batches."""
+    return stored.where(F.col(time) >= touched.select(F.min("window_start")).scalar())
