@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from betaline.comovement.diversification import index_diversification
 from betaline.comovement.factors import common_factors
 from betaline.comovement.neighbours import closest_peers, correlation_clusters
 from betaline.comovement.parity import parity_weights
@@ -36,5 +37,11 @@ def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return parity_weights(_stored_vectors(spark, data_dir))
 
 
+def diversification_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much volatility the index sheds by holding many funds, per quarter."""
+    inputs = Inputs(spark, data_dir)
+    return index_diversification(quarter_vectors(inputs.returns()), inputs.table("sector_metadata"))
+
+
 def _stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(quarter_vectors(Inputs(spark, data_dir).returns()))

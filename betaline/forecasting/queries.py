@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from betaline.forecasting import evaluation
 from betaline.forecasting.service import clean_runs, live_predictions
 from betaline.forecasting.training import training_set
-from betaline.forecasting.trend import walk_forward_errors
+from betaline.forecasting.trend import fit_trend, walk_forward_errors
 from betaline.plans import forecast
 from betaline.plans.inputs import Inputs
 from betaline.session import materialize
@@ -30,6 +30,11 @@ def beta_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.baseline_forecast(Warehouse.scratch(spark), _stored_betas(spark, data_dir))
 
 
+def beta_trend_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The straight line behind each fund's baseline forecast, and how well it fits."""
+    return fit_trend(training_set(_stored_betas(spark, data_dir)))
+
+
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the prediction table with the outside service's newest run."""
     feed = read_input(spark, data_dir, "forecast_feed")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from betaline.history.actions import adjust_for_splits, adjusted_log_returns, returns_with_dividends
 from betaline.history.macro import INDICATORS, factor_betas, known_readings
-from betaline.history.sectors import impact_as_of_each_day, sector_versions
+from betaline.history.sectors import impact_as_of_each_day, monthly_impact_changes, sector_versions
 from betaline.marts.returns import pair_with_benchmark
 from betaline.operators.series import join_calendar
 from betaline.plans import tables
@@ -48,6 +48,11 @@ def point_in_time_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact_as_of_each_day(inputs.betas(), sector_versions(inputs.table("metadata_changes")))
 
 
+def impact_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether betas or weights moved each sector's risk contribution, month by month."""
+    return monthly_impact_changes(point_in_time_impact(spark, data_dir))
+
+
 def metadata_merge(
     spark: SparkSession, data_dir: str, as_of: datetime.date = datetime.date(2025, 6, 20)
 ) -> DataFrame:

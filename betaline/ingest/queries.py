@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from betaline.ingest.feed import accepted_rows, bar_differences, parse_feed, refreshed_bars
+from betaline.ingest.feed import bar_differences, parse_feed, refreshed_bars
 from betaline.ingest.frames import audit_downloads, unreadable_frames
 from betaline.ingest.universe import universe_of
 from betaline.plans import ingest, tables
@@ -35,7 +35,7 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the full refresh: what it would add, remove and restate per symbol."""
     inputs = Inputs(spark, data_dir)
     universe = universe_of(inputs.table("watchlists")).select("symbol")
-    refreshed = refreshed_bars(accepted_rows(inputs.table("bar_feed"))).join(universe, "symbol")
+    refreshed = refreshed_bars(inputs.deliveries()).join(universe, "symbol")
     return bar_differences(refreshed, inputs.bars())
 
 
@@ -44,7 +44,7 @@ def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     bars = inputs.bars()
     warehouse.replace(tables.RAW, bars)
-    return upsert_bars(warehouse, inputs.table("bar_feed")).select(*bars.columns, "action")
+    return upsert_bars(warehouse, inputs.deliveries()).select(*bars.columns, "action")
 
 
 def frames_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:

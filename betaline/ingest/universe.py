@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betaline.functions.parsing import parse_symbol
-from betaline.market import DEFAULT_SYMBOLS
+from betaline.market import STANDARD_SECTORS, STANDARD_SYMBOLS
+from betaline.sources.inputs import SCHEMAS
 
 
-def single_watchlist(spark: SparkSession, symbols: str = DEFAULT_SYMBOLS) -> DataFrame:
+def single_watchlist(spark: SparkSession, symbols: str = STANDARD_SYMBOLS) -> DataFrame:
     """A watchlist table made from one comma-separated setting."""
     return spark.range(1).select(F.col("id").alias("list_id"), F.lit(symbols).alias("symbols"))
 
 
+def standard_sectors(spark: SparkSession) -> DataFrame:
+    """A sector table for the standard sector funds, for those who keep no file of their own."""
+    return spark.createDataFrame(STANDARD_SECTORS, SCHEMAS["sector_metadata"])
+
+
 def universe_of(watchlists: DataFrame) -> DataFrame:
     """Each distinct symbol of the comma-separated lists, with its `mentions` and `lists`."""
     entries = watchlists.select("list_id", F.explode(F.split("symbols", ",")).alias("entry"))

@@ -10,7 +10,7 @@ from betaline.operators.series import by_symbol, join_calendar, so_far
 
 
 def top_contributors(impacts: DataFrame, count: int = 5) -> DataFrame:
-    """Each date's funds with the greatest `weighted_impact`, and their share of all funds' total."""
+    """Each date's funds with the greatest `weighted_impact`, and their share of the day's total."""
     used = impacts.where(F.col("weighted_impact").isNotNull())
     totals = used.groupBy("date").agg(F.sum("weighted_impact").alias("total"))
     leaders = top_per_key(used, ["date"], [F.desc("weighted_impact"), "symbol"], count)

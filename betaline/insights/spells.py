@@ -7,7 +7,7 @@ from betaline.operators.series import by_calendar, with_run_start
 
 
 def spells_of(regime: DataFrame) -> DataFrame:
-    """The runs of regime-mart days whose sentiment spread stays above 0, or stays at or below it."""
+    """The runs of regime-mart days whose sentiment spread stays above 0, or at or below it."""
     spread = F.col("sentiment_spread")
     days = regime.where(spread.isNotNull()).withColumns(
         {

@@ -40,7 +40,7 @@ def regular_bars(valid: DataFrame, minutes: int = 5) -> DataFrame:
 
 
 def realised_risk(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
-    """Each fund's volatility and beta within a day, over the intervals it shares with the market."""
+    """A fund's volatility and beta within each day, over the intervals shared with the market."""
     previous = F.lag("close").over(Window.partitionBy(*BAR_KEY).orderBy("bar_start"))
     returns = bars.select(
         *BAR_KEY, "bar_start", relative_change(F.col("close"), previous).alias("fund_return")

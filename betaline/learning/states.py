@@ -21,6 +21,7 @@ _OUTLIER = 6.0
 _PRIOR_DAYS = 20
 _PRIOR_STAY = 0.95
 
+_CHANCES = ("p_turbulent", "p_turbulent_live")
 _PARAMETERS = ("calm_volatility", "turbulent_volatility", "calm_stay", "turbulent_stay")
 
 
@@ -31,9 +32,10 @@ def volatility_states(returns: DataFrame, min_observations: int = BETA_WINDOW) -
     returns up to the day. Each row also carries the states' daily volatilities and their chances
     of lasting another day. Funds with too few returns, or all equal, are left out.
     """
-    fields = [f"{name} double" for name in _PARAMETERS]
+    fields = [f"{name} array<double>" for name in _CHANCES]
+    fields += [f"{name} double" for name in _PARAMETERS]
 
-    @F.arrow_udf(", ".join(["p_turbulent array<double>", "p_turbulent_live array<double>", *fields]))
+    @F.arrow_udf(", ".join(fields))
     def fit(series: pa.Array) -> pa.Array:
         # Funds of similar length are fitted side by side, so that little of the work is padding.
         order = np.argsort(series.value_lengths().to_numpy())
@@ -43,7 +45,7 @@ def volatility_states(returns: DataFrame, min_observations: int = BETA_WINDOW) -
 
     series = pack_series(returns.where(finite("daily_return").isNotNull()), "daily_return")
     varies = F.array_max("daily_return") > F.array_min("daily_return")
-    daily = F.arrays_zip("date", "daily_return", "p_turbulent", "p_turbulent_live")
+    daily = F.arrays_zip("date", "daily_return", *_CHANCES)
     turbulent = F.col("p_turbulent")
     return (
         series.where((F.size("daily_return") >= min_observations) & varies)
@@ -84,7 +86,7 @@ def _fit_states(returns: np.ndarray) -> pa.StructArray:
     live, turbulent, _ = _state_probabilities(squares, seen, variance, stay)
     daily = (as_lists(np.clip(chance.T, 0, 1), seen.T) for chance in (turbulent, live))
     columns = [*daily, *(np.sqrt(variance) * typical), *stay]
-    return pa.StructArray.from_arrays(columns, ["p_turbulent", "p_turbulent_live", *_PARAMETERS])
+    return pa.StructArray.from_arrays(columns, [*_CHANCES, *_PARAMETERS])
 
 
 def _state_probabilities(

@@ -1,9 +1,24 @@
 """The market conventions that the jobs use unless a caller passes others."""
 
-# The benchmark fund, and the sector funds loaded when no watchlist is given.
+# The benchmark fund.
 BENCHMARK = "SPY"
 BENCHMARK_NAME = "S&P 500 Benchmark"
-DEFAULT_SYMBOLS = "SPY,XLK,XLF,XLY,XLI,XLE,XLB,XLV,XLU,XLC,XLP,XLRE"
+
+# The eleven standard sector funds, with their sector and approximate index weight in percent.
+STANDARD_SECTORS = (
+    ("XLK", "Technology", 34.30),
+    ("XLF", "Financials", 13.10),
+    ("XLC", "Communication Services", 10.50),
+    ("XLY", "Consumer Discretionary", 10.10),
+    ("XLV", "Health Care", 9.92),
+    ("XLI", "Industrials", 8.09),
+    ("XLP", "Consumer Staples", 4.94),
+    ("XLE", "Energy", 2.91),
+    ("XLU", "Utilities", 2.39),
+    ("XLRE", "Real Estate", 1.90),
+    ("XLB", "Materials", 1.68),
+)
+STANDARD_SYMBOLS = ",".join([BENCHMARK, *(symbol for symbol, _, _ in STANDARD_SECTORS)])
 
 # The sector groups that the regime mart compares.
 OFFENSIVE = ("XLK", "XLY", "XLF")

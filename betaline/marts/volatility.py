@@ -40,10 +40,16 @@ def rolling_betas(
     Shorter windows count, and so do rows with a null return. Beta is 0 where the market has no
     variance, as in a fund's first row.
     """
-    measured = _rolling_measures(pair_with_benchmark(returns, benchmark), by_symbol(), window)
+    measured = with_rolling_measures(pair_with_benchmark(returns, benchmark), by_symbol(), window)
     return measured.select("symbol", "date", *MEASURES)
 
 
+def with_rolling_measures(pairs: DataFrame, series: WindowSpec, window: int) -> DataFrame:
+    """Add the `MEASURES` of the `window` pairs of returns that end with each row."""
+    summed = rolling_sums(pairs, series, return_terms(*BETA_TERMS), {"sums": window})
+    return _with_measures(summed).drop("sums")
+
+
 def latest_betas(
     closes: DataFrame, benchmark: str = BENCHMARK, window: int = BETA_WINDOW
 ) -> DataFrame:
@@ -80,7 +86,7 @@ def closes_with_beta(
         {"is_paired": is_paired, "fund_return": F.when(is_paired, F.col("daily_return"))}
     )
     series = Window.partitionBy("symbol", "is_paired").orderBy("date")
-    return _rolling_measures(bars, series, window).select("symbol", "date", "close", "rolling_beta")
+    return with_rolling_measures(bars, series, window).select(*closes.columns, "rolling_beta")
 
 
 def with_impact(betas: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -106,10 +112,6 @@ def known_betas(betas: DataFrame) -> DataFrame:
     return betas.where(F.col("rolling_beta").isNotNull())
 
 
-def _rolling_measures(pairs: DataFrame, series: WindowSpec, window: int) -> DataFrame:
-    return _with_measures(rolling_sums(pairs, series, return_terms(*BETA_TERMS), {"sums": window}))
-
-
 def _with_measures(summed: DataFrame) -> DataFrame:
     sums = F.col("sums")
     shared, market = co_moment(sums, "m", "s"), co_moment(sums, "m", "m")

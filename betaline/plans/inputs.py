@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from betaline.ingest.feed import accepted_rows
 from betaline.marts.bars import unique_bars, unique_closes
 from betaline.marts.returns import complete_pairs, simple_returns
 from betaline.marts.risk_reward import risk_reward_points
@@ -22,6 +23,10 @@ class Inputs:
         """An input table as it is."""
         return read_input(self.spark, self.data_dir, name)
 
+    def deliveries(self) -> DataFrame:
+        """The feed's accepted rows, typed."""
+        return accepted_rows(self.table("bar_feed"))
+
     def bars(self) -> DataFrame:
         """One bar per symbol and date."""
         return unique_bars(self.table("market_data"))

@@ -41,7 +41,8 @@ class Night:
         position = STAGES.index(stage)
         for earlier in STAGES[:position]:
             if not self._is_done(earlier):
-                raise StageNotReady(f"{stage} needs {earlier}, which is {self.log.status(earlier)}.")
+                status = self.log.status(earlier)
+                raise StageNotReady(f"The {stage} stage needs {earlier}, whose status is {status}.")
         for outdated in reversed(STAGES[position:]):
             self.log.reset(outdated)
 

@@ -47,4 +47,4 @@ def volatility_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     closes, sectors = materialize(inputs.closes()), inputs.table("sector_metadata")
     publish_volatility(warehouse, closes, sectors)
-    return update_volatility(warehouse, closes, inputs.table("bar_feed"), sectors)
+    return update_volatility(warehouse, closes, inputs.deliveries(), sectors)

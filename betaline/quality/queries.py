@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from betaline.forecasting.service import live_predictions
-from betaline.ingest.feed import accepted_rows
 from betaline.plans import gates
 from betaline.plans.inputs import Inputs
 from betaline.quality.bars import broken_rules, frozen_quotes, missing_sessions, split_like_jumps
@@ -35,12 +34,12 @@ def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct bars, missing values and date range of the feed, per symbol and in total."""
-    return profile_deliveries(accepted_rows(read_input(spark, data_dir, "bar_feed")))
+    return profile_deliveries(Inputs(spark, data_dir).deliveries())
 
 
 def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched counts of the symbols and bars delivered each night, and of all bars so far."""
-    return estimate_distinct_keys(accepted_rows(read_input(spark, data_dir, "bar_feed")))
+    return estimate_distinct_keys(Inputs(spark, data_dir).deliveries())
 
 
 def bar_sanity_violations(spark: SparkSession, data_dir: str) -> DataFrame:

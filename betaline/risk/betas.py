@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from betaline.functions.numeric import clamp, ratio_or_zero, safe_sqrt, slope
 from betaline.market import BETA_WINDOW, SESSIONS_PER_YEAR
 from betaline.marts.volatility import BETA_TERMS, co_moment, return_terms
+from betaline.operators.columns import with_columns_once
 from betaline.operators.rolling import decayed_sums, rolling_sums
 from betaline.operators.series import by_symbol, with_streak
 
@@ -63,18 +64,21 @@ def split_risk(pairs: DataFrame, window: int = BETA_WINDOW) -> DataFrame:
     terms = return_terms(*BETA_TERMS, "ss")
     summed = rolling_sums(streaked, by_symbol(), terms, {"sums": window})
 
-    fund_varies, market_varies = F.col("streak") < window, F.col("market_streak") < window
-    shared, market = co_moment(sums, "m", "s"), co_moment(sums, "m", "m")
-    total = F.when(fund_varies, co_moment(sums, "s", "s")).otherwise(0.0)
-    correlation = clamp(F.try_divide(shared, safe_sqrt(market * total)), -1.0, 1.0)
+    moments = {
+        "shared": co_moment(sums, "m", "s"),
+        "market": F.when(F.col("market_streak") < window, co_moment(sums, "m", "m")).otherwise(0.0),
+        "total": F.when(F.col("streak") < window, co_moment(sums, "s", "s")).otherwise(0.0),
+        "beta": _beta(sums),
+    }
+    shared, market, total, beta = map(F.col, moments)
     annualise = math.sqrt(SESSIONS_PER_YEAR / (window - 1))
-    measures = summed.where(sums["rows"] == window).select(
+    measures = with_columns_once(summed.where(sums["rows"] == window), moments).select(
         "symbol",
         "date",
         (safe_sqrt(total) * annualise).alias("volatility"),
-        F.when(fund_varies & market_varies, correlation).alias("correlation"),
-        ((sums["s"] - _beta(sums) * sums["m"]) / window * SESSIONS_PER_YEAR).alias("alpha"),
-        (safe_sqrt(total - _beta(sums) * shared) * annualise).alias("own_volatility"),
+        clamp(F.try_divide(shared, safe_sqrt(market * total)), -1.0, 1.0).alias("correlation"),
+        ((sums["s"] - beta * sums["m"]) / window * SESSIONS_PER_YEAR).alias("alpha"),
+        (safe_sqrt(total - beta * shared) * annualise).alias("own_volatility"),
     )
     return measures.withColumn("market_share", F.col("correlation") ** 2)
 

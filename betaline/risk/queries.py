@@ -6,6 +6,7 @@ from betaline.plans import tables
 from betaline.plans.inputs import Inputs
 from betaline.plans.updates import synchronize
 from betaline.risk.betas import betas_by_direction, betas_by_window, decayed_betas, split_risk
+from betaline.risk.reliance import breach_test, hedge_results, stress_returns
 from betaline.risk.robust import huber_betas
 from betaline.risk.tails import deepest_drawdowns, historical_value_at_risk, return_spikes
 from betaline.sources.warehouse import Warehouse
@@ -47,6 +48,21 @@ def rolling_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return historical_value_at_risk(Inputs(spark, data_dir).returns())
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each fund broke its value at risk as often as it should have."""
+    return breach_test(Inputs(spark, data_dir).returns())
+
+
+def hedge_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a fund's variance a hedge sized by the previous day's beta removed, per year."""
+    return hedge_results(Inputs(spark, data_dir).returns())
+
+
+def stress_day_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fund returned on the market's worst days, beside what its beta had implied."""
+    return stress_returns(Inputs(spark, data_dir).returns())
+
+
 def max_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's deepest fall from a peak, with the dates of peak, trough and recovery."""
     return deepest_drawdowns(Inputs(spark, data_dir).closes())

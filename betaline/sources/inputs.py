@@ -29,7 +29,9 @@ SCHEMAS = {
         "change_id bigint, symbol string, effective_date date, recorded_at timestamp_ntz, "
         "is_deleted boolean, sector_name string, approx_weight_pct double"
     ),
-    "corporate_actions": "action_id bigint, symbol string, ex_date date, kind string, amount double",
+    "corporate_actions": (
+        "action_id bigint, symbol string, ex_date date, kind string, amount double"
+    ),
     "macro_releases": "indicator string, period_end date, released_on date, reading double",
     "regime_labels": "date date, regime string",
 }

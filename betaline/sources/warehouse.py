@@ -9,6 +9,7 @@ Each table is meant to have one writer at a time. The jobs know only this class,
 place to change on a cluster that has a transactional table format.
 """
 
+import re
 import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -182,6 +183,8 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(snapshot)}")
 
     def _write(self, table: Table, rows: DataFrame, kind: str, load_id: str) -> _Write:
+        if not re.fullmatch(r"[\w.-]*", load_id):
+            raise ValueError(f"A load id is part of a folder's name, so it cannot be {load_id!r}.")
         folder, earlier = self._folder(table), self._live(table, since=("replace",))
         for write in earlier:
             if load_id and write.load_id == load_id:

@@ -11,7 +11,6 @@ from betaline.marts.volatility import latest_betas, with_impact
 from betaline.operators.changes import DELETED
 from betaline.operators.series import on_dates_of
 from betaline.quality.feed import arrival_counts, repeat_counts
-from betaline.session import materialize
 from betaline.sources.warehouse import Table, Warehouse
 from betaline.streaming import tables
 from betaline.streaming.runner import Flow
@@ -36,8 +35,8 @@ def beta_flow(
         moved = _merge_deliveries(warehouse, tables.CLOSES, accepted_rows(batch), load_id)
         closes = warehouse.read(tables.CLOSES)
         windows = _standing_windows(warehouse.read(tables.LATEST_BETAS), moved, benchmark)
-        funds = affected_funds(closes, moved, benchmark).join(windows, "symbol", "left")
-        funds = materialize(funds)
+        affected = affected_funds(closes, moved, benchmark).join(windows, "symbol", "left")
+        funds = warehouse.replace(tables.RESTATED_FUNDS, affected)
         betas = latest_betas(needed_closes(closes, funds, benchmark), benchmark)
         # A correction to null can take away a fund's only pair, and its row with it.
         changes = with_impact(funds.select("symbol").join(betas, "symbol", "left"), sectors)

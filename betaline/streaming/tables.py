@@ -16,6 +16,7 @@ BARS = Table("live", "bars", f"{BAR_TYPES}, {_DELIVERY}", BAR_KEY)
 REJECTED_BARS = Table("live", "rejected_bars", REJECTED_ROWS.schema)
 CLOSES = Table("live", "closes", f"symbol string, date date, close double, {_DELIVERY}", BAR_KEY)
 LATEST_BETAS = Table("live", "latest_betas", f"{VOLATILITY.schema}, needs_from date", ("symbol",))
+RESTATED_FUNDS = Table("live", "last_restated_funds", "symbol string, needs_from date")
 DELIVERIES = Table(
     "live",
     "deliveries",
