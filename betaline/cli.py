@@ -8,13 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from betaline import market
-from betaline.ingest.feed import accepted_rows
 from betaline.ingest.universe import single_watchlist, standard_sectors
 from betaline.operators.checks import DataQualityError
+from betaline.plans import forecast, gates, ingest, updates
 from betaline.plans import tables as batch_tables
-from betaline.plans.ingest import stage_landed_files
+from betaline.plans.inputs import Inputs
 from betaline.plans.nightly import STAGES, Night, StageNotReady
-from betaline.plans.updates import apply_deliveries
 from betaline.queries import SUBJECTS, all_queries, queries_of
 from betaline.session import build_session
 from betaline.sources.files import read_sector_file
@@ -26,6 +25,22 @@ from betaline.streaming import tables as live_tables
 
 log = logging.getLogger(__name__)
 
+_UPDATES: dict[str, Callable[[Warehouse, Inputs], object]] = {
+    "bars": lambda w, inputs: updates.apply_deliveries(w, inputs.deliveries()),
+    "sectors": lambda w, inputs: updates.merge_sector_changes(
+        w, inputs.table("metadata_changes"), _today()
+    ),
+    "sector-history": lambda w, inputs: updates.update_sector_history(
+        w, inputs.table("metadata_changes")
+    ),
+    "frames": lambda w, inputs: ingest.stage_frames(w, inputs.table("download_frames")),
+    "predictions": lambda w, inputs: forecast.import_predictions(w, inputs.table("forecast_feed")),
+    "intraday-bars": lambda w, inputs: updates.update_intraday_bars(
+        w, inputs.table("intraday_trades")
+    ),
+    "spike-alerts": lambda w, _: updates.update_spike_alerts(w, updates.stored_closes(w)),
+}
+
 # Each stream's flow, the input table that it follows, and the static tables that it needs.
 _STREAMS = {
     "bars": (bars.bar_flow, "bar_feed"),
@@ -103,14 +118,18 @@ def _nightly(options: argparse.Namespace) -> None:
 
 
 def _update(options: argparse.Namespace) -> None:
-    """Merge a feed of new and corrected bars into the raw table and the volatility mart."""
-    feed = read_input(_spark(options), options.data, "bar_feed")
-    apply_deliveries(_warehouse(options), accepted_rows(feed))
+    """Bring stored tables up to date without rebuilding everything."""
+    _UPDATES[options.name](_warehouse(options), Inputs(_spark(options), options.data))
+
+
+def _check(options: argparse.Namespace) -> None:
+    """Test the stored bars for repeated keys, and the predictions for dates in the past."""
+    gates.check_warehouse(RunLog(_warehouse(options), str(_today())))
 
 
 def _land(options: argparse.Namespace) -> None:
     """Stage the CSV and JSON bar files that have landed since the last run."""
-    stage_landed_files(_warehouse(options), options.landing)
+    ingest.stage_landed_files(_warehouse(options), options.landing)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -132,6 +151,10 @@ def _compact(options: argparse.Namespace) -> None:
             print(folder)
 
 
+def _today() -> datetime.date:
+    return datetime.datetime.now(datetime.UTC).date()
+
+
 def _spark(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
@@ -160,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", metavar="DIR", help="a new folder for the rows, as Parquet")
 
     _add_nightly_options(command("nightly", _nightly, "data", "warehouse"))
-    command("update", _update, "data", "warehouse")
+    command("update", _update, "data", "warehouse").add_argument("name", choices=_UPDATES)
+    command("check", _check, "warehouse")
     command("land", _land, "landing", "warehouse")
 
     stream = command("stream", _stream, "data", "warehouse")
@@ -173,8 +197,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_nightly_options(nightly: argparse.ArgumentParser) -> None:
-    today = datetime.datetime.now(datetime.UTC).date()
-    nightly.add_argument("--run-id", default=str(today), help="the same id resumes a run")
+    nightly.add_argument("--run-id", default=str(_today()), help="the same id resumes a run")
     nightly.add_argument("--stage", choices=STAGES, help="run this stage, finished or not")
     nightly.add_argument("--strict", action="store_true", help="stop when a data test fails")
     nightly.add_argument("--history", type=int, default=market.HISTORY_BARS, help="bars per symbol")

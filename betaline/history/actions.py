@@ -19,13 +19,20 @@ def action_days(actions: DataFrame) -> DataFrame:
     return days.agg(*amounts)
 
 
+def with_later_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add what came after each bar: the `split_factor`, and `later_dividends` per new share."""
+    paid = F.sum(F.try_divide("dividend", "split_factor")).over(_from_today_back())
+    events = _timeline(bars, actions).withColumn("later_dividends", F.zeroifnull(paid))
+    return events.where("is_bar").select(*bars.columns, "split_factor", "later_dividends")
+
+
 def adjust_for_splits(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Restate whichever prices and volume the bars have in today's shares, by `split_factor`."""
     factor = F.col("split_factor")
     restated = {price: F.try_divide(price, factor) for price in PRICES}
     restated["volume"] = F.col("volume") * factor
     values = (value.alias(name) for name, value in restated.items() if name in bars.columns)
-    return _timeline(bars, actions).where("is_bar").select(*BAR_KEY, factor, *values)
+    return with_later_actions(bars, actions).select(*BAR_KEY, factor, *values)
 
 
 def adjusted_log_returns(closes: DataFrame, actions: DataFrame) -> DataFrame:

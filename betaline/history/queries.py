@@ -11,7 +11,7 @@ from betaline.marts.returns import pair_with_benchmark
 from betaline.operators.series import join_calendar
 from betaline.plans import tables
 from betaline.plans.inputs import Inputs
-from betaline.plans.updates import merge_sector_changes, synchronize
+from betaline.plans.updates import merge_sector_changes, update_sector_history
 from betaline.risk.betas import partial_window_betas
 from betaline.sources.inputs import read_input
 from betaline.sources.warehouse import Warehouse
@@ -38,8 +38,8 @@ def adjusted_log_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each fund's sector and weight, with the dates it was valid."""
-    versions = sector_versions(read_input(spark, data_dir, "metadata_changes"))
-    return synchronize(Warehouse.scratch(spark), tables.SECTOR_VERSIONS, versions)
+    changes = read_input(spark, data_dir, "metadata_changes")
+    return update_sector_history(Warehouse.scratch(spark), changes)
 
 
 def point_in_time_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from betaline.intraday.bars import realised_risk, regular_bars
 from betaline.intraday.trades import reconcile_with_bars, valid_trades, with_benchmark_price
-from betaline.plans import tables
 from betaline.plans.inputs import Inputs
+from betaline.plans.updates import update_intraday_bars
 from betaline.sources.inputs import read_input
 from betaline.sources.warehouse import Warehouse
 
 
 def intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store regular five-minute bars by trading day, replacing the days that the trades cover."""
-    bars = regular_bars(valid_trades(read_input(spark, data_dir, "intraday_trades")))
-    stored = Warehouse.scratch(spark).replace_partitions(tables.INTRADAY_BARS, bars, by="date")
-    return stored.drop("date")
+    trades = read_input(spark, data_dir, "intraday_trades")
+    return update_intraday_bars(Warehouse.scratch(spark), trades).drop("date")
 
 
 def intraday_beta(spark: SparkSession, data_dir: str) -> DataFrame:

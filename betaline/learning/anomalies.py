@@ -4,14 +4,15 @@ A real move is shared with the market or with similar funds, or it lasts. A bad
 fund's alone, is undone by the next bar, and often contradicts its own bar's range.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from betaline.functions.numeric import clamp, ratio_or_zero
-from betaline.history.actions import adjust_for_splits
+from betaline.history.actions import with_later_actions
+from betaline.learning.peers import peer_groups
 from betaline.market import BENCHMARK
 from betaline.marts.bars import BAR_KEY, PRICES
-from betaline.operators.series import before, by_symbol, join_calendar
+from betaline.operators.series import join_calendar
 from betaline.session import materialize
 
 # Log moves beyond the first are left out when a fund's habits are measured. The second is the
@@ -19,36 +20,39 @@ from betaline.session import materialize
 _LARGEST_MOVE = 0.2
 _PRIOR_DEVIATION, _PRIOR_BARS = 0.02, 5
 
-# Peers are the funds whose beta falls in the same band of this width, between -1 and 3.
-_BETA_BAND = 0.5
+# The surprise, in deviations, at which a move that is undone is as likely bad as real.
+_EVEN_ODDS_SPIKE = 8.0
 
-# The surprises, in deviations, at which an undone move and a lasting one are as likely bad as real.
-_EVEN_ODDS_SPIKE, _EVEN_ODDS_JUMP = 8.0, 25.0
+# A lasting jump is more often an unreported split than a bad price, so by itself it scores at most
+# the first; it gets half of that at the second, in deviations.
+_JUMP_SCORE, _LARGE_JUMP = 0.4, 25.0
+
+# An impossible high, low or open casts doubt on a bar whose close may yet be right.
+_BAD_RANGE_SCORE = 0.7
 
 
 def score_bars(bars: DataFrame, actions: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Give every bar a `score` from 0 (sound) to 1 (surely bad), and the main `reason` for it.
 
-    `surprise` is the bar's split-adjusted move in the fund's usual deviations, after taking out
-    what the market and the peers did that day. The score ranks bars for review; it is a judgement
-    built from rules, not a fitted probability.
+    `surprise` is the bar's move in the fund's usual deviations, after taking out splits, dividends
+    and what the market and the fund's peers did that day. The score ranks bars for review; it is
+    a judgement built from rules, not a fitted probability.
     """
-    moves = materialize(_own_moves(adjust_for_splits(bars, actions), benchmark))
-    priced = Window.partitionBy("symbol", F.col("close") > 0).orderBy("date")
+    moves = materialize(_net_of_market(_log_moves(bars, actions), benchmark))
     surprise = F.col("surprise")
     judged = (
         _against_peers(moves)
-        .withColumn("undone", _cancelled(surprise, F.lead(surprise).over(priced)))
-        .withColumn("rebound", F.zeroifnull(F.lag("undone").over(priced)))
+        .withColumn("undone", _cancelled(surprise, F.lead(surprise).over(_priced_bars())))
+        .withColumn("rebound", F.zeroifnull(F.lag("undone").over(_priced_bars())))
     )
     # The way back from a bad price is a large move too, but it is the earlier bar's fault.
     unexplained = F.zeroifnull(F.abs(surprise)) - F.col("rebound")
     evidence = {
         "unusable_close": F.when(F.col("close") > 0, 0.0).otherwise(1.0),
         "reverted_spike": _belief(F.least("undone", unexplained), _EVEN_ODDS_SPIKE),
-        "unexplained_jump": 0.6 * _belief(unexplained, _EVEN_ODDS_JUMP),
+        "unexplained_jump": _JUMP_SCORE * _belief(unexplained, _LARGE_JUMP),
         "close_outside_range": _belief(F.col("overshoot"), 1.0),
-        "impossible_range": F.when(F.col("is_impossible"), 0.7).otherwise(0.0),
+        "impossible_range": F.when(F.col("is_impossible"), _BAD_RANGE_SCORE).otherwise(0.0),
     }
     sound = F.lit(1.0)
     for name in evidence:
@@ -64,11 +68,35 @@ def score_bars(bars: DataFrame, actions: DataFrame, benchmark: str = BENCHMARK)
     )
 
 
-def _own_moves(adjusted: DataFrame, benchmark: str) -> DataFrame:
+def _priced_bars() -> WindowSpec:
+    """A fund's bars in date order, with those that lack a positive close kept apart."""
+    return Window.partitionBy("symbol", "is_priced").orderBy("date")
+
+
+def _log_moves(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add the log `move` since the last positive close.
+
+    Reports of actions can be wrong too, so they may explain a move but never create one.
+    """
+
+    def previous(column: str) -> Column:
+        return F.lag(column).over(_priced_bars())
+
+    paid = previous("later_dividends") - F.col("later_dividends")
+    worth = (F.try_divide("close", "split_factor") + paid) * previous("split_factor")
+    base = F.log(previous("close"))
+    plain, restated = F.col("plain"), F.col("restated")
+    return (
+        with_later_actions(bars, actions)
+        .withColumn("is_priced", F.col("close") > 0)
+        .withColumns({"plain": F.log("close") - base, "restated": F.log(worth) - base})
+        .withColumn("move", F.when(F.abs(restated) < F.abs(plain), restated).otherwise(plain))
+    )
+
+
+def _net_of_market(moved: DataFrame, benchmark: str) -> DataFrame:
     """Each bar's move net of the market, and its close's distance from its range, in deviations."""
-    close, low, high = F.col("close"), F.col("low"), F.col("high")
-    level = F.log(close)
-    moved = adjusted.withColumn("move", level - F.last(level, True).over(before(by_symbol())))
+    level, low, high = F.log("close"), F.col("low"), F.col("high")
     is_benchmark, move = F.col("symbol") == benchmark, F.col("move")
     usual = F.when(F.abs(move) <= _LARGEST_MOVE, move)
     market = moved.where(is_benchmark).select("date", usual.alias("market"))
@@ -87,8 +115,8 @@ def _own_moves(adjusted: DataFrame, benchmark: str) -> DataFrame:
         .withColumn("deviation", deviation)
         .select(
             *BAR_KEY,
-            (close * F.col("split_factor")).alias("close"),
-            F.floor(F.col("beta") / _BETA_BAND).alias("band"),
+            "close",
+            "is_priced",
             ((move - F.col("beta") * m) / F.col("deviation")).alias("own_move"),
             (F.greatest(outside, F.lit(0.0)) / F.col("deviation")).alias("overshoot"),
             ((high < low) | (F.least(*PRICES) <= 0)).alias("is_impossible"),
@@ -97,16 +125,26 @@ def _own_moves(adjusted: DataFrame, benchmark: str) -> DataFrame:
 
 
 def _against_peers(moves: DataFrame) -> DataFrame:
-    """Add `surprise`: the move beyond the peers' mean, discounted on days when they all jump."""
+    """Add `surprise`: the move beyond the peers' mean, discounted on days when they all jump.
+
+    The mean of all other funds counts as one more peer, so no fund is ever without any.
+    """
     vote = clamp(F.col("own_move"), -5.0, 5.0)
-    # Nine bands per date: as bounded as the calendar.
-    peers = moves.groupBy("date", "band").agg(
-        F.count(vote).alias("peers"), F.sum(vote).alias("drift"), F.sum(F.abs(vote)).alias("unrest")
-    )
-    drift = F.try_divide(F.col("drift") - vote, "peers")
-    unrest = F.try_divide(F.col("unrest") - F.abs(vote), "peers")
+    grouped = moves.join(materialize(peer_groups(moves, vote)), "symbol")
+    day = ["date", "peer_group"]
+    totals = {"funds": F.count(vote), "drift": F.sum(vote), "unrest": F.sum(F.abs(vote))}
+    # A fixed number of groups per date: as bounded as the calendar.
+    peers = grouped.groupBy(*day).agg(*(total.alias(name) for name, total in totals.items()))
+    everyone = {f"all_{name}": F.sum(name).over(Window.partitionBy("date")) for name in totals}
+
+    def mean_of_others(name: str, own: Column) -> Column:
+        universe = F.try_divide(F.col(f"all_{name}") - own, F.col("all_funds") - 1)
+        return F.try_divide(F.col(name) - own + F.zeroifnull(universe), "funds")
+
+    drift, unrest = mean_of_others("drift", vote), mean_of_others("unrest", F.abs(vote))
     surprise = (F.col("own_move") - drift) / F.greatest(unrest, F.lit(1.0))
-    return moves.join(F.broadcast(peers), ["date", "band"]).withColumn("surprise", surprise)
+    compared = grouped.join(F.broadcast(peers.withColumns(everyone)), day)
+    return compared.withColumn("surprise", surprise)
 
 
 def _cancelled(move: Column, following: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from betaline.market import HISTORY_BARS
 from betaline.operators.checks import DataQualityError
 from betaline.plans import downstream, forecast, ingest, tables, upstream
+from betaline.plans.updates import stored_closes
 from betaline.sources.run_log import RunLog, Status
 
 STAGES = ("ingest", upstream.STEP, "forecast", downstream.STEP)
@@ -60,7 +61,8 @@ class Night:
         self.log.finish("ingest")
 
     def _upstream(self) -> None:
-        upstream.build_upstream(self.log, self.log.warehouse.read(tables.RAW), self.sectors)
+        raw, closes = self.log.warehouse.read(tables.RAW), stored_closes(self.log.warehouse)
+        upstream.build_upstream(self.log, raw, closes, self.sectors)
 
     def _forecast(self) -> None:
         warehouse = self.log.warehouse
@@ -69,4 +71,4 @@ class Night:
         self.log.finish("forecast")
 
     def _downstream(self) -> None:
-        downstream.build_downstream(self.log, self.log.warehouse.read(tables.RAW))
+        downstream.build_downstream(self.log, stored_closes(self.log.warehouse))

@@ -17,17 +17,18 @@ from betaline.sources.warehouse import Warehouse
 def upstream_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build everything up to the volatility mart, and report its 14 data tests."""
     inputs, run = Inputs(spark, data_dir), RunLog(Warehouse.scratch(spark))
-    return build_upstream(run, inputs.table("market_data"), inputs.table("sector_metadata"))
+    raw, sectors = inputs.table("market_data"), inputs.table("sector_metadata")
+    return build_upstream(run, raw, inputs.closes(), sectors)
 
 
 def downstream_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three dashboard marts from stored betas and predictions; report their 16 tests."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    raw = inputs.table("market_data")
+    closes = materialize(inputs.closes())
     sectors = warehouse.publish(tables.SECTORS, inputs.table("sector_metadata"))
-    publish_volatility(warehouse, inputs.closes(), sectors)
+    publish_volatility(warehouse, closes, sectors)
     import_predictions(warehouse, inputs.table("forecast_feed"))
-    return build_downstream(RunLog(warehouse), raw)
+    return build_downstream(RunLog(warehouse), closes)
 
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:

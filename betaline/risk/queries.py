@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from betaline.plans import tables
 from betaline.plans.inputs import Inputs
-from betaline.plans.updates import synchronize
+from betaline.plans.updates import update_spike_alerts
 from betaline.risk.betas import betas_by_direction, betas_by_window, decayed_betas, split_risk
 from betaline.risk.reliance import breach_test, hedge_results, stress_returns
 from betaline.risk.robust import huber_betas
-from betaline.risk.tails import deepest_drawdowns, historical_value_at_risk, return_spikes
+from betaline.risk.tails import deepest_drawdowns, historical_value_at_risk
 from betaline.sources.warehouse import Warehouse
 
 
@@ -39,8 +38,7 @@ def rolling_risk_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an alert for each return more than four deviations from its recent baseline."""
-    alerts = return_spikes(Inputs(spark, data_dir).returns())
-    return synchronize(Warehouse.scratch(spark), tables.SPIKE_ALERTS, alerts)
+    return update_spike_alerts(Warehouse.scratch(spark), Inputs(spark, data_dir).closes())
 
 
 def rolling_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def _bars(dice: _Dice) -> list[tuple]:
             if (symbol, at) != ("SPY", 120) and (symbol != "HALTED" or at % 100 > 15):
                 bars.append((symbol, date, *prices, dice.spoil(1000 + at, [None, -5, 0], 0.02)))
     bars += [("TWIN", *bar[1:]) for bar in bars if bar[0] == "XLK"]
-    bars += [("BRIEF", date, 5.0, 5.0 + at**2, 4.0, 20.0, 1) for at, date in enumerate(SESSIONS[-3:])]
+    bars += [("BRIEF", SESSIONS[at - 3], 5.0, 5.0 + at**2, 4.0, 20.0, 1) for at in range(3)]
     for _ in range(60):
         symbol, date, _, close, *rest = dice.pick(bars)
         rival = (dice.spoil(symbol and symbol.lower(), [None]), dice.spoil(date, [None]))
@@ -120,7 +120,7 @@ def _feed(dice: _Dice, bars: list[tuple]) -> list[tuple]:
             moment(dice.pick(["00:00:00", "23:59:59"]), dice.random.integers(530, 534)),
             dice.spoil(symbol, ODD_SYMBOLS, 0.005),
             dice.spoil(str(date), ODD_DATES, 0.005),
-            *(dice.spoil(str(value), ODD_TEXTS, 0.01) for value in (open_, high, low, close, volume)),
+            *(dice.spoil(str(v), ODD_TEXTS, 0.01) for v in (open_, high, low, close, volume)),
         )
         for row_id, (symbol, date, open_, close, low, high, volume) in enumerate(sent)
     ]
@@ -160,7 +160,7 @@ def _frames(dice: _Dice) -> list[tuple]:
     whole = {"columns": [["Close"]], "index": ["2024-01-02"], "data": [[1]]}
     misshapen = [{"columns": ["Close"]}, {"data": [1]}, {"index": "2024-01-02"}, {"data": None}]
     broken = [None, "", "null", "{}", "<html>", payload()[:90], json.dumps([whole])]
-    broken += [json.dumps(whole | change) for change in [*misshapen, {"index": []}, {"columns": []}]]
+    broken += [json.dumps(whole | part) for part in [*misshapen, {"index": []}, {"columns": []}]]
     return [
         (
             number,
@@ -175,10 +175,11 @@ def _frames(dice: _Dice) -> list[tuple]:
 
 
 def _forecasts(dice: _Dice) -> list[tuple]:
+    steps = [moment(clock, on) for on in range(505, 545) for clock in ("00:00", "23:30")]
     return [
         (
             dice.spoil(f'"{dice.pick(list(BETAS))}"', [*ODD_SYMBOLS, 'X"LK']),
-            dice.spoil(moment(dice.pick(["00:00", "23:30"]), dice.random.integers(505, 545)), [None]),
+            dice.spoil(dice.pick(steps), [None]),
             *(dice.number(1.4, 2.2), dice.number(0, 1.5), dice.number(1, 2.5)),
             day(dice.pick([510, 529])),
         )
@@ -218,8 +219,9 @@ def _actions(dice: _Dice) -> list[tuple]:
     kinds = ["split", "SPLIT", "dividend", "Dividend", "dividend", "split ", "merger", None]
     reported = [("XLY", SESSIONS[200], "split", 3.0), ("xly", SESSIONS[200], "Split", 2.0)]
     reported.append(("XLY", SESSIONS[200], "dividend", 0.4))
-    others = [(dice.symbol(), dice.date(), dice.pick(kinds), dice.number(0.2, 3)) for _ in range(150)]
-    return [(action_id, *action) for action_id, action in enumerate(reported + others)]
+    for _ in range(150):
+        reported.append((dice.symbol(), dice.date(), dice.pick(kinds), dice.number(0.2, 3)))
+    return [(action_id, *action) for action_id, action in enumerate(reported)]
 
 
 def _releases(dice: _Dice) -> list[tuple]:

@@ -16,7 +16,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Tiny tables never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
@@ -43,6 +45,11 @@ def awkward_market(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
     return str(folder)
 
 
+@pytest.fixture(params=["awkward_market", "sample_market"])
+def market(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), name=tmp_path.name)

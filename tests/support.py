@@ -1,21 +1,35 @@
 """Building small tables, and comparing results."""
 
 import datetime
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from betaline.definitions import sql_definition
+from betaline.sources.folder import Folder
 from betaline.sources.inputs import SCHEMAS
+from betaline.sources.warehouse import Table
 
 FIRST_DAY = datetime.date(2024, 1, 1)
 
+# Makes small tables behave like large ones: spread over many tasks and batches, and never
+# broadcast for their size alone.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+}
+
 
 def day(number: int) -> datetime.date:
     """The date so many days after Monday, 1 January 2024."""
@@ -81,5 +95,36 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+@contextmanager
+def stopped_at(table: Table, committed: bool = False) -> Iterator[None]:
+    """Expect a job to write the table, and stop it just before or just after that write counts."""
+    write_note = Folder.write_note
+
+    def write_or_stop(folder: Folder, name: str, text: str = "") -> None:
+        is_target = f"/{table.layer}/{table.name}/" in folder.path
+        if committed or not is_target:
+            write_note(folder, name, text)
+        if is_target:
+            raise InterruptedError("stopped by the test")
+
+    stop = pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test")
+    with patch.object(Folder, "write_note", write_or_stop), stop:
+        yield
+
+
+@contextmanager
+def configured(settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    conf = SparkSession.active().conf
+    earlier = {key: conf.get(key) for key in settings}
+    for key, value in settings.items():
+        conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            conf.set(key, value)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
