@@ -10,7 +10,8 @@ from betaline.market import BETA_WINDOW
 from betaline.marts.returns import known_returns
 from betaline.operators.series import pack_series
 
-_MAX_PERSISTENCE = 0.999
+# The limit on a + b is 0.999; this keeps the sum within it in floating point too.
+_MAX_PERSISTENCE = 0.999 - 1e-12
 _COARSE_STEP = 0.05
 _ZOOMS = 7
 _FIELDS = ("a", "b", "log_likelihood", "mean_variance", "next_variance")

@@ -63,7 +63,7 @@ def estimate_distinct_keys(accepted: DataFrame, precision: int = 14) -> DataFram
     )
     all_bars = F.hll_union_agg("bars").over(so_far(by_calendar("fetch_date")))
     return nights.withColumn("bars_to_date", all_bars).withColumns(
-        {name: F.hll_sketch_estimate(name) for name in ("symbols", "bars", "bars_to_date")}
+        {name: _estimate(name) for name in ("symbols", "bars", "bars_to_date")}
     )
 
 
@@ -107,5 +107,10 @@ def repeat_counts(accepted: DataFrame) -> DataFrame:
     return nights.agg(*(F.sum(name).alias(name) for name in counts))
 
 
+def _estimate(sketch: str) -> Column:
+    """Until a sketch has been merged, its estimate depends on the order of its keys."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _fetch_date() -> Column:
     return F.col("fetched_at").cast("date").alias("fetch_date")

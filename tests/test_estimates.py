@@ -8,10 +8,11 @@ import pytest
 from betaline.history.macro import factor_betas
 from betaline.history.queries import macro_factor_betas
 from betaline.insights.queries import beta_quantiles_approx
+from betaline.quality.feed import estimate_distinct_keys
 from betaline.quality.queries import distinct_keys_approx
 from betaline.risk.queries import robust_beta
 from betaline.risk.robust import huber_line
-from tests.support import day, defined, frame, rows_of, series
+from tests.support import day, defined, frame, moment, rows_of, series
 
 
 def huber_pull(x, y, slope):
@@ -99,3 +100,10 @@ def test_distinct_counts_are_within_five_percent(spark, market):
         counts = (rows.symbol.nunique(), len(bars), len(so_far))
         expected.append((night, len(rows), *(pytest.approx(n, rel=0.05, abs=2) for n in counts)))
     assert rows_of(distinct_keys_approx(spark, market)) == expected
+
+
+def test_distinct_counts_ignore_repeats_and_row_order():
+    schema = "fetched_at timestamp_ntz, symbol string, date date"
+    bars = [(moment("02:30"), f"F{at}", day(at % 9)) for at in range(9000)]
+    once, twice = frame(schema, bars).coalesce(1), frame(schema, bars[::-1] * 2).repartition(3)
+    assert rows_of(estimate_distinct_keys(once)) == rows_of(estimate_distinct_keys(twice))
