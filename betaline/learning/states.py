@@ -10,7 +10,8 @@ from betaline.functions.numeric import finite
 from betaline.market import BETA_WINDOW
 from betaline.operators.series import pack_series
 
-_ITERATIONS = 20
+# A fund's fit ends when no parameter changes by more than this share, or after so many steps.
+_TOLERANCE, _MAX_STEPS = 1e-3, 200
 _FUNDS_PER_FIT = 512
 
 # A return beyond this many typical moves counts as that many, so that a bad price or an
@@ -21,6 +22,9 @@ _OUTLIER = 6.0
 _PRIOR_DAYS = 20
 _PRIOR_STAY = 0.95
 
+# The states' variances to begin with, in typical moves squared. They count as one more day each.
+_PRIOR_VARIANCE = np.array([[0.5], [2.5]])
+
 _CHANCES = ("p_turbulent", "p_turbulent_live")
 _PARAMETERS = ("calm_volatility", "turbulent_volatility", "calm_stay", "turbulent_stay")
 
@@ -72,23 +76,36 @@ def _fit_states(returns: np.ndarray) -> pa.StructArray:
     typical = 1.4826 * np.nanmedian(np.where(moves > 0, moves, np.nan), axis=0)
     squares = np.nan_to_num(np.minimum(moves / typical, _OUTLIER) ** 2)
 
-    first_guess = np.array([[0.5], [2.5]])
-    variance, stay = first_guess, np.full((2, len(returns)), _PRIOR_STAY)
-    for _ in range(_ITERATIONS):
-        _, turbulent, stayed = _state_probabilities(squares, seen, variance, stay)
-        weights = np.stack([1 - turbulent, turbulent]) * seen
-        variance = ((weights * squares).sum(axis=1) + first_guess) / (weights.sum(axis=1) + 1)
-        variance = np.sort(variance, axis=0)
-        stays = np.stack([1 - turbulent[:-1] - turbulent[1:] + stayed, stayed]) * seen[1:]
-        chances = (weights[:, :-1] * seen[1:]).sum(axis=1)
-        stay = (stays.sum(axis=1) + _PRIOR_DAYS * _PRIOR_STAY) / (chances + _PRIOR_DAYS)
-
+    models = np.tile([_PRIOR_VARIANCE, np.full((2, 1), _PRIOR_STAY)], len(returns))
+    moving = np.arange(len(returns))
+    for _ in range(_MAX_STEPS):
+        previous = models[..., moving]
+        improved = _improve(squares.take(moving, axis=1), seen.take(moving, axis=1), *previous)
+        models[..., moving] = improved
+        moving = moving[np.abs(improved / previous - 1).max(axis=(0, 1)) > _TOLERANCE]
+        if not len(moving):
+            break
+
+    variance, stay = models
     live, turbulent, _ = _state_probabilities(squares, seen, variance, stay)
     daily = (as_lists(np.clip(chance.T, 0, 1), seen.T) for chance in (turbulent, live))
     columns = [*daily, *(np.sqrt(variance) * typical), *stay]
     return pa.StructArray.from_arrays(columns, [*_CHANCES, *_PARAMETERS])
 
 
+def _improve(
+    squares: np.ndarray, seen: np.ndarray, variance: np.ndarray, stay: np.ndarray
+) -> np.ndarray:
+    """One step of expectation maximisation: each state's new variance and chance of lasting."""
+    _, turbulent, stayed = _state_probabilities(squares, seen, variance, stay)
+    weights = np.stack([1 - turbulent, turbulent]) * seen
+    variance = ((weights * squares).sum(axis=1) + _PRIOR_VARIANCE) / (weights.sum(axis=1) + 1)
+    stays = np.stack([1 - turbulent[:-1] - turbulent[1:] + stayed, stayed]) * seen[1:]
+    chances = (weights[:, :-1] * seen[1:]).sum(axis=1)
+    stay = (stays.sum(axis=1) + _PRIOR_DAYS * _PRIOR_STAY) / (chances + _PRIOR_DAYS)
+    return np.stack([np.sort(variance, axis=0), stay])
+
+
 def _state_probabilities(
     squares: np.ndarray, seen: np.ndarray, variance: np.ndarray, stay: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -116,7 +116,7 @@ class Warehouse:
         return self.replace(table, rows)
 
     def append(self, table: Table, rows: DataFrame, load_id: str = "") -> DataFrame:
-        """Add `rows`, and return them as stored."""
+        """Add `rows` to a table that takes no merges, and return them as stored."""
         return self._scan(table, [self._write(table, rows, "append", load_id)])
 
     def merge(self, table: Table, changes: DataFrame, load_id: str = "") -> DataFrame:
@@ -153,11 +153,15 @@ class Warehouse:
         return self.spark.read.schema(table.schema).parquet(path)
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders of earlier snapshots and abandoned writes, which no new reader will open."""
+        """The folders of earlier snapshots and abandoned writes, which no new reader will open.
+
+        The latest load is spared even once compacted, as a stopped job may come back for it.
+        """
         folder = self._folder(table)
-        live = [write.name for write in self._live(table)]
-        older = [name for name in folder.names("[0-9]*") if live and name < live[-1]]
-        return [(folder / name).path for name in older if name not in live]
+        loads = [write for write in self._live(table, since=("replace",)) if write.load_id]
+        needed = [write.name for write in loads[-1:] + self._live(table)]
+        older = [name for name in folder.names("[0-9]*") if needed and name < needed[-1]]
+        return [(folder / name).path for name in older if name not in needed]
 
     def _folder(self, table: Table) -> Folder:
         return self.root / table.layer / table.name

@@ -19,6 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         # Tiny tables never repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Let all sessions and streams share the code that Spark generates.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }

@@ -1,8 +1,11 @@
 """The commands, run in this process."""
 
+from collections import Counter
+
 import pytest
 
 from betaline.cli import main
+from betaline.market import STANDARD_SYMBOLS
 from betaline.plans import tables
 from betaline.plans.inputs import Inputs
 from betaline.queries import all_queries
@@ -40,10 +43,11 @@ def test_a_night_an_update_and_the_clean_up(spark, run, warehouse, awkward_marke
     standard = ["--symbols", "--standard-sectors", "--history", "100"]
     assert run("nightly", "--data", awkward_market, *standard) == 0
     bars = warehouse.read(tables.RAW).groupBy("symbol").count()
-    assert rows_of(bars) == [(symbol, 100) for symbol in ("SPY", "XLK", "XLP", "XLU", "XLY")]
-    assert ("XLK", "Technology") in rows_of(
-        warehouse.read(tables.FORECAST_CONE), "symbol", "sector_name"
-    )
+    delivered = Counter(defined("stream_bar_upsert", awkward_market)["symbol"].to_pylist())
+    watched = delivered.keys() & STANDARD_SYMBOLS.split(",")
+    assert dict(bars.collect()) == {symbol: min(delivered[symbol], 100) for symbol in watched}
+    named = warehouse.read(tables.FORECAST_CONE).select("symbol", "sector_name").distinct()
+    assert ("XLK", "Technology") in rows_of(named)
 
     assert run("check") == 0
     assert run("update", "predictions", "--data", awkward_market) == 0

@@ -106,4 +106,5 @@ def test_distinct_counts_ignore_repeats_and_row_order():
     schema = "fetched_at timestamp_ntz, symbol string, date date"
     bars = [(moment("02:30"), f"F{at}", day(at % 9)) for at in range(9000)]
     once, twice = frame(schema, bars).coalesce(1), frame(schema, bars[::-1] * 2).repartition(3)
-    assert rows_of(estimate_distinct_keys(once)) == rows_of(estimate_distinct_keys(twice))
+    night, rows, *estimates = estimate_distinct_keys(once).first()
+    assert rows_of(estimate_distinct_keys(twice)) == [(night, 2 * rows, *estimates)]

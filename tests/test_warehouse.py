@@ -82,6 +82,13 @@ def test_superseded_folders_are_listed_but_never_removed(warehouse):
     assert rows_of(first) == [(1, "a")]
 
 
+def test_the_latest_load_stays_available_for_a_retry(warehouse):
+    for load_id in ("first", "second"):
+        warehouse.append(TABLE, things((1, load_id)), load_id)
+    warehouse.compact(TABLE)
+    assert [path.rsplit("-", 1)[1] for path in warehouse.superseded(TABLE)] == ["first"]
+
+
 def test_a_missing_column_is_an_error(warehouse):
     with pytest.raises(AnalysisException, match="name"):
         warehouse.replace(TABLE, things((1, "a")).drop("name"))
