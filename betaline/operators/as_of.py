@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaline.functions.clock import slot_number
 from betaline.operators.series import before, so_far
+from betaline.session import shuffle_partitions
 
 
 def as_of_date(rows: DataFrame, states: DataFrame, keys: Sequence[str], since: str) -> DataFrame:
@@ -20,40 +21,64 @@ def as_of_date(rows: DataFrame, states: DataFrame, keys: Sequence[str], since: s
         states.select(*keys, F.col(since).alias("date"), state.alias("_state")),
         allowMissingColumns=True,
     )
-    is_row = F.col("_state").isNull()
-    known = so_far(Window.partitionBy(*keys).orderBy("date", is_row))
-    return (
-        timeline.withColumn("_known", F.last("_state", ignorenulls=True).over(known))
-        .where(is_row)
-        .select(*rows.columns, "_known.*")
-    )
+    return _carry_forward(timeline, keys, "date", rows.columns)
 
 
 def as_of_moment(rows: DataFrame, states: DataFrame, at: str, since: str) -> DataFrame:
     """Add the columns of the last state of the same day whose `since` is not after the row's `at`.
 
-    `states` holds one row per moment; `rows` may crowd on any. The search runs over distinct
-    moments, a second at a time, so the clock's resolution bounds each group. Each second
-    inherits the last state of the seconds before it, of which a day has 86,400.
+    `states` holds one row per moment; `rows` may crowd on any. Each second is a timeline of its
+    own, so the clock's resolution bounds its states, and it starts with the last state of the
+    seconds before. A crowded second is split into parts that all get its states.
     """
-    asked = rows.select(at).distinct()
+    second = slot_number(F.col(at), 1)
+    asked = rows.withColumn("_second", second)
     given = states.select(F.col(since).alias(at), F.struct(*states.columns).alias("_state"))
-    timeline = asked.unionByName(given, allowMissingColumns=True)
-    timeline = timeline.withColumn("_second", slot_number(F.col(at), 1))
-    is_asked = F.col("_state").isNull()
-
-    day = F.floor(F.col("_second") / 86_400)
-    earlier_seconds = before(Window.partitionBy(day).orderBy("_second"))
-    inherited = (
-        timeline.groupBy("_second")
-        .agg(F.max_by("_state", F.when(~is_asked, F.col(at))).alias("_last"))
-        .select("_second", F.last("_last", ignorenulls=True).over(earlier_seconds).alias("_older"))
+    given = given.withColumn("_second", second)
+    demand = asked.groupBy("_second").count()
+
+    parts = F.coalesce("_parts", F.lit(1))
+    own_part = F.array(F.pmod(F.xxhash64(*rows.columns), parts))
+    its_parts = F.when(_is_row(), own_part).otherwise(F.sequence(F.lit(0), parts - 1))
+    timeline = (
+        asked.unionByName(given, allowMissingColumns=True)
+        .unionByName(_opening_states(demand, given, at), allowMissingColumns=True)
+        .join(F.broadcast(_crowded_seconds(demand)), "_second", "left")
+        .withColumn("_part", F.explode(its_parts))
+    )
+    return _carry_forward(timeline, ["_second", "_part"], at, rows.columns)
+
+
+def _is_row() -> Column:
+    return F.col("_state").isNull()
+
+
+def _carry_forward(
+    timeline: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]
+) -> DataFrame:
+    """At the same time a state comes before a row; one without a time comes before all."""
+    known = so_far(Window.partitionBy(*keys).orderBy(F.asc_nulls_first(time), _is_row()))
+    return (
+        timeline.withColumn("_known", F.last("_state", ignorenulls=True).over(known))
+        .where(_is_row())
+        .select(*columns, "_known.*")
     )
-    this_second = so_far(Window.partitionBy("_second").orderBy(at, is_asked))
-    answers = (
-        timeline.withColumn("_recent", F.last("_state", ignorenulls=True).over(this_second))
-        .where(is_asked)
-        .join(inherited, "_second")
-        .select(at, F.coalesce("_recent", "_older").alias("_known"))
+
+
+def _opening_states(demand: DataFrame, given: DataFrame, at: str) -> DataFrame:
+    """The state with which each second in demand begins. A day has only 86,400 seconds."""
+    closing = given.groupBy("_second").agg(F.max_by("_state", at).alias("_state"))
+    earlier = before(Window.partitionBy(F.floor(F.col("_second") / 86_400)).orderBy("_second"))
+    return (
+        demand.join(closing, "_second", "full")
+        .withColumn("_state", F.last("_state", ignorenulls=True).over(earlier))
+        .dropna()
+        .drop("count")
     )
-    return rows.join(answers, at, "left").select(*rows.columns, "_known.*")
+
+
+def _crowded_seconds(demand: DataFrame) -> DataFrame:
+    """The seconds with more than a task's share of the rows: fewer, so, than there are tasks."""
+    share = demand.select(F.sum("count") / shuffle_partitions(demand.sparkSession)).scalar()
+    split = demand.select("_second", F.ceil(F.col("count") / share).alias("_parts"))
+    return split.where(F.col("_parts") > 1)
