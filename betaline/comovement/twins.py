@@ -17,12 +17,15 @@ from betaline.comovement.vectors import MAX_SESSIONS, QUARTER
 from betaline.functions.arrays import as_lists, as_matrix
 from betaline.operators.tiles import Columns, map_tiles
 
+# Even unrelated funds share the market, so they take more hyperplanes to separate than noise does.
+_USUAL_CORRELATION = 0.5
+
 
 def near_twins(
     vectors: DataFrame,
     threshold: float = HIGH_CORRELATION,
     recall: float = 0.97,
-    bucket_size: int = 512,
+    bucket_size: int = 1024,
     block_size: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
@@ -70,13 +73,18 @@ def near_twins(
 
 def _banding(vectors: DataFrame, threshold: float, recall: float, bucket_size: int) -> DataFrame:
     """One row per quarter: enough `planes` per band for its size, and `bands` for the recall."""
-    planes = F.greatest(F.ceil(F.log2(F.count("*") / bucket_size)), F.lit(0))
-    same_bucket = F.pow(1 - math.acos(threshold) / math.pi, planes)
+    thinning = 1 / _same_side_chance(_USUAL_CORRELATION)
+    planes = F.greatest(F.ceil(F.log(thinning, F.count("*") / bucket_size)), F.lit(0))
+    same_bucket = F.pow(_same_side_chance(threshold), planes)
     needed = F.ceil(math.log1p(-recall) / F.log1p(-same_bucket))
     bands = F.when(planes > 0, needed).otherwise(1)
     return vectors.groupBy(QUARTER).agg(planes.alias("planes"), bands.alias("bands"))
 
 
+def _same_side_chance(correlation: float) -> float:
+    return 1 - math.acos(correlation) / math.pi
+
+
 def _buckets(vectors: np.ndarray, planes: np.ndarray, bands: np.ndarray, seed: int) -> pa.Array:
     """Each vector's bucket per band: its sides of the band's hyperplanes, read as binary digits."""
     digits = 1 << np.arange(planes.max())

@@ -25,6 +25,12 @@ class Folder:
         file_system, glob = (self / pattern)._locate()
         return sorted(entry.getPath().getName() for entry in file_system.globStatus(glob) or ())
 
+    def make(self) -> "Folder":
+        """Create the folder unless it exists."""
+        file_system, path = self._locate()
+        file_system.mkdirs(path)
+        return self
+
     def write_note(self, name: str, text: str = "") -> None:
         """Create or overwrite a small text file."""
         file_system, file = (self / name)._locate()
@@ -51,7 +57,7 @@ class Folder:
         file_system, path = child._locate()
         if file_system.exists(path):
             raise FileExistsError(child.path)
-        file_system.mkdirs(path)
+        child.make()
         file_system.deleteOnExit(path)
         return child
 

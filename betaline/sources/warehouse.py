@@ -83,7 +83,7 @@ class Warehouse:
         """
         for table in tables:
             snapshots = (write.name for write in self._live(table) if write.kind in _SNAPSHOTS)
-            location = self._folder(table) / next(snapshots, "empty")
+            location = (self._folder(table) / next(snapshots, "empty")).make()
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.name}_{table.layer} "
                 f"LOCATION {_quoted(self.root / table.layer)}"

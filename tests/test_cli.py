@@ -1,6 +1,7 @@
 """The commands, run in this process."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +30,11 @@ def test_list_says_what_each_query_does(capsys):
     assert all(name in listed and query.__doc__ in listed for name, query in all_queries().items())
 
 
+def test_the_documentation_names_every_query():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in documentation] == []
+
+
 def test_query_writes_its_rows(spark, awkward_market, tmp_path):
     output = str(tmp_path / "rows")
     assert main(["query", "daily_bars", "--data", awkward_market, "--output", output]) == 0
