@@ -12,6 +12,10 @@ from betaline.operators.series import pack_series
 
 # A fund's fit ends when no parameter changes by more than this share, or after so many steps.
 _TOLERANCE, _MAX_STEPS = 1e-3, 200
+
+# The plain steps creep. Any multiple below 2 still converges (Salakhutdinov and Roweis, 2003).
+_STRIDE = 1.8
+
 _FUNDS_PER_FIT = 512
 
 # A return beyond this many typical moves counts as that many, so that a bad price or an
@@ -81,7 +85,7 @@ def _fit_states(returns: np.ndarray) -> pa.StructArray:
     for _ in range(_MAX_STEPS):
         previous = models[..., moving]
         improved = _improve(squares.take(moving, axis=1), seen.take(moving, axis=1), *previous)
-        models[..., moving] = improved
+        models[..., moving] = _lengthen(previous, improved)
         moving = moving[np.abs(improved / previous - 1).max(axis=(0, 1)) > _TOLERANCE]
         if not len(moving):
             break
@@ -98,12 +102,28 @@ def _improve(
 ) -> np.ndarray:
     """One step of expectation maximisation: each state's new variance and chance of lasting."""
     _, turbulent, stayed = _state_probabilities(squares, seen, variance, stay)
-    weights = np.stack([1 - turbulent, turbulent]) * seen
-    variance = ((weights * squares).sum(axis=1) + _PRIOR_VARIANCE) / (weights.sum(axis=1) + 1)
-    stays = np.stack([1 - turbulent[:-1] - turbulent[1:] + stayed, stayed]) * seen[1:]
-    chances = (weights[:, :-1] * seen[1:]).sum(axis=1)
-    stay = (stays.sum(axis=1) + _PRIOR_DAYS * _PRIOR_STAY) / (chances + _PRIOR_DAYS)
-    return np.stack([np.sort(variance, axis=0), stay])
+    variance = (_by_state(squares, turbulent) + _PRIOR_VARIANCE) / (_by_state(seen, turbulent) + 1)
+
+    has_next = seen[1:]
+    departures, arrivals = _by_state(has_next, turbulent[:-1]), _by_state(has_next, turbulent[1:])
+    stayed_turbulent = _by_state(has_next, stayed)[1]
+    stayed_calm = departures[0] - (arrivals[1] - stayed_turbulent)
+    stays = np.stack([stayed_calm, stayed_turbulent]) + _PRIOR_DAYS * _PRIOR_STAY
+    return np.stack([np.sort(variance, axis=0), stays / (departures + _PRIOR_DAYS)])
+
+
+def _lengthen(previous: np.ndarray, improved: np.ndarray) -> np.ndarray:
+    """Take a step further, in ratios of variances and odds so that both stay valid."""
+    variance = previous[0] * (improved[0] / previous[0]) ** _STRIDE
+    old_odds, new_odds = (stay / (1 - stay) for stay in (previous[1], improved[1]))
+    odds = old_odds * (new_odds / old_odds) ** _STRIDE
+    return np.stack([np.sort(variance, axis=0), odds / (1 + odds)])
+
+
+def _by_state(daily: np.ndarray, turbulent: np.ndarray) -> np.ndarray:
+    """Each fund's total over its days, divided between calm and turbulence by their chances."""
+    share = np.einsum("df,df->f", daily, turbulent)
+    return np.stack([daily.sum(axis=0) - share, share])
 
 
 def _state_probabilities(

@@ -173,10 +173,11 @@ class Warehouse:
         return writes[max(starts, default=0) :]
 
     def _scan(self, table: Table, writes: list[_Write], schema: str | None = None) -> DataFrame:
+        if not writes:
+            # The limit tells Spark that there are no rows, so it drops joins and unions with them.
+            return self.spark.createDataFrame([], table.schema).limit(0)
         paths = [(self._folder(table) / write.name).path for write in writes]
-        rows = self.spark.read.schema(schema or table.schema).parquet(*paths)
-        # Once Spark knows that a table is empty, it drops every join and union with it.
-        return rows if paths else rows.limit(0)
+        return self.spark.read.schema(schema or table.schema).parquet(*paths)
 
     def _write_snapshot(self, table: Table, rows: DataFrame, kind: str, load_id: str = "") -> None:
         if table.order:
