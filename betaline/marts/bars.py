@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betaline.functions.numeric import finite
@@ -31,12 +31,14 @@ def unique_bars(raw: DataFrame) -> DataFrame:
     Of rival rows the greatest by close, volume, open, high and low wins, whole.
     """
     preference = [F.desc(column) for column in ("close", "volume", "open", "high", "low")]
-    return first_per_key(_keyed_rows(raw), BAR_KEY, preference)
+    prices = (finite(price).alias(price) for price in PRICES)
+    return first_per_key(_keyed_rows(raw, *prices, "volume"), BAR_KEY, preference)
 
 
 def unique_closes(raw: DataFrame) -> DataFrame:
     """The closes of `unique_bars`, at the cost of a three-column scan and no sort."""
-    return _keyed_rows(raw).groupBy(*BAR_KEY).agg(F.max("close").alias("close"))
+    greatest = F.max("close").alias("close")
+    return _keyed_rows(raw, finite("close").alias("close")).groupBy(*BAR_KEY).agg(greatest)
 
 
 def roll_up_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:
@@ -61,10 +63,6 @@ def roll_up_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month")) ->
     )
 
 
-def _keyed_rows(raw: DataFrame) -> DataFrame:
-    return raw.where(F.col("symbol").isNotNull() & F.col("date").isNotNull()).select(
-        F.upper("symbol").alias("symbol"),
-        "date",
-        *(finite(price).alias(price) for price in PRICES),
-        "volume",
-    )
+def _keyed_rows(raw: DataFrame, *values: Column | str) -> DataFrame:
+    keyed = raw.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
+    return keyed.select(F.upper("symbol").alias("symbol"), "date", *values)

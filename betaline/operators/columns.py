@@ -14,6 +14,5 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     look through a generator, so the values come out of a one-element array.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    others = (name for name in rows.columns if name not in columns)
-    in_order = dict.fromkeys([*rows.columns, *columns])
-    return rows.select(*others, F.inline(F.array(values))).select(*in_order)
+    computed = rows.withColumn("_values", F.explode(F.array(values)))
+    return computed.withColumns({name: F.col("_values")[name] for name in columns}).drop("_values")

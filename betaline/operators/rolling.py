@@ -8,9 +8,7 @@ but its own rows, bit for bit.
 """
 
 import math
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -128,11 +126,10 @@ def _compose(
     pieces: Sequence[tuple[int, int]],
 ) -> DataFrame:
     """Add each term's sum over `length` rows, from the sums of its pieces."""
-    zero = F.lit(0.0)
 
     def total(term: str) -> Column:
-        parts = [F.col(_piece_name(term, *piece)) for piece in pieces]
-        added = reduce(operator.add, (F.coalesce(part, zero) for part in parts))
+        parts = [_piece_name(term, *piece) for piece in pieces]
+        added = F.expr(" + ".join(f"coalesce(`{part}`, 0D)" for part in parts))
         return F.when(F.coalesce(*parts).isNotNull(), added)
 
     shifted = {

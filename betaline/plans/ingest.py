@@ -12,6 +12,7 @@ from betaline.market import HISTORY_BARS
 from betaline.marts.bars import BAR_KEY
 from betaline.operators.checks import require_no_rows, require_rows
 from betaline.plans import tables
+from betaline.session import side_by_side
 from betaline.sources.files import UNREADABLE_LINE, stream_landed_files
 from betaline.sources.warehouse import Warehouse
 from betaline.streaming.runner import Flow
@@ -54,14 +55,22 @@ def stage_feed(warehouse: Warehouse, feed: DataFrame, load_id: str) -> tuple[Dat
 
     Loading the same `load_id` again adds nothing.
     """
-    staged = warehouse.append(tables.STAGE, accepted_rows(feed), load_id)
-    return staged, warehouse.append(tables.REJECTED_ROWS, rejected_rows(feed), load_id)
+    staged, quarantined = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.append(tables.STAGE, accepted_rows(feed), load_id),
+        lambda: warehouse.append(tables.REJECTED_ROWS, rejected_rows(feed), load_id),
+    )
+    return staged, quarantined
 
 
 def stage_frames(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
     """Stage the bars of raw JSON frames, and list the downloads that cannot be read."""
-    warehouse.replace(tables.UNREADABLE_FRAMES, unreadable_frames(downloads))
-    return warehouse.replace(tables.FRAME_STAGE, frame_bars(downloads))
+    staged, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace(tables.FRAME_STAGE, frame_bars(downloads)),
+        lambda: warehouse.replace(tables.UNREADABLE_FRAMES, unreadable_frames(downloads)),
+    )
+    return staged
 
 
 def stage_landed_files(warehouse: Warehouse, landing_dir: str) -> DataFrame:
@@ -77,8 +86,11 @@ def stage_landed_files(warehouse: Warehouse, landing_dir: str) -> DataFrame:
         rejected = rejected_rows(readable).unionByName(
             unreadable.withColumn("reject_reason", F.lit("unreadable"))
         )
-        warehouse.append(tables.REJECTED_LINES, rejected, load_id)
-        warehouse.append(tables.LANDED_STAGE, accepted_rows(readable), load_id)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.append(tables.LANDED_STAGE, accepted_rows(readable), load_id),
+            lambda: warehouse.append(tables.REJECTED_LINES, rejected, load_id),
+        )
 
     files = stream_landed_files(warehouse.spark, landing_dir)
     return Flow(warehouse, tables.LANDED_STAGE, files, load).catch_up()

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from betaline.sources.folder import Folder
@@ -36,6 +38,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent writes at once, so that each uses the cores that the others leave idle.
+
+    All of them have ended before this returns or raises.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [outcome.result() for outcome in outcomes]
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

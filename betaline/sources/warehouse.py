@@ -174,8 +174,10 @@ class Warehouse:
 
     def _scan(self, table: Table, writes: list[_Write], schema: str | None = None) -> DataFrame:
         if not writes:
+            fields = StructType.fromDDL(table.schema)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
             # The limit tells Spark that there are no rows, so it drops joins and unions with them.
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return self.spark.range(0).select(*nulls).limit(0)
         paths = [(self._folder(table) / write.name).path for write in writes]
         return self.spark.read.schema(schema or table.schema).parquet(*paths)
 

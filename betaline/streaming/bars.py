@@ -11,6 +11,7 @@ from betaline.marts.volatility import latest_betas, with_impact
 from betaline.operators.changes import DELETED
 from betaline.operators.series import on_dates_of
 from betaline.quality.feed import arrival_counts, repeat_counts
+from betaline.session import side_by_side
 from betaline.sources.warehouse import Table, Warehouse
 from betaline.streaming import tables
 from betaline.streaming.runner import Flow
@@ -20,8 +21,11 @@ def bar_flow(warehouse: Warehouse, feed: DataFrame) -> Flow:
     """Keep the newest delivery of every bar in a table, and quarantine the rejected rows."""
 
     def upsert(batch: DataFrame, load_id: str) -> None:
-        warehouse.append(tables.REJECTED_BARS, rejected_rows(batch), load_id)
-        _merge_deliveries(warehouse, tables.BARS, accepted_rows(batch), load_id)
+        side_by_side(
+            warehouse.spark,
+            lambda: _merge_deliveries(warehouse, tables.BARS, accepted_rows(batch), load_id),
+            lambda: warehouse.append(tables.REJECTED_BARS, rejected_rows(batch), load_id),
+        )
 
     return Flow(warehouse, tables.BARS, feed, upsert)
 

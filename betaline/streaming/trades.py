@@ -10,6 +10,7 @@ from betaline.functions.numeric import relative_change
 from betaline.intraday.trades import bar_aggregates, is_valid_trade, trade_order, valid_deliveries
 from betaline.market import BENCHMARK, UNCLASSIFIED
 from betaline.marts.sectors import display_name, with_sector
+from betaline.session import side_by_side
 from betaline.sources.warehouse import Table, Warehouse
 from betaline.streaming import tables
 from betaline.streaming.runner import Flow
@@ -30,9 +31,12 @@ def minute_bar_flow(
 
     def build(batch: DataFrame, load_id: str) -> None:
         set_aside = batch.where(reason.isNotNull()).withColumn("reason", reason)
-        warehouse.append(tables.SET_ASIDE_TRADES, set_aside, load_id)
         counted = batch.where(reason.isNull())
-        minutes = _touched_windows(warehouse, tables.MINUTE_LEDGER, counted, "1 minute")
+        minutes, _ = side_by_side(
+            warehouse.spark,
+            lambda: _touched_windows(warehouse, tables.MINUTE_LEDGER, counted, "1 minute"),
+            lambda: warehouse.append(tables.SET_ASIDE_TRADES, set_aside, load_id),
+        )
         bars = minutes.groupBy("symbol", F.col("window_start").alias("bar_start"))
         warehouse.merge(tables.MINUTE_BARS, bars.agg(*bar_aggregates()))
 

@@ -59,6 +59,11 @@ def test_the_marts_by_symbol_need_no_shuffle_for_their_order(inputs, plan_of):
         assert plan_of(ordered).count("Exchange") == plan_of(mart).count("Exchange")
 
 
+def test_a_join_with_an_unwritten_table_costs_nothing(inputs, warehouse, plan_of):
+    unseen = inputs.closes().join(warehouse.read(tables.RAW), ["symbol", "date"], "left_anti")
+    assert "Join" not in plan_of(unseen)
+
+
 def test_each_text_of_the_feed_is_matched_once(inputs, plan_of):
     assert plan_of(inputs.deliveries()).count("RLIKE") == 6
 

@@ -5,9 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from betaline.operators.changes import DELETED
-from betaline.session import CHECKPOINT_SETTING, materialize, shared_folder
+from betaline.session import CHECKPOINT_SETTING, materialize, shared_folder, side_by_side
 from betaline.sources.run_log import RunLog, Status
 from betaline.sources.warehouse import Table, Warehouse
 from tests.support import frame, rows_of, stopped_at
@@ -29,6 +30,11 @@ def test_a_new_table_is_empty_and_typed(spark, warehouse):
         assert (rows.dtypes, rows.collect()) == ([("id", "int"), ("name", "string")], [])
 
 
+def test_reading_an_unwritten_table_leaves_the_active_session_alone(spark, warehouse):
+    Warehouse(spark.newSession(), warehouse.root.path).read(TABLE)
+    assert SparkSession.active() is spark
+
+
 def test_a_table_can_be_rebuilt_from_itself_while_others_read_it(spark, warehouse):
     before = warehouse.publish(TABLE, things((1, "a"), (2, "b")))
     assert len(rows_of(spark.table(warehouse.catalog_name(TABLE)))) == 2
@@ -110,6 +116,16 @@ def test_another_process_sees_the_tables_and_the_run_log(spark, warehouse):
     assert RunLog(other, "tuesday").status("load") is Status.PENDING
 
 
+def test_a_failed_write_is_raised_only_once_the_others_have_ended(spark, warehouse):
+    with pytest.raises(ValueError, match="load id"):
+        side_by_side(
+            spark,
+            lambda: warehouse.append(TABLE, things(), "not/allowed"),
+            lambda: warehouse.replace(TABLE, things((1, "a"))),
+        )
+    assert rows_of(warehouse.read(TABLE)) == [(1, "a")]
+
+
 def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark):
     files = materialize(things((1, "a"))).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
