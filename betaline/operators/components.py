@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, group: Sequence[str], a: str, b: str)
 
 
 def _least_parents(links: DataFrame, group: list[str]) -> DataFrame:
-    return links.groupBy(*group, "node").agg(F.min("parent").alias("least"))
+    """Stored, because Spark cannot split a hub's partition in a join that an aggregate feeds."""
+    return materialize(links.groupBy(*group, "node").agg(F.min("parent").alias("least")))
 
 
 def _large_star(links: DataFrame, group: list[str]) -> DataFrame:
