@@ -41,12 +41,7 @@ def encode(text: Column | str, model: PieceModel, begin_and_end: bool = True) ->
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(model)
         for texts in text_slices(batches):
-            ids, bounds = encoder.encode(texts)
-            if begin_and_end:
-                marks = np.tile([model.begin_id, model.end_id], len(texts))
-                ids = np.insert(ids, np.repeat(bounds, 2)[1:-1], marks)
-                bounds = bounds + 2 * np.arange(len(bounds))
-            yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
+            yield encoder.encode(texts, begin_and_end)
 
     return piece_ids(text)
 
@@ -68,6 +63,26 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return spelled_text(ids)
 
 
+def round_trip(text: Column | str, model: PieceModel) -> Column:
+    """`encode` with begin and end ids, and `decode`, in one pass through one Python worker.
+
+    Gives a struct of the `decoded` text and the ids as `token_bytes`: unsigned little-endian 32-bit
+    integers, the form in which training loaders map them.
+    """
+    decoder = _Decoder(model)
+
+    @F.arrow_udf("token_bytes binary, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder(model)
+        for texts in text_slices(batches):
+            lists = encoder.encode(texts, begin_and_end=True)
+            packed = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists])
+            columns = [packed, decoder.decode(lists)]
+            yield pa.StructArray.from_arrays(columns, ["token_bytes", "decoded"])
+
+    return there_and_back(text)
+
+
 def merge_by_score(segment: str, costs: dict[str, float]) -> list[str]:
     """Merge adjacent symbols, cheapest pair first, for as long as a pair has a cost."""
     size = len(segment)
@@ -102,7 +117,15 @@ class _Encoder:
         self.cuttable = np.arange(1 << 16) & 0xC0 != 0x80
         self.cuttable[np.delete(_with_previous_byte(data), bounds[:-1])] = False
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, begin_and_end: bool) -> pa.ListArray:
+        ids, bounds = self._flat_ids(texts)
+        if begin_and_end:
+            marks = np.tile([self.model.begin_id, self.model.end_id], len(texts))
+            ids = np.insert(ids, np.repeat(bounds, 2)[1:-1], marks)
+            bounds = bounds + 2 * np.arange(len(bounds))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
+
+    def _flat_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text's."""
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self.model.adds_space:

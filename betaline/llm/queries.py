@@ -1,10 +1,8 @@
 """The corpus operators on whole tables, with their production settings."""
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from betaline.llm.licenses import scan_licenses
 from betaline.llm.mixing import mix_sources
 from betaline.llm.neighbours import nearest_neighbours
 from betaline.llm.piece_model import PieceModel
-from betaline.llm.pieces import decode, encode
+from betaline.llm.pieces import round_trip
 from betaline.llm.secrets import DETECTORS, find_secrets
 from betaline.llm.simhash import near_duplicate_groups
 from betaline.llm.text import sha256
@@ -55,7 +53,7 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its number of tokens, and digests of their ids and of the text they spell."""
-    return tokenized(read_corpus(spark, sf_dir, "documents")).drop("token_ids")
+    return tokenized(read_corpus(spark, sf_dir, "documents")).drop("token_bytes")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,23 +123,17 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's `token_ids`, their count and digest, and the digest of the text they decode to.
+    """Each row's `token_bytes`, their count and digest, and the digest of the text they spell.
 
     The model is read from `tokenizer_dir`, by default the folder named by `TOKENIZER_DIR`.
     """
     model = PieceModel.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return docs.select("doc_id", encode("text", model).alias("token_ids")).select(
+    return docs.select("doc_id", round_trip("text", model).alias("trip")).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        sha256(decode("token_ids", model)).alias("decoded_sha256"),
-        "token_ids",
+        (F.length("trip.token_bytes") / 4).cast("bigint").alias("n_tokens"),
+        sha256("trip.token_bytes").alias("ids_sha256"),
+        sha256("trip.decoded").alias("decoded_sha256"),
+        "trip.token_bytes",
     )
 
 

@@ -84,14 +84,16 @@ def test_a_model_of_another_type_is_refused(model, tmp_path):
 
 
 def test_odd_ids_clashing_columns_and_no_rows():
-    assert rows_of(tokenized(with_odd_ids("a")), "doc_id", "n_tokens") == [(None, 3), (1, 3), (1, 3)]
-    assert rows_of(tokenized(documents([None], "token_ids", "n_tokens")), "token_ids") == [([1, 2],)]
+    odd = tokenized(with_odd_ids("a"))
+    assert rows_of(odd, "doc_id", "n_tokens") == [(None, 3), (1, 3), (1, 3)]
+    clashing = tokenized(documents([None], "trip", "n_tokens"))
+    assert rows_of(clashing, "token_bytes") == [(struct.pack("<2I", 1, 2),)]
     assert tokenized(documents([])).isEmpty()
 
 
 def test_the_query_equals_the_library_and_encodes_once(spark, sample_market, library):
     result = piece_round_trip(spark, sample_market)
-    assert plan_of(result).count("piece_ids(") == 1 and "Exchange" not in plan_of(result)
+    assert plan_of(result).count("there_and_back(") == 1 and "Exchange" not in plan_of(result)
     found = by_id(result)
     for doc in pq.read_table(f"{sample_market}/documents.parquet").to_pylist():
         ids = library.encode(doc["text"] or "", add_bos=True, add_eos=True)
