@@ -40,7 +40,7 @@ def cells_of(partition: Bits) -> list[Bits]:
 
 
 def best_partition_count(fingerprints: int, distance: int, probe_cost: float) -> int:
-    """How many partitions are cheapest for evenly spread fingerprints: fewer, the more there are."""
+    """The cheapest number of partitions for evenly spread fingerprints. It falls as they grow."""
 
     def cost(count: int) -> float:
         width = BITS // count

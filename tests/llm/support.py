@@ -29,10 +29,12 @@ def prose(words: int, seed: int = 0) -> str:
     draw = random.Random(seed)
     syllables = "ba ko li mu ne ra si to vé zu".split()
     weights = [1 / rank for rank in range(1, len(syllables) + 1)]
-    return " ".join(
-        "".join(draw.choices(syllables, weights, k=draw.randint(1, 4))) + "." * (draw.random() < 0.1)
-        for _ in range(words)
-    )
+
+    def word() -> str:
+        letters = "".join(draw.choices(syllables, weights, k=draw.randint(1, 4)))
+        return letters + "." * (draw.random() < 0.1)
+
+    return " ".join(word() for _ in range(words))
 
 
 def documents(texts: Iterable[str | None], *clashing: str) -> DataFrame:

@@ -79,7 +79,10 @@ def test_hostile_odd_and_very_long_conversations_are_read_back_exactly():
     def jumble():
         return "".join(draw.choices(bits, k=draw.randint(0, 8)))
 
-    hostile = [[(draw.choice(["assistant", jumble()]), jumble()) for _ in range(4)] for _ in range(300)]
+    def turn():
+        return draw.choice(["assistant", jumble()]), jumble()
+
+    hostile = [[turn() for _ in range(4)] for _ in range(300)]
     odd = [(role, text) for role in ("assistant", None) for text in ODD_TEXTS]
     chats = [*hostile, odd, EXCHANGE * 10_000, [("assistant", prose(1000) * 300)]]
     result = format_chats(with_junk(records(map(messages, chats)), "turns", "layout", "segments"))
@@ -89,14 +92,16 @@ def test_hostile_odd_and_very_long_conversations_are_read_back_exactly():
     found = by_id(result.select("conv_id", marks, *read_back), "conv_id")
     for conv_id, turns in enumerate(chats):
         assert pairs(found[conv_id]["turns"]) == [(role or "", text or "") for role, text in turns]
-        assert found[conv_id]["loss"] == "".join(t or "" for role, t in turns if role == "assistant")
+        trained = "".join(text or "" for role, text in turns if role == "assistant")
+        assert found[conv_id]["loss"] == trained
         assert found[conv_id]["marks"] == 2 * len(turns)
 
 
 def test_rows_are_gathered_by_turn_with_ties_nulls_and_repeats():
     rows = [(1, None, "user", "z"), (1, 2, "user", "b"), (1, 2, "assistant", "c")]
     rows += [(1, 0, None, None), (1, 2, "user", "b"), (None, 0, "user", "a")]
-    found = by_id(gather_turns(with_junk(frame(SCHEMAS["conversations"], rows), "turns")), "conv_id")
+    table = with_junk(frame(SCHEMAS["conversations"], rows), "turns")
+    found = by_id(gather_turns(table), "conv_id")
     assert [text for _, text in pairs(found[1]["turns"])] == ["", "c", "b", "b", "z"]
     assert pairs(found[None]["turns"]) == [("user", "a")]
 

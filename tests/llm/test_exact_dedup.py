@@ -27,7 +27,8 @@ def test_chunks_add_up_to_the_text_and_survive_an_insertion():
 
 def test_only_the_case_of_a_to_z_is_ignored_and_order_and_repeats_count():
     long = prose(1000) * 300
-    cases = ["École", "école", "ÉCOLE", "a. b.", " b.a.", "a.a.", "a.", "a. ", "K", "\N{KELVIN SIGN}"]
+    cases = ["École", "école", "ÉCOLE", "K", "\N{KELVIN SIGN}"]
+    cases += ["a. b.", " b.a.", "a.a.", "a.", "a. "]
     texts = [*ODD_TEXTS, *cases, long, long + "x", "B" + long, "b" + long, *["copy"] * 200]
     with configured(AS_IF_LARGE):
         docs = documents(texts, "recipe", "chunks", "kept", "_salt", "_values")

@@ -55,7 +55,8 @@ def test_an_edited_wording_is_found_but_fragments_and_other_versions_are_not():
     edited = " * ".join([*words[:20], "by Acme Widgets Inc", *words[20:50], *words[53:]]).upper()
     texts = [edited, " ".join(words[:30]), "GNU General Public License, version 1", prose(300)]
     found = by_id(scan_licenses(documents(texts)))
-    assert [[span["label"] for span in found[n]["spans"]] for n in range(4)] == [["mit"], [], [], []]
+    labels = [[span["label"] for span in found[n]["spans"]] for n in range(4)]
+    assert labels == [["mit"], [], [], []]
     assert 1 > found[0]["score"] > 0.9 > found[1]["score"] > 0.3 > found[3]["score"] == 0
 
 
@@ -86,6 +87,7 @@ def test_a_wording_too_short_to_match_is_refused():
 
 
 def test_the_query_matches_its_definition(spark, sample_market):
-    expected, result = from_sql(LICENSE_MENTIONS_SQL, sample_market), license_scan(spark, sample_market)
+    expected = from_sql(LICENSE_MENTIONS_SQL, sample_market)
+    result = license_scan(spark, sample_market)
     assert_same_rows(result.select(expected.column_names), expected)
     assert ("", "gpl-3") in rows_of(result, "base_labels", "labels")

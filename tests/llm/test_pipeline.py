@@ -13,7 +13,7 @@ EXACT_COPY, LONG, NEAR_COPY, NULL, EMPTY = range(240, 245)
 @pytest.fixture(scope="module")
 def corpus(tmp_path_factory):
     """Made-up documents with planted cases. Two invented words stand in for insults."""
-    texts = {n: prose(60, n) for n in CLEAN} | {n: f"{prose(60, n)} snarkle grumwort" for n in TOXIC}
+    texts = {n: prose(60, n) + " snarkle grumwort" * (n in TOXIC) for n in (*CLEAN, *TOXIC)}
     texts |= {EXACT_COPY: texts[0].replace("b", "B"), LONG: prose(50_000), NULL: None, EMPTY: ""}
     texts[NEAR_COPY] = texts[LONG] + " tail"
     rows = [(n, text, None, "web" if n % 2 else None, None) for n, text in texts.items()]

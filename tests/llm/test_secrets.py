@@ -65,15 +65,16 @@ def test_weak_candidates_count_only_beside_a_complementary_part():
 
 
 def test_links_end_at_the_scope_and_at_the_reach():
-    gaps = ["\n\n", "\r\n \r\n", "\n[other]\n", " " * 257, " " * 256, "\n"]
+    at_reach = " " * (256 - len("pwd="))
+    gaps = ["\n\n", "\r\n \r\n", "\n[other]\n", at_reach + " ", at_reach, "\n"]
     texts = [f"{'.' * shift} user=ann{gap}pwd=x!9" for gap in gaps for shift in (0, 100, 247)]
-    texts = [text.replace(" " * len("pwd="), "", 1) for text in texts]
     assert [len(parts) for parts in reported(texts)] == [0] * 12 + [2] * 6
 
 
 def test_strong_findings_equal_plain_regular_expressions(spark, sample_market, tmp_path):
     draw = random.Random(0)
-    bits = ["token", "PassWord", "api_key", "ſecret", *"=: \"'\né😀", "abc", "0f" * 6, "AKIA", "Z9" * 4]
+    bits = ["token", "PassWord", "api_key", "ſecret", *"=: \"'\né😀"]
+    bits += ["abc", "0f" * 6, "AKIA", "Z9" * 4]
     jumbles = ["".join(draw.choices(bits, k=40)) for _ in range(1500)]
     crowded = f"{prose(30)} token = {'ab' * 12} é " * 5000
     sample = pq.read_table(f"{sample_market}/documents.parquet")["text"].to_pylist()

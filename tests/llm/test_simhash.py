@@ -118,7 +118,8 @@ def test_odd_texts_long_texts_and_many_copies():
     long = prose(30_000)
     texts = [*ODD_TEXTS, long, f"{long} more", long.upper(), *["same old text again"] * 300]
     groups = near_duplicate_groups(documents(texts, "fingerprint", "node", "component_id"))
-    assert [(n, bits % 2**64, least) for n, bits, least in rows_of(groups)] == expected_groups(texts)
+    unsigned = [(n, bits % 2**64, least) for n, bits, least in rows_of(groups)]
+    assert unsigned == expected_groups(texts)
 
 
 def test_odd_ids_and_no_rows():
