@@ -1,16 +1,20 @@
 -- uses: point_in_time_impact
 WITH month_ends AS (
     SELECT DISTINCT ON (symbol, month_start) symbol, date_trunc('month', date)::DATE AS month_start,
-           sector_name, rolling_beta AS beta, ifnull(approx_weight_pct, 0) / 100 AS weight
+           ifnull(sector_name, 'Unclassified') AS sector_name, rolling_beta AS beta,
+           approx_weight_pct / 100 AS weight
     FROM point_in_time_impact
     WHERE rolling_beta IS NOT NULL
     ORDER BY date DESC
+), now AS (
+    SELECT * FROM month_ends WHERE weight IS NOT NULL
+), was AS (
+    SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM now
 )
-SELECT now.month_start, coalesce(now.sector_name, was.sector_name, 'Unclassified') AS sector_name,
-       count(*) AS funds, sum(now.beta * now.weight - was.beta * was.weight) AS impact_change,
-       sum((now.beta - was.beta) * (now.weight + was.weight) / 2) AS from_beta,
+SELECT month_start, sector_name, count(*) AS funds,
+       ifnull(sum(now.beta * now.weight), 0) - ifnull(sum(was.beta * was.weight), 0) AS impact_change,
+       ifnull(sum((now.beta - was.beta) * (now.weight + was.weight) / 2), 0) AS from_beta,
        impact_change - from_beta AS from_weight
-FROM month_ends now
-JOIN month_ends was
-  ON was.symbol = now.symbol AND was.month_start + INTERVAL 1 MONTH = now.month_start
+FROM now FULL JOIN was USING (symbol, sector_name, month_start)
+WHERE month_start <= (SELECT max(month_start) FROM month_ends)
 GROUP BY 1, 2
