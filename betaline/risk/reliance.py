@@ -24,11 +24,12 @@ def with_prior_beta(
     return measured.select("symbol", "date", "fund_return", "market_return", prior).dropna()
 
 
-def hedge_results(returns: DataFrame, min_days: int = 20, benchmark: str = BENCHMARK) -> DataFrame:
+def hedge_results(returns: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Per fund and year, the share of its variance that shorting the benchmark would have removed.
 
     One hedge is sized by the previous day's beta, the other one for one. A negative share means
-    that the hedge added risk; both are null for a fund whose returns did not vary.
+    that the hedge added risk; both are null for a fund whose returns did not vary. `days` says how
+    much a row rests on.
     """
     fund, market = F.col("fund_return"), F.col("market_return")
 
@@ -44,7 +45,6 @@ def hedge_results(returns: DataFrame, min_days: int = 20, benchmark: str = BENCH
             removed(F.col("prior_beta")).alias("removed_by_beta"),
             removed(1).alias("removed_one_for_one"),
         )
-        .where(F.col("days") >= min_days)
     )
 
 

@@ -61,6 +61,6 @@ def huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
         pull = np.clip(residual, -threshold, threshold)
         careful = solve(threshold / np.maximum(np.abs(residual), threshold), pull)
         if np.abs(careful).max() <= _TOLERANCE * max(1, np.abs(line).max()):
-            break
+            return line
         line = min(line + solve(pull == residual, pull), line + careful, key=loss)
-    return line
+    raise ArithmeticError("A robust beta did not converge.")

@@ -4,4 +4,3 @@ SELECT symbol, year(date)::INT AS year, count(*) AS days,
        if(min(s) < max(s), 1 - var_pop(s - m) / var_pop(s), NULL) AS removed_one_for_one
 FROM prior_betas
 GROUP BY 1, 2
-HAVING days >= 20
