@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from betaline.functions.numeric import clamp, ratio_or_zero
 from betaline.history.actions import with_later_actions
-from betaline.learning.peers import peer_groups
+from betaline.learning.peers import PEER_GROUPS, peer_groups
 from betaline.market import BENCHMARK
 from betaline.marts.bars import BAR_KEY, PRICES
 from betaline.operators.series import join_calendar
+from betaline.quality.bars import usual_split
 from betaline.session import materialize
 
 # Log moves beyond the first are left out when a fund's habits are measured. The second is the
@@ -23,15 +24,21 @@ _PRIOR_DEVIATION, _PRIOR_BARS = 0.02, 5
 # The surprise, in deviations, at which a move that is undone is as likely bad as real.
 _EVEN_ODDS_SPIKE = 8.0
 
-# A lasting jump is more often an unreported split than a bad price, so by itself it scores at most
-# the first; it gets half of that at the second, in deviations.
-_JUMP_SCORE, _LARGE_JUMP = 0.4, 25.0
+# A jump that is not undone gets half of its possible score at the first, in deviations. Beyond the
+# second, a log move, it is less likely news than a bad price.
+_LARGE_JUMP, _EVEN_ODDS_MOVE = 25.0, 0.5
+
+# The possible score of a jump that news or an unreported split would explain, and of one that looks
+# like such a split on the newest bar, where nothing confirms it yet.
+_PLAUSIBLE_JUMP_SCORE, _UNCONFIRMED_SPLIT_SCORE = 0.4, 0.75
 
 # An impossible high, low or open casts doubt on a bar whose close may yet be right.
 _BAD_RANGE_SCORE = 0.7
 
 
-def score_bars(bars: DataFrame, actions: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+def score_bars(
+    bars: DataFrame, actions: DataFrame, benchmark: str = BENCHMARK, groups: int = PEER_GROUPS
+) -> DataFrame:
     """Give every bar a `score` from 0 (sound) to 1 (surely bad), and the main `reason` for it.
 
     `surprise` is the bar's move in the fund's usual deviations, after taking out splits, dividends
@@ -41,7 +48,8 @@ def score_bars(bars: DataFrame, actions: DataFrame, benchmark: str = BENCHMARK)
     moves = materialize(_net_of_market(_log_moves(bars, actions), benchmark))
     surprise = F.col("surprise")
     judged = (
-        _against_peers(moves)
+        _against_peers(moves, groups)
+        .withColumn("surprise", F.coalesce(surprise, _first_bars_surprise(surprise)))
         .withColumn("undone", _cancelled(surprise, F.lead(surprise).over(_priced_bars())))
         .withColumn("rebound", F.zeroifnull(F.lag("undone").over(_priced_bars())))
     )
@@ -50,7 +58,7 @@ def score_bars(bars: DataFrame, actions: DataFrame, benchmark: str = BENCHMARK)
     evidence = {
         "unusable_close": F.when(F.col("close") > 0, 0.0).otherwise(1.0),
         "reverted_spike": _belief(F.least("undone", unexplained), _EVEN_ODDS_SPIKE),
-        "unexplained_jump": _JUMP_SCORE * _belief(unexplained, _LARGE_JUMP),
+        "unexplained_jump": _doubt_in_jump() * _belief(unexplained, _LARGE_JUMP),
         "close_outside_range": _belief(F.col("overshoot"), 1.0),
         "impossible_range": F.when(F.col("is_impossible"), _BAD_RANGE_SCORE).otherwise(0.0),
     }
@@ -117,6 +125,7 @@ def _net_of_market(moved: DataFrame, benchmark: str) -> DataFrame:
             *BAR_KEY,
             "close",
             "is_priced",
+            "move",
             ((move - F.col("beta") * m) / F.col("deviation")).alias("own_move"),
             (F.greatest(outside, F.lit(0.0)) / F.col("deviation")).alias("overshoot"),
             ((high < low) | (F.least(*PRICES) <= 0)).alias("is_impossible"),
@@ -124,13 +133,13 @@ def _net_of_market(moved: DataFrame, benchmark: str) -> DataFrame:
     )
 
 
-def _against_peers(moves: DataFrame) -> DataFrame:
+def _against_peers(moves: DataFrame, groups: int) -> DataFrame:
     """Add `surprise`: the move beyond the peers' mean, discounted on days when they all jump.
 
     The mean of all other funds counts as one more peer, so no fund is ever without any.
     """
     vote = clamp(F.col("own_move"), -5.0, 5.0)
-    grouped = moves.join(materialize(peer_groups(moves, vote)), "symbol")
+    grouped = moves.join(peer_groups(moves, vote, groups), "symbol")
     day = ["date", "peer_group"]
     totals = {"funds": F.count(vote), "drift": F.sum(vote), "unrest": F.sum(F.abs(vote))}
     # A fixed number of groups per date: as bounded as the calendar.
@@ -147,6 +156,23 @@ def _against_peers(moves: DataFrame) -> DataFrame:
     return compared.withColumn("surprise", surprise)
 
 
+def _first_bars_surprise(surprise: Column) -> Column:
+    """A first bar has no move, so it is judged by the lasting part of the move away from it."""
+    second, third = (F.lead(surprise, ahead).over(_priced_bars()) for ahead in (1, 2))
+    is_first = F.row_number().over(_priced_bars()) == 1
+    lasting = second - F.signum(second) * _cancelled(second, third)
+    return F.when(is_first & third.isNotNull(), -lasting)
+
+
+def _doubt_in_jump() -> Column:
+    """The most that a jump can score which no later bar has undone."""
+    move = F.col("move")
+    has_lasted = F.lead("date").over(_priced_bars()).isNotNull()
+    as_split = F.when(has_lasted, _PLAUSIBLE_JUMP_SCORE).otherwise(_UNCONFIRMED_SPLIT_SCORE)
+    as_news = F.greatest(F.lit(_PLAUSIBLE_JUMP_SCORE), _belief(F.abs(move), _EVEN_ODDS_MOVE))
+    return F.when(usual_split(F.exp(-move)).isNotNull(), as_split).otherwise(as_news)
+
+
 def _cancelled(move: Column, following: Column) -> Column:
     """How much of a move the following one takes back."""
     return F.when(move * following < 0, F.least(F.abs(move), F.abs(following))).otherwise(0.0)

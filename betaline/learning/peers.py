@@ -1,41 +1,61 @@
-"""Groups of funds that move alike, found in one pass rather than by comparing every pair."""
+"""Groups of funds that move alike, learned by k-means rather than by comparing every pair."""
 
-from pyspark.sql import Column, DataFrame, Window
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betaline.operators.series import join_calendar
+from betaline.session import materialize
+
+log = logging.getLogger(__name__)
+
+PEER_GROUPS = 24
 
+# The groups stand once no more than this share of the funds would rather be in another.
+_RESTLESS_SHARE = 0.1
+_MAX_PASSES = 12
 
-def peer_groups(moves: DataFrame, move: Column, groups: int = 16) -> DataFrame:
-    """Give each symbol a `peer_group` from 1 to `groups`. `moves` should be stored.
 
-    The funds with the longest histories serve as anchors, and every fund joins the anchor whose
-    daily `move` it follows most. An anchor may not choose itself, which could leave it without
-    peers. Moves should be net of the market and on a common scale.
+def peer_groups(moves: DataFrame, move: Column, groups: int = PEER_GROUPS) -> DataFrame:
+    """Give each symbol a `peer_group` from 0 to below `groups`. `moves` should be stored.
+
+    All funds start out dealt at random. In each pass a fund joins the group whose other members'
+    daily `move` it follows most. A quarter of the funds sit each pass out, or two that are alike
+    would swap places for ever. Moves should be net of the market and on a common scale.
     """
     votes = moves.select("symbol", "date", move.alias("move"))
-    seniority = [F.desc("count"), "symbol"]
-    anchors = votes.groupBy("symbol").count().orderBy(*seniority).limit(groups)
-    anchors = anchors.withColumn("anchor", F.row_number().over(Window.orderBy(*seniority)))
-    marked = votes.join(F.broadcast(anchors), "symbol", "left")
-    anchor, numbers = F.col("anchor"), range(1, groups + 1)
-
-    def anchor_move(number: int) -> Column:
-        return F.max(F.when(anchor == number, F.col("move")))
+    dealt = F.pmod(F.hash("symbol"), F.lit(groups)).alias("peer_group")
+    assigned = materialize(votes.select("symbol").distinct().select("symbol", dealt))
+    for attempt in range(_MAX_PASSES):
+        has_turn = F.xxhash64("symbol", F.lit(attempt)) % 4 != 0
+        wishes = _closest_groups(votes.join(assigned.drop("restless"), "symbol"), groups)
+        outcome = {
+            "peer_group": F.when(has_turn, F.col("closest")).otherwise(F.col("peer_group")),
+            "restless": (F.col("closest") != F.col("peer_group")).cast("double"),
+        }
+        assigned = materialize(wishes.withColumns(outcome).drop("closest"))
+        restless = assigned.agg(F.zeroifnull(F.avg("restless"))).first()[0]
+        if restless <= _RESTLESS_SHARE:
+            break
+    else:
+        log.warning("The peer groups have not settled: %.0f%% of funds would move.", 100 * restless)
+    return assigned.drop("restless")
+
+
+def _closest_groups(members: DataFrame, groups: int) -> DataFrame:
+    """Each fund's `closest` group by cosine, leaving the fund itself out of its own."""
+    own = [F.when(F.col("peer_group") == number, F.col("move")) for number in range(groups)]
+    centres = members.groupBy("date").agg(F.array(*map(F.sum, own)).alias("centres"))
 
     def likeness(number: int) -> Column:
-        product = F.col("move") * F.get("anchors", number - 1)
-        return F.sum(F.when(~anchor.eqNullSafe(number), product))
+        others = F.get("centres", number) - F.zeroifnull(own[number])
+        return F.try_divide(F.sum(F.col("move") * others), F.sqrt(F.sum(others * others)))
 
-    anchor_days = (
-        marked.where(anchor.isNotNull())
-        .groupBy("date")
-        .agg(F.array(*map(anchor_move, numbers)).alias("anchors"))
-    )
-    closest = F.array_position("likeness", F.array_max("likeness"))
+    closest = F.array_position("likeness", F.array_max("likeness")).cast("int") - 1
     return (
-        join_calendar(marked, anchor_days, "left")
-        .groupBy("symbol")
-        .agg(F.array(*map(likeness, numbers)).alias("likeness"))
-        .select("symbol", F.coalesce(closest, F.lit(1)).alias("peer_group"))
+        join_calendar(members, centres)
+        .groupBy("symbol", "peer_group")
+        .agg(F.array(*map(likeness, range(groups))).alias("likeness"))
+        .select("symbol", "peer_group", F.coalesce(closest, "peer_group").alias("closest"))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from betaline.functions.arrays import as_lists, as_matrix
 from betaline.functions.numeric import finite
-from betaline.market import BETA_WINDOW
 from betaline.operators.series import pack_series
 
 # A fund's fit ends when no parameter changes by more than this share, or after so many steps.
@@ -29,19 +28,23 @@ _PRIOR_STAY = 0.95
 # The states' variances to begin with, in typical moves squared. They count as one more day each.
 _PRIOR_VARIANCE = np.array([[0.5], [2.5]])
 
+# One more move of this size counts towards a fund's typical one, so that every series has a scale.
+_PRIOR_MOVE = 0.007
+
 _CHANCES = ("p_turbulent", "p_turbulent_live")
 _PARAMETERS = ("calm_volatility", "turbulent_volatility", "calm_stay", "turbulent_stay")
 
 
-def volatility_states(returns: DataFrame, min_observations: int = BETA_WINDOW) -> DataFrame:
+def volatility_states(returns: DataFrame) -> DataFrame:
     """Per fund and day, the probability of each state, and the likelier `state`.
 
     `p_turbulent` and `p_calm` use hindsight. `p_turbulent_live` uses the fitted model but only the
     returns up to the day. Each row also carries the states' daily volatilities and their chances
-    of lasting another day. Funds with too few returns, or all equal, are left out.
+    of lasting another day, and whether their fit has `converged`. Every finite return has a row;
+    for a short or flat series, the prior supplies most of the model.
     """
     fields = [f"{name} array<double>" for name in _CHANCES]
-    fields += [f"{name} double" for name in _PARAMETERS]
+    fields += [f"{name} double" for name in _PARAMETERS] + ["converged boolean"]
 
     @F.arrow_udf(", ".join(fields))
     def fit(series: pa.Array) -> pa.Array:
@@ -52,14 +55,12 @@ def volatility_states(returns: DataFrame, min_observations: int = BETA_WINDOW) -
         return pa.concat_arrays(fits).take(np.argsort(order))
 
     series = pack_series(returns.where(finite("daily_return").isNotNull()), "daily_return")
-    varies = F.array_max("daily_return") > F.array_min("daily_return")
     daily = F.arrays_zip("date", "daily_return", *_CHANCES)
     turbulent = F.col("p_turbulent")
     return (
-        series.where((F.size("daily_return") >= min_observations) & varies)
-        .withColumn("fit", fit("daily_return"))
+        series.withColumn("fit", fit("daily_return"))
         .select("symbol", "date", "daily_return", "fit.*")
-        .select("symbol", F.inline(daily), *_PARAMETERS)
+        .select("symbol", F.inline(daily), *_PARAMETERS, "converged")
         .select(
             "symbol",
             "date",
@@ -69,6 +70,7 @@ def volatility_states(returns: DataFrame, min_observations: int = BETA_WINDOW) -
             turbulent,
             "p_turbulent_live",
             *_PARAMETERS,
+            "converged",
         )
     )
 
@@ -77,7 +79,8 @@ def _fit_states(returns: np.ndarray) -> pa.StructArray:
     """Baum-Welch for the funds in the rows of a NaN-padded matrix; no fund affects another."""
     moves = np.ascontiguousarray(np.abs(returns.T - np.nanmedian(returns, axis=1)))
     seen = ~np.isnan(moves)
-    typical = 1.4826 * np.nanmedian(np.where(moves > 0, moves, np.nan), axis=0)
+    sizes = np.insert(np.where(moves > 0, moves, np.nan), 0, _PRIOR_MOVE, axis=0)
+    typical = 1.4826 * np.nanmedian(sizes, axis=0)
     squares = np.nan_to_num(np.minimum(moves / typical, _OUTLIER) ** 2)
 
     models = np.tile([_PRIOR_VARIANCE, np.full((2, 1), _PRIOR_STAY)], len(returns))
@@ -93,8 +96,9 @@ def _fit_states(returns: np.ndarray) -> pa.StructArray:
     variance, stay = models
     live, turbulent, _ = _state_probabilities(squares, seen, variance, stay)
     daily = (as_lists(np.clip(chance.T, 0, 1), seen.T) for chance in (turbulent, live))
-    columns = [*daily, *(np.sqrt(variance) * typical), *stay]
-    return pa.StructArray.from_arrays(columns, [*_CHANCES, *_PARAMETERS])
+    converged = ~np.isin(np.arange(len(returns)), moving)
+    columns = [*daily, *(np.sqrt(variance) * typical), *stay, converged]
+    return pa.StructArray.from_arrays(columns, [*_CHANCES, *_PARAMETERS, "converged"])
 
 
 def _improve(

@@ -1,6 +1,6 @@
 """Audits of the stored bars."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaline.market import BENCHMARK
@@ -100,9 +100,6 @@ def frozen_quotes(closes: DataFrame, min_bars: int = 5) -> DataFrame:
 
 def split_like_jumps(closes: DataFrame, actions: DataFrame) -> DataFrame:
     """The price jumps near a usual split ratio, and whether a split was `reported` for each."""
-    ratio = F.col("price_ratio")
-    usual = [*USUAL_SPLITS, *(1 / split for split in USUAL_SPLITS)]
-    match = F.coalesce(*(F.when((ratio / split).between(*SPLIT_MATCH), split) for split in usual))
     jumps = (
         closes.where(F.col("close") > 0)
         .select(
@@ -110,7 +107,7 @@ def split_like_jumps(closes: DataFrame, actions: DataFrame) -> DataFrame:
             F.lag("date").over(by_symbol()).alias("previous_date"),
             (F.lag("close").over(by_symbol()) / F.col("close")).alias("price_ratio"),
         )
-        .withColumn("split_ratio", match)
+        .withColumn("split_ratio", usual_split(F.col("price_ratio")))
         .where(F.col("split_ratio").isNotNull())
     )
     splits = actions.where(F.lower("kind") == "split")
@@ -119,3 +116,9 @@ def split_like_jumps(closes: DataFrame, actions: DataFrame) -> DataFrame:
     return as_of_date(jumps, reports, ["symbol"], since="ex_date").select(
         *BAR_KEY, "price_ratio", "split_ratio", reported.alias("reported")
     )
+
+
+def usual_split(ratio: Column) -> Column:
+    """The usual split ratio that an old price over a new one comes close to, or null."""
+    usual = [*USUAL_SPLITS, *(1 / split for split in USUAL_SPLITS)]
+    return F.coalesce(*(F.when((ratio / split).between(*SPLIT_MATCH), split) for split in usual))
