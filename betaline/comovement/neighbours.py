@@ -1,8 +1,9 @@
 """Each fund's most correlated peers, and the clusters that high correlations form.
 
 Both are exact, so their arithmetic grows with the square of a quarter's funds. It runs as matrix
-products on tiles of a fixed size, and no pair of funds becomes a row unless it is wanted. Where
-that is still too much, `twins` finds the close pairs by hashing.
+products on tiles of a fixed size, and no pair of funds becomes a row unless it is wanted. Clusters
+pass over the funds that `cells` rules out. Where that is still too much, `twins` finds the close
+pairs by hashing.
 """
 
 from collections.abc import Iterator
@@ -12,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betaline.comovement.cells import in_similar_blocks
 from betaline.comovement.vectors import QUARTER
 from betaline.functions.arrays import as_matrix
 from betaline.operators.components import connected_components
 from betaline.operators.ranking import top_per_key
-from betaline.operators.tiles import Columns, map_tiles
+from betaline.operators.tiles import Columns, in_hashed_blocks, map_tiles
 from betaline.session import materialize
 
 HIGH_CORRELATION = 0.9
@@ -48,8 +50,7 @@ def closest_peers(vectors: DataFrame, count: int = 5, block_size: int = BLOCK_SI
     """For each fund and quarter, the `count` other funds with the greatest correlation."""
 
     def best_of_tile(left: pa.Table, right: pa.Table) -> Iterator[Columns]:
-        for funds, peers in [(left, left)] if left is right else [(left, right), (right, left)]:
-            best, correlations = _best_peers(funds, peers, count)
+        for funds, peers, best, correlations in _best_peers(left, right, count):
             for place in range(len(best)):
                 yield {
                     QUARTER: funds[QUARTER],
@@ -59,7 +60,8 @@ def closest_peers(vectors: DataFrame, count: int = 5, block_size: int = BLOCK_SI
                 }
 
     schema = f"{QUARTER} date, symbol string, peer string, correlation double"
-    candidates = map_tiles(vectors, [QUARTER], "symbol", best_of_tile, schema, block_size)
+    blocked = in_hashed_blocks(vectors, [QUARTER], "symbol", block_size)
+    candidates = map_tiles(blocked, [QUARTER], "symbol", best_of_tile, schema)
     ranked = top_per_key(candidates, [QUARTER, "symbol"], [F.desc("correlation"), "peer"], count)
     return ranked.select(QUARTER, "symbol", "place", "peer", "correlation")
 
@@ -85,7 +87,8 @@ def correlation_clusters(
         }
 
     schema = f"{QUARTER} date, symbol string, root string, links bigint"
-    forest = materialize(map_tiles(vectors, [QUARTER], "symbol", link_tile, schema, block_size))
+    blocked = in_similar_blocks(vectors, threshold, block_size)
+    forest = materialize(map_tiles(blocked, [QUARTER], "symbol", link_tile, schema))
     components = connected_components(forest, [QUARTER], "symbol", "root")
     fund = [QUARTER, "symbol"]
     members = (
@@ -102,16 +105,37 @@ def correlation_clusters(
     )
 
 
-def _best_peers(funds: pa.Table, peers: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per place and fund, the peer's row and the correlation. Of equal peers the first wins."""
-    shape = min(count, len(peers) - (funds is peers)), len(funds)
+def _best_peers(
+    left: pa.Table, right: pa.Table, count: int
+) -> Iterator[tuple[pa.Table, pa.Table, np.ndarray, np.ndarray]]:
+    """Per side of a tile: its funds, their peers, and per place and fund a row and correlation.
+
+    One product serves both sides. Of equal peers the first wins.
+    """
+    shape = min(count, len(right) - (left is right)), len(left)
     best, values = np.empty(shape, int), np.empty(shape)
-    for rows, correlations in correlation_strips(funds, peers):
+    shape = min(count, len(left)), len(right)
+    best_back, values_back = np.zeros(shape, int), np.full(shape, -np.inf)
+    for rows, correlations in correlation_strips(left, right):
+        if left is not right:
+            _offer_rows(best_back, values_back, rows, correlations)
         for place in range(len(best)):
             best[place, rows] = correlations.argmax(axis=1)
             cells = np.arange(len(rows)), best[place, rows]
             values[place, rows], correlations[cells] = correlations[cells], -np.inf
-    return best, values
+    yield left, right, best, values
+    if left is not right:
+        yield right, left, best_back, values_back
+
+
+def _offer_rows(best: np.ndarray, values: np.ndarray, rows: np.ndarray, strip: np.ndarray) -> None:
+    """Enter a strip in each column's ranking. After the first few, it changes hardly any."""
+    beaten = np.flatnonzero(strip.max(axis=0) > values[-1])
+    rivals = np.vstack([best[:, beaten], np.tile(rows[:, None], len(beaten))])
+    scores = np.vstack([values[:, beaten], strip[:, beaten]])
+    order = np.argsort(-scores, axis=0, kind="stable")[: len(best)]
+    best[:, beaten] = np.take_along_axis(rivals, order, axis=0)
+    values[:, beaten] = np.take_along_axis(scores, order, axis=0)
 
 
 def _link_funds(left: pa.Table, right: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ sorts the funds into buckets, and only funds that share a bucket in some band ar
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,15 @@ from pyspark.sql import functions as F
 from betaline.comovement.neighbours import HIGH_CORRELATION, correlation_strips
 from betaline.comovement.vectors import MAX_SESSIONS, QUARTER
 from betaline.functions.arrays import as_lists, as_matrix
-from betaline.operators.tiles import Columns, map_tiles
+from betaline.operators.tiles import Columns, in_hashed_blocks, map_tiles
+from betaline.session import materialize
 
 # Even unrelated funds share the market, so they take more hyperplanes to separate than noise does.
 _USUAL_CORRELATION = 0.5
 
+# Even the smallest universe is hashed, so that the method and its recall are the same at any size.
+_MIN_PLANES = 4
+
 
 def near_twins(
     vectors: DataFrame,
@@ -41,12 +46,19 @@ def near_twins(
         return _buckets(as_matrix(vector), planes.to_numpy(), bands.to_numpy(), seed)
 
     def verify(left: pa.Table, right: pa.Table) -> Iterator[Columns]:
-        left_buckets, right_buckets = as_matrix(left["buckets"]), as_matrix(right["buckets"])
+        band, planes = left["band"][0].as_py(), left["planes"][0].as_py()
+
+        # Hashing a tile again is cheaper than shuffling every band's bucket with every other's.
+        @cache
+        def earlier_bands() -> list[list[np.ndarray]]:
+            sides = as_matrix(left["vector"]), as_matrix(right["vector"])
+            return [[_bucket(side, planes, at, seed) for side in sides] for at in range(band)]
+
         for rows, correlations in correlation_strips(left, right):
             is_close = correlations >= threshold
             a, b = np.nonzero(np.triu(is_close, rows[0]) if left is right else is_close)
-            for earlier in range(left["band"][0].as_py()):
-                is_new = left_buckets[rows[a], earlier] != right_buckets[b, earlier]
+            for left_buckets, right_buckets in earlier_bands() if len(a) else ():
+                is_new = left_buckets[rows[a]] != right_buckets[b]
                 a, b = a[is_new], b[is_new]
             yield {
                 QUARTER: right[QUARTER].take(b),
@@ -55,14 +67,17 @@ def near_twins(
                 "correlation": correlations[a, b],
             }
 
-    bucketed = (
-        vectors.join(F.broadcast(_banding(vectors, threshold, recall, bucket_size)), QUARTER)
-        .withColumn("buckets", buckets_of("vector", "planes", "bands"))
-        .select(QUARTER, "symbol", "vector", "buckets")
-        .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
+    banded = vectors.join(F.broadcast(_banding(vectors, threshold, recall, bucket_size)), QUARTER)
+    buckets = buckets_of("vector", "planes", "bands").alias("buckets")
+    signatures = materialize(banded.select(QUARTER, "symbol", "planes", buckets))
+    each_band = F.posexplode("buckets").alias("band", "bucket")
+    entries = signatures.select(QUARTER, "symbol", "planes", each_band)
+    bucket = [QUARTER, "band", "bucket"]
+    blocked = in_hashed_blocks(entries, bucket, "symbol", block_size).join(
+        vectors.select(QUARTER, "symbol", "vector"), [QUARTER, "symbol"]
     )
     schema = f"{QUARTER} date, a string, b string, correlation double"
-    pairs = map_tiles(bucketed, [QUARTER, "band", "bucket"], "symbol", verify, schema, block_size)
+    pairs = map_tiles(blocked, bucket, "symbol", verify, schema)
     return pairs.select(
         QUARTER,
         F.least("a", "b").alias("symbol_a"),
@@ -74,10 +89,9 @@ def near_twins(
 def _banding(vectors: DataFrame, threshold: float, recall: float, bucket_size: int) -> DataFrame:
     """One row per quarter: enough `planes` per band for its size, and `bands` for the recall."""
     thinning = 1 / _same_side_chance(_USUAL_CORRELATION)
-    planes = F.greatest(F.ceil(F.log(thinning, F.count("*") / bucket_size)), F.lit(0))
+    planes = F.greatest(F.ceil(F.log(thinning, F.count("*") / bucket_size)), F.lit(_MIN_PLANES))
     same_bucket = F.pow(_same_side_chance(threshold), planes)
-    needed = F.ceil(math.log1p(-recall) / F.log1p(-same_bucket))
-    bands = F.when(planes > 0, needed).otherwise(1)
+    bands = F.ceil(math.log1p(-recall) / F.log1p(-same_bucket))
     return vectors.groupBy(QUARTER).agg(planes.alias("planes"), bands.alias("bands"))
 
 
@@ -86,11 +100,13 @@ def _same_side_chance(correlation: float) -> float:
 
 
 def _buckets(vectors: np.ndarray, planes: np.ndarray, bands: np.ndarray, seed: int) -> pa.Array:
-    """Each vector's bucket per band: its sides of the band's hyperplanes, read as binary digits."""
-    digits = 1 << np.arange(planes.max())
-    buckets = np.empty((len(vectors), bands.max()), np.int64)
-    for band in range(bands.max()):
-        normals = np.random.default_rng([seed, band]).standard_normal((len(digits), MAX_SESSIONS))
-        sides = vectors @ normals[:, : vectors.shape[1]].T > 0
-        buckets[:, band] = (sides @ digits) % (1 << planes)
+    """Each vector's bucket in each of its bands."""
+    widest = [_bucket(vectors, planes.max(), band, seed) for band in range(bands.max())]
+    buckets = np.column_stack(widest) % (1 << planes[:, None])
     return as_lists(buckets, np.arange(bands.max()) < bands[:, None])
+
+
+def _bucket(vectors: np.ndarray, planes: int, band: int, seed: int) -> np.ndarray:
+    """The vectors' sides of a band's first hyperplanes, read as binary digits."""
+    normals = np.random.default_rng([seed, band]).standard_normal((planes, MAX_SESSIONS))
+    return (vectors @ normals[:, : vectors.shape[1]].T > 0) @ (1 << np.arange(planes))

@@ -13,21 +13,35 @@ from pyspark.sql.types import StructType
 
 Columns = dict[str, np.ndarray | pa.Array | pa.ChunkedArray]
 
+# A member's own block, and the blocks, its own included, whose members it is to be compared with.
+BLOCK, MEETS = "_block", "_meets"
+
+
+def in_hashed_blocks(
+    rows: DataFrame, group: Sequence[str], member: str, block_size: int
+) -> DataFrame:
+    """Hash each group into blocks of about `block_size` that all meet. Groups of one are dropped.
+
+    `rows` is scanned twice and should be stored.
+    """
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
+    blocks = F.ceil(F.col("_size") / block_size)
+    places = {BLOCK: F.pmod(F.xxhash64(member), blocks), MEETS: F.sequence(F.lit(0), blocks - 1)}
+    return rows.join(sizes, list(group)).withColumns(places).drop("_size")
+
 
 def map_tiles(
-    rows: DataFrame,
+    blocked: DataFrame,
     group: Sequence[str],
     member: str,
     compare: Callable[[pa.Table, pa.Table], Iterable[Columns]],
     schema: str,
-    block_size: int,
 ) -> DataFrame:
-    """Call `compare(left, right)` so that any two members of a group meet exactly once.
+    """Call `compare(left, right)` so that members who name each other's blocks meet exactly once.
 
-    Members are hashed into blocks of about `block_size`, and a tile is two blocks, each sorted by
-    `member`; `left is right` where a block meets itself. A task's memory is thus fixed whatever
-    the group's size. `compare` is to multiply the blocks and yield only what matters, so that
-    pairs never become rows. `rows` is scanned twice and should be stored.
+    A tile is two blocks of a group, each sorted by `member`; `left is right` where a block meets
+    itself. A task's memory is thus fixed whatever the group's size. `compare` is to multiply the
+    blocks and yield only what matters, so that pairs never become rows.
     """
     output = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -35,18 +49,15 @@ def map_tiles(
         tile = tile.sort_by(member)
         left = right = tile
         if tile["_low"][0] != tile["_high"][0]:
-            is_low = pc.equal(tile["_block"], tile["_low"])
+            is_low = pc.equal(tile[BLOCK], tile["_low"])
             left, right = tile.filter(is_low), tile.filter(pc.invert(is_low))
         found = compare(left, right) if len(left) and len(right) else ()
         return pa.concat_tables([output.empty_table(), *(pa.table(f, output) for f in found)])
 
-    sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
     return (
-        rows.join(sizes, list(group))
-        .withColumn("_block", F.pmod(F.xxhash64(member), "_blocks"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
-        .drop("_blocks", "_other")
+        blocked.withColumn("_other", F.explode(MEETS))
+        .withColumns({"_low": F.least(BLOCK, "_other"), "_high": F.greatest(BLOCK, "_other")})
+        .drop(MEETS, "_other")
         .groupBy(*group, "_low", "_high")
         .applyInArrow(run_tile, schema)
     )

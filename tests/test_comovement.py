@@ -6,13 +6,15 @@ import pyarrow.compute as pc
 import pytest
 
 from betaline.comovement import queries
+from betaline.comovement.cells import in_similar_blocks
 from betaline.comovement.factors import common_factors
 from betaline.comovement.neighbours import closest_peers, correlation_clusters
 from betaline.comovement.parity import parity_weights
 from betaline.comovement.twins import near_twins
 from betaline.comovement.vectors import quarter_vectors
+from betaline.operators.tiles import BLOCK, MEETS
 from betaline.session import materialize
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, defined, rows_of, series
+from tests.support import AS_IF_LARGE, configured, defined, rows_of, series
 
 
 def simulated_returns(funds, seed=0):
@@ -96,6 +98,14 @@ def test_clusters_follow_chains_across_tiles(crowd, block_size):
     assert rows_of(found.drop("quarter_start")) == expected
 
 
+def test_similar_blocks_rule_out_most_pairs_but_no_link(crowd):
+    returns, vectors = crowd
+    funds = rows_of(in_similar_blocks(vectors, 0.9, 90), "symbol", BLOCK, MEETS)
+    names = np.array([np.isin([block for _, block, _ in funds], meets) for _, _, meets in funds])
+    compared = names & names.T
+    assert compared[returns.corr().to_numpy() >= 0.9].all() and compared.mean() < 0.5
+
+
 @pytest.mark.parametrize("bucket_size, block_size", [(8, 60), (1000, 1000)])
 def test_hashing_finds_nearly_all_close_pairs_once_each(crowd, bucket_size, block_size):
     returns, vectors = crowd
@@ -108,11 +118,14 @@ def test_hashing_finds_nearly_all_close_pairs_once_each(crowd, bucket_size, bloc
     assert np.mean([pair in found for pair, value in close.items() if value < 0.92]) >= 0.9
 
 
-def test_close_pairs_of_a_small_market_are_all_found(spark, market):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_hashing_finds_nine_tenths_of_a_markets_close_pairs(spark, data_root, scale):
     is_wanted = (pc.field("correlation") >= 0.9) & (pc.field("symbol") < pc.field("peer"))
-    close = defined("fund_correlations", market).filter(is_wanted)
-    found = queries.correlated_pairs_approx(spark, market)
-    assert_same_rows(found, close.rename_columns(found.columns))
+    pairs = defined("fund_correlations", data_root / scale).filter(is_wanted).to_pandas()
+    close = {row[:3]: row[3] for row in pairs.itertuples(index=False)}
+    found = rows_of(queries.correlated_pairs_approx(spark, str(data_root / scale)))
+    assert len(found) == len({row[:3] for row in found}) >= 0.9 * len(close)
+    np.testing.assert_allclose([row[3] for row in found], [close[row[:3]] for row in found])
 
 
 def test_factors_are_eigenvectors_in_every_quarter(spark, market):
