@@ -15,7 +15,10 @@ from betaline.operators.ranking import first_per_key
 
 MAX_ATTEMPTS = 3
 
-_FRAME = "columns array<array<string>>, index array<string>, data array<array<string>>, bad string"
+_VALUES = (
+    "values array<struct<columns: array<array<variant>>, index: array<string>, "
+    "data: array<array<string>>, seal: bigint>>, bad string"
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "bad"}
 
 
@@ -24,7 +27,7 @@ def frame_bars(downloads: DataFrame) -> DataFrame:
 
     If a header names the requested symbol, only such columns count. Otherwise all do.
     """
-    frames = _decode(downloads.where(F.col("symbol").isNotNull())).where(_is_frame())
+    frames = _decode(downloads.where(F.col("symbol").isNotNull())).where("is_frame")
     named = F.exists("columns", lambda header: F.get(header, 1).eqNullSafe(F.col("symbol")))
     located = frames.withColumn("is_named", named).withColumns(
         {value: _column_of(value.capitalize()) for value in BAR_VALUES}
@@ -39,14 +42,15 @@ def frame_bars(downloads: DataFrame) -> DataFrame:
 
 def unreadable_frames(downloads: DataFrame) -> DataFrame:
     """The downloads that hold no frame, with the `problem` and the size of what came instead."""
+    is_one_value = F.get_json_object(_sealed(), "$.values[1].seal") == _seal()
     problem = (
         F.when(F.col("payload").isNull(), "no_payload")
-        .when(F.json_object_keys("payload").isNull(), "not_a_json_object")
-        .otherwise("wrong_shape")
+        .when(is_one_value & F.json_object_keys("payload").isNotNull(), "wrong_shape")
+        .otherwise("not_a_json_object")
     )
     return (
         _decode(downloads)
-        .where(~_is_frame())
+        .where(~F.col("is_frame"))
         .select(
             "download_id",
             "symbol",
@@ -64,7 +68,7 @@ def audit_downloads(downloads: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
     dates = F.array_distinct(F.array_compact(F.transform("index", parse_date)))
     is_good = (F.col("attempt") <= max_attempts) & (F.col("bars") > 0)
     nights = (
-        frames.withColumn("bars", F.when(_is_frame(), F.size(dates)))
+        frames.withColumn("bars", F.when(F.col("is_frame"), F.size(dates)))
         .groupBy("symbol", "run_date")
         .agg(
             F.count("*").alias("attempts"),
@@ -82,20 +86,43 @@ def audit_downloads(downloads: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
 
 
 def _decode(downloads: DataFrame) -> DataFrame:
-    """Add the frame's parts.
+    """Add the frame's parts, and whether the payload `is_frame` at all.
 
     Payloads take far longer to decode than to move, and one row group can hold millions of bars.
     Spreading them by id evens that out, and is the only shuffle that reshaping them needs.
     """
     spread = downloads.withColumn("symbol", F.upper("symbol")).repartition("download_id")
-    decoded = with_columns_once(spread, {"frame": F.from_json("payload", _FRAME, _STRICT_JSON)})
-    return decoded.select(*downloads.columns, "frame.*")
+    decoded = with_columns_once(spread, {"read": F.from_json(_sealed(), _VALUES, _STRICT_JSON)})
+    frame, following = F.get("read.values", 0), F.get("read.values", 1)
+
+    def is_header(parts: Column) -> Column:
+        kinds = F.transform(F.array_compact(parts), lambda part: F.schema_of_variant(part))
+        are_texts = F.forall(kinds, lambda kind: kind.isin("STRING", "VOID"))
+        return F.array_size(parts).between(1, 2) & are_texts
+
+    is_one_value = F.col("read.bad").isNull() & (following["seal"].cast("string") == _seal())
+    has_rows = frame["index"].isNotNull() & frame["data"].isNotNull()
+    is_frame = is_one_value & has_rows & F.forall(frame["columns"], is_header)
+    return decoded.select(
+        *downloads.columns,
+        frame["columns"].cast("array<array<string>>").alias("columns"),
+        frame["index"].alias("index"),
+        frame["data"].alias("data"),
+        is_frame.eqNullSafe(True).alias("is_frame"),
+    )
+
+
+def _sealed() -> Column:
+    """The payload in a list, followed by its own hash.
+
+    Spark's parser ignores whatever follows a JSON value. The seal comes second in the list only if
+    the whole payload is exactly one value.
+    """
+    return F.concat(F.lit('{"values": ['), "payload", F.lit(', {"seal": '), _seal(), F.lit("}]}"))
 
 
-def _is_frame() -> Column:
-    headers_fit = F.forall("columns", lambda header: F.array_size(header).between(1, 2))
-    is_whole = F.col("bad").isNull() & F.col("index").isNotNull() & F.col("data").isNotNull()
-    return is_whole & headers_fit.eqNullSafe(True)
+def _seal() -> Column:
+    return F.xxhash64("payload").cast("string")
 
 
 def _column_of(field: str) -> Column:
