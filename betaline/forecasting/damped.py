@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betaline.forecasting.training import (
-    MIN_TRAINING_ROWS,
+    has_enough_rows,
     interval_columns,
     normal_quantile,
     with_horizon,
@@ -27,7 +27,18 @@ _MAX_MOMENTUM = 0.8
 
 
 def fit_damped_walk(training: DataFrame) -> DataFrame:
-    """One model per symbol. Series that are too short or not finite are left out.
+    """One model per symbol. Series that are too short or not finite are left out."""
+    return damped_walk_fits(training).where(is_sound_walk())
+
+
+def is_sound_walk() -> Column:
+    """Whether a fit can be used as a model."""
+    is_finite = finite(F.col("last_move") + F.col("step_spread")).isNotNull()
+    return has_enough_rows() & is_finite
+
+
+def damped_walk_fits(training: DataFrame) -> DataFrame:
+    """The fit of every symbol, sound or not.
 
     The error after `h` sessions is `step_spread * h ** spread_growth`. The exponent is fitted to
     the fund's monthly moves, between that of a random walk and that of a steady drift.
@@ -46,7 +57,7 @@ def fit_damped_walk(training: DataFrame) -> DataFrame:
     )
     spread_ratio = F.try_divide(_spread(F.col("monthly_move")), _spread(move))
     growth = F.coalesce(F.log(float(_SESSIONS_PER_MONTH), spread_ratio), F.lit(0.5))
-    models = moves.groupBy("symbol").agg(
+    return moves.groupBy("symbol").agg(
         F.count("*").alias("training_rows"),
         F.max("date").alias("last_date"),
         F.max_by(beta, "date").alias("last_beta"),
@@ -55,8 +66,6 @@ def fit_damped_walk(training: DataFrame) -> DataFrame:
         _spread(move).alias("step_spread"),
         clamp(growth, 0.5, 1.0).alias("spread_growth"),
     )
-    is_finite = finite(F.col("last_move") + F.col("step_spread")).isNotNull()
-    return models.where((F.col("training_rows") >= MIN_TRAINING_ROWS) & is_finite)
 
 
 def predict_damped_walk(

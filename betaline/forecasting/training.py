@@ -30,12 +30,15 @@ def training_set(
     return recent.select("date", "rolling_beta", "symbol")
 
 
-def skipped_series(training: DataFrame, models: DataFrame) -> DataFrame:
-    """The symbols that have training rows but got no model, and the `reason`."""
-    counted = training.groupBy("symbol").agg(F.count("*").alias("training_rows"))
-    too_short = F.col("training_rows") < MIN_TRAINING_ROWS
-    reason = F.when(too_short, "too_few_rows").otherwise("not_finite")
-    return counted.join(models, "symbol", "left_anti").withColumn("reason", reason)
+def has_enough_rows() -> Column:
+    """Whether a fit rests on enough `training_rows` to be used."""
+    return F.col("training_rows") >= MIN_TRAINING_ROWS
+
+
+def skipped_series(fits: DataFrame, is_sound: Column) -> DataFrame:
+    """The symbols whose fit is of no use, and the `reason`."""
+    reason = F.when(has_enough_rows(), "not_finite").otherwise("too_few_rows")
+    return fits.where(~is_sound).select("symbol", "training_rows", reason.alias("reason"))
 
 
 def with_horizon(models: DataFrame, days: int) -> DataFrame:

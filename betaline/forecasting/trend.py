@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from betaline.forecasting.training import MIN_TRAINING_ROWS, interval_columns, with_horizon
+from betaline.forecasting.training import (
+    MIN_TRAINING_ROWS,
+    has_enough_rows,
+    interval_columns,
+    with_horizon,
+)
 from betaline.market import FORECAST_DAYS, FORECAST_LEVEL, TRAINING_DAYS
 from betaline.marts.volatility import known_betas
 from betaline.operators.as_of import as_of_date
@@ -14,6 +19,11 @@ from betaline.operators.series import by_symbol, so_far
 
 def fit_trend(training: DataFrame) -> DataFrame:
     """Per symbol, the least-squares line of beta on row number. Short series are left out."""
+    return trend_fits(training).where(has_enough_rows())
+
+
+def trend_fits(training: DataFrame) -> DataFrame:
+    """The line of every symbol, however short its series."""
     fund = Window.partitionBy("symbol")
     beta, row = F.col("rolling_beta"), F.col("row")
     lines = training.withColumn("row", F.row_number().over(by_symbol())).withColumns(
@@ -23,14 +33,13 @@ def fit_trend(training: DataFrame) -> DataFrame:
         }
     )
     residual = beta - F.col("intercept") - F.col("slope") * row
-    models = lines.groupBy("symbol").agg(
+    return lines.groupBy("symbol").agg(
         F.count("*").alias("training_rows"),
         F.max("date").alias("last_date"),
         F.first("intercept").alias("intercept"),
         F.first("slope").alias("slope"),
         F.try_divide(F.sum(residual * residual), F.count("*") - 2).alias("residual_variance"),
     )
-    return models.where(F.col("training_rows") >= MIN_TRAINING_ROWS)
 
 
 def predict_trend(
