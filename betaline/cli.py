@@ -9,9 +9,8 @@ from pyspark.sql import SparkSession
 
 from betaline import market
 from betaline.ingest.universe import single_watchlist, standard_sectors
-from betaline.operators.checks import DataQualityError
-from betaline.plans import forecast, gates, ingest, updates
-from betaline.plans import tables as batch_tables
+from betaline.operators.checks import DataQualityError, require_no_rows
+from betaline.plans import gates, ingest, published, refresh, updates
 from betaline.plans.inputs import Inputs
 from betaline.plans.nightly import STAGES, Night, StageNotReady
 from betaline.queries import SUBJECTS, all_queries, queries_of
@@ -19,26 +18,31 @@ from betaline.session import build_session
 from betaline.sources.files import read_sector_file
 from betaline.sources.inputs import read_input, stream_input
 from betaline.sources.run_log import RunLog
-from betaline.sources.warehouse import Table, Warehouse
+from betaline.sources.warehouse import Warehouse
 from betaline.streaming import bars, trades
-from betaline.streaming import tables as live_tables
 
 log = logging.getLogger(__name__)
 
-_UPDATES: dict[str, Callable[[Warehouse, Inputs], object]] = {
-    "bars": lambda w, inputs: updates.apply_deliveries(w, inputs.deliveries()),
-    "sectors": lambda w, inputs: updates.merge_sector_changes(
-        w, inputs.table("metadata_changes"), _today()
+_UPDATES: dict[str, Callable[[RunLog, Inputs], object]] = {
+    "bars": lambda run, inputs: refresh.update_bars(run, inputs.deliveries()),
+    "sectors": lambda run, inputs: refresh.update_sectors(
+        run, inputs.table("metadata_changes"), _today()
     ),
-    "sector-history": lambda w, inputs: updates.update_sector_history(
-        w, inputs.table("metadata_changes")
+    "predictions": lambda run, inputs: refresh.update_predictions(
+        run, inputs.table("forecast_feed")
     ),
-    "frames": lambda w, inputs: ingest.stage_frames(w, inputs.table("download_frames")),
-    "predictions": lambda w, inputs: forecast.import_predictions(w, inputs.table("forecast_feed")),
-    "intraday-bars": lambda w, inputs: updates.update_intraday_bars(
-        w, inputs.table("intraday_trades")
+    "sector-history": lambda run, inputs: updates.update_sector_history(
+        run.warehouse, inputs.table("metadata_changes")
+    ),
+    "frames": lambda run, inputs: ingest.stage_frames(
+        run.warehouse, inputs.table("download_frames")
+    ),
+    "intraday-bars": lambda run, inputs: updates.update_intraday_bars(
+        run.warehouse, inputs.table("intraday_trades")
+    ),
+    "spike-alerts": lambda run, _: updates.update_spike_alerts(
+        run.warehouse, updates.stored_closes(run.warehouse)
     ),
-    "spike-alerts": lambda w, _: updates.update_spike_alerts(w, updates.stored_closes(w)),
 }
 
 # Each stream's flow, the input table that it follows, and the static tables that it needs.
@@ -119,12 +123,29 @@ def _nightly(options: argparse.Namespace) -> None:
 
 def _update(options: argparse.Namespace) -> None:
     """Bring stored tables up to date without rebuilding everything."""
-    _UPDATES[options.name](_warehouse(options), Inputs(_spark(options), options.data))
+    _UPDATES[options.name](_todays_run(options), Inputs(_spark(options), options.data))
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Store each fund's latest beta as the nights from --first to --last knew it."""
+    inputs = Inputs(_spark(options), options.data)
+    feed, sectors = inputs.table("bar_feed"), inputs.table("sector_metadata")
+    updates.backfill_nights(_warehouse(options), feed, sectors, options.first, options.last)
 
 
 def _check(options: argparse.Namespace) -> None:
-    """Test the stored bars for repeated keys, and the predictions for dates in the past."""
-    gates.check_warehouse(RunLog(_warehouse(options), str(_today())))
+    """Run the model tests on what is stored, and the gates on keys and on past predictions."""
+    run = _todays_run(options)
+    report = published.check_models(run, options.models)
+    gates.check_gates(run)
+    require_no_rows(report.where("NOT passed"), "Model tests failed.")
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Open the warehouse with its tables and views, and show the first rows of a SQL query."""
+    spark = _spark(options)
+    published.open_warehouse(spark, options.warehouse, options.catalog_prefix)
+    spark.sql(options.statement).show(truncate=False)
 
 
 def _land(options: argparse.Namespace) -> None:
@@ -141,12 +162,10 @@ def _stream(options: argparse.Namespace) -> None:
     flow(_warehouse(options), rows, *lookups).start(options.every).awaitTermination()
 
 
-def _compact(options: argparse.Namespace) -> None:
-    """Fold every table's changes into it, and print the folders that are no longer needed."""
+def _superseded(options: argparse.Namespace) -> None:
+    """Print the folders that no table needs any more."""
     warehouse = _warehouse(options)
-    declared = [*vars(batch_tables).values(), *vars(live_tables).values()]
-    for table in dict.fromkeys(value for value in declared if isinstance(value, Table)):
-        warehouse.compact(table)
+    for table in published.ALL_TABLES:
         for folder in warehouse.superseded(table):
             print(folder)
 
@@ -155,6 +174,11 @@ def _today() -> datetime.date:
     return datetime.datetime.now(datetime.UTC).date()
 
 
+def _todays_run(options: argparse.Namespace) -> RunLog:
+    """Not the night's own run, whose stages must not count as done because an update was."""
+    return RunLog(_warehouse(options), f"{_today()}-daytime")
+
+
 def _spark(options: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
@@ -184,7 +208,16 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_nightly_options(command("nightly", _nightly, "data", "warehouse"))
     command("update", _update, "data", "warehouse").add_argument("name", choices=_UPDATES)
-    command("check", _check, "warehouse")
+
+    backfill = command("backfill", _backfill, "data", "warehouse")
+    backfill.add_argument("--first", type=datetime.date.fromisoformat, default=datetime.date.min)
+    backfill.add_argument("--last", type=datetime.date.fromisoformat, default=datetime.date.max)
+
+    models = list(published.MODEL_CHECKS)
+    check = command("check", _check, "warehouse")
+    check.add_argument("--models", nargs="+", choices=models, default=models, metavar="MODEL")
+
+    command("sql", _sql, "warehouse").add_argument("statement")
     command("land", _land, "landing", "warehouse")
 
     stream = command("stream", _stream, "data", "warehouse")
@@ -192,7 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running, say every "5 minutes", once caught up')
     stream.add_argument("--files-per-batch", type=int)
 
-    command("compact", _compact, "warehouse")
+    command("superseded", _superseded, "warehouse")
     return parser
 
 

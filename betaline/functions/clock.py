@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 # Counting from year 1 keeps every count positive, so that whole division floors.
 _EPOCH = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_SECONDS_TO_1970 = 62_135_596_800
 
 
 def seconds(count: Column | int) -> Column:
@@ -22,13 +21,3 @@ def slot_number(moment: Column, slot_seconds: int) -> Column:
 def slot_start(number: Column, slot_seconds: int) -> Column:
     """The moment at which a numbered slot begins."""
     return F.expr(_EPOCH) + seconds(number * slot_seconds)
-
-
-def as_instant(moment: Column) -> Column:
-    """A UTC moment, to the second, as the zoned type that watermarks need."""
-    return F.timestamp_seconds(slot_number(moment, 1) - _SECONDS_TO_1970)
-
-
-def as_utc_moment(instant: Column) -> Column:
-    """The inverse of `as_instant`."""
-    return slot_start(F.unix_seconds(instant) + _SECONDS_TO_1970, 1)

@@ -9,6 +9,23 @@ from betaline.marts.sectors import display_name, with_sector
 from betaline.operators.series import by_symbol
 
 
+def with_stored_beta(closes: DataFrame, volatility: DataFrame) -> DataFrame:
+    """Every close with the mart's `rolling_beta` of its date, or null.
+
+    Both are laid on one timeline per fund, whose one shuffle also serves the windows that follow.
+    """
+    bars = closes.select("symbol", "date", "close", F.lit(True).alias("is_bar"))
+    betas = volatility.select("symbol", "date", "rolling_beta")
+    return (
+        bars.unionByName(betas, allowMissingColumns=True)
+        .repartition("symbol")
+        .groupBy("symbol", "date")
+        .agg(*(F.max(name).alias(name) for name in ("close", "rolling_beta", "is_bar")))
+        .where("is_bar")
+        .drop("is_bar")
+    )
+
+
 def risk_reward_points(
     priced_betas: DataFrame, benchmark: str = market.BENCHMARK, lag: int = market.REWARD_LAG
 ) -> DataFrame:

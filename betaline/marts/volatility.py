@@ -1,5 +1,7 @@
 """The volatility mart: how strongly each fund has moved with the benchmark of late."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -59,14 +61,20 @@ def latest_betas(
     """
     dated = closes.withColumn("previous_date", F.lag("date").over(by_symbol()))
     pairs = pair_with_benchmark(simple_returns(dated), benchmark)
-    recent = top_per_key(pairs, ["symbol"], [F.desc("date")], window)
+    needs_from = F.when(F.count("*") == window, F.min("previous_date")).alias("needs_from")
+    return last_window(pairs, ["symbol"], window, needs_from)
+
+
+def last_window(pairs: DataFrame, series: Sequence[str], window: int, *more: Column) -> DataFrame:
+    """Per series, the last `date` and the `MEASURES` of its last pairs, and `more` aggregates."""
+    recent = top_per_key(pairs, series, [F.desc("date")], window)
     sums = (F.sum(term).alias(name) for name, term in return_terms(*BETA_TERMS).items())
-    summed = recent.groupBy("symbol").agg(
+    summed = recent.groupBy(*series).agg(
         F.max("date").alias("date"),
         F.struct(F.count("*").alias("rows"), *sums).alias("sums"),
-        F.when(F.count("*") == window, F.min("previous_date")).alias("needs_from"),
+        *more,
     )
-    return _with_measures(summed).select("symbol", "date", *MEASURES, "needs_from")
+    return _with_measures(summed).drop("sums")
 
 
 def closes_with_beta(

@@ -35,10 +35,6 @@ class Checks:
             F.lit(self.model).alias("model"), "*", (F.col("violations") == 0).alias("passed")
         )
 
-    def is_complete(self) -> Column:
-        """Whether a row passes the null tests."""
-        return reduce(Column.__and__, (F.col(name).isNotNull() for name in self.not_null))
-
 
 def combine_reports(*reports: DataFrame) -> DataFrame:
     """Several reports as one."""

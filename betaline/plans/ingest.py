@@ -14,7 +14,7 @@ from betaline.operators.checks import require_no_rows, require_rows
 from betaline.plans import tables
 from betaline.session import side_by_side
 from betaline.sources.files import UNREADABLE_LINE, stream_landed_files
-from betaline.sources.warehouse import Warehouse
+from betaline.sources.warehouse import Load, Warehouse
 from betaline.streaming.runner import Flow
 
 log = logging.getLogger(__name__)
@@ -57,8 +57,8 @@ def stage_feed(warehouse: Warehouse, feed: DataFrame, load_id: str) -> tuple[Dat
     """
     staged, quarantined = side_by_side(
         warehouse.spark,
-        lambda: warehouse.append(tables.STAGE, accepted_rows(feed), load_id),
-        lambda: warehouse.append(tables.REJECTED_ROWS, rejected_rows(feed), load_id),
+        lambda: warehouse.append(tables.STAGE, accepted_rows(feed), Load(load_id)),
+        lambda: warehouse.append(tables.REJECTED_ROWS, rejected_rows(feed), Load(load_id)),
     )
     return staged, quarantined
 
@@ -80,7 +80,7 @@ def stage_landed_files(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     files have been loaded.
     """
 
-    def load(lines: DataFrame, load_id: str) -> None:
+    def stage(lines: DataFrame, load: Load) -> None:
         readable = lines.where(F.col(UNREADABLE_LINE).isNull())
         unreadable = lines.where(F.col(UNREADABLE_LINE).isNotNull())
         rejected = rejected_rows(readable).unionByName(
@@ -88,9 +88,9 @@ def stage_landed_files(warehouse: Warehouse, landing_dir: str) -> DataFrame:
         )
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.append(tables.LANDED_STAGE, accepted_rows(readable), load_id),
-            lambda: warehouse.append(tables.REJECTED_LINES, rejected, load_id),
+            lambda: warehouse.append(tables.LANDED_STAGE, accepted_rows(readable), load),
+            lambda: warehouse.append(tables.REJECTED_LINES, rejected, load),
         )
 
     files = stream_landed_files(warehouse.spark, landing_dir)
-    return Flow(warehouse, tables.LANDED_STAGE, files, load).catch_up()
+    return Flow(warehouse, tables.LANDED_STAGE, files, stage).catch_up()

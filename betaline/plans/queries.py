@@ -7,7 +7,8 @@ from betaline.plans.downstream import build_downstream
 from betaline.plans.forecast import import_predictions
 from betaline.plans.inputs import Inputs
 from betaline.plans.nightly import Night
-from betaline.plans.updates import update_volatility
+from betaline.plans.published import inventory, open_warehouse, publish_warehouse
+from betaline.plans.updates import backfill_nights, update_volatility
 from betaline.plans.upstream import build_upstream, publish_volatility
 from betaline.session import materialize
 from betaline.sources.run_log import RunLog
@@ -49,3 +50,20 @@ def volatility_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     closes, sectors = materialize(inputs.closes()), inputs.table("sector_metadata")
     publish_volatility(warehouse, closes, sectors)
     return update_volatility(warehouse, closes, inputs.deliveries(), sectors)
+
+
+def warehouse_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a warehouse, open it in a new session, and list what its tables and views hold."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    sources = map(inputs.table, ("market_data", "sector_metadata", "forecast_feed"))
+    publish_warehouse(RunLog(warehouse), *sources)
+    session = spark.newSession()
+    open_warehouse(session, warehouse.root.path, name=f"{warehouse.name}_reopened")
+    return inventory(session)
+
+
+def nightly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's latest beta as every past night knew it, beside what it became afterwards."""
+    inputs = Inputs(spark, data_dir)
+    feed, sectors = inputs.table("bar_feed"), inputs.table("sector_metadata")
+    return backfill_nights(Warehouse.scratch(spark), feed, sectors)

@@ -3,10 +3,11 @@
 from betaline.marts.bars import BAR_KEY
 from betaline.sources.files import LANDED_FIELDS, UNREADABLE_LINE
 from betaline.sources.inputs import SCHEMAS
-from betaline.sources.warehouse import Table
+from betaline.sources.warehouse import Period, Table
 
 BAR_VALUE_TYPES = "open double, high double, low double, close double, volume bigint"
 BAR_TYPES = f"symbol string, date date, {BAR_VALUE_TYPES}"
+BY_MONTH = ("date", Period.MONTH)
 _BOUNDS = "lower_bound double, upper_bound double"
 
 # stage: typed rows as they were delivered, repeats included
@@ -17,7 +18,7 @@ LANDED_STAGE = Table(
 FRAME_STAGE = Table("stage", "frame_bars", f"download_id bigint, {BAR_TYPES}")
 
 # raw: one bar per symbol and date
-RAW = Table("raw", "market_data", SCHEMAS["market_data"], key=BAR_KEY)
+RAW = Table("raw", "market_data", SCHEMAS["market_data"], key=BAR_KEY, partition=BY_MONTH)
 
 # dimensions
 UNIVERSE = Table("dimensions", "universe", "symbol string, mentions bigint, lists bigint")
@@ -38,6 +39,7 @@ VOLATILITY = Table(
     "rolling_market_variance double, rolling_beta double, weighted_impact double",
     key=BAR_KEY,
     order=("symbol", "date"),
+    partition=BY_MONTH,
 )
 REGIME = Table(
     "marts",
@@ -53,7 +55,9 @@ RISK_REWARD = Table(
     "avg_risk_beta double, total_return_pct double, investment_type string",
     order=("-date", "symbol"),
 )
-PREDICTIONS = Table("marts", "predictions", f"symbol string, date date, forecast double, {_BOUNDS}")
+PREDICTIONS = Table(
+    "marts", "prediction_table", f"symbol string, date date, forecast double, {_BOUNDS}"
+)
 FORECAST_CONE = Table(
     "marts",
     "forecast_combined",
@@ -73,6 +77,16 @@ INTRADAY_BARS = Table(
     "intraday_bars",
     f"symbol string, bar_start timestamp_ntz, {BAR_VALUE_TYPES}, trades bigint, vwap double, "
     "date date",
+    order=("symbol", "bar_start"),
+    partition=("date", Period.DAY),
+)
+NIGHTLY_BETAS = Table(
+    "marts",
+    "nightly_betas",
+    "night date, symbol string, date date, rolling_beta double, weighted_impact double, "
+    "final_beta double",
+    order=("symbol",),
+    partition=("night", Period.DAY),
 )
 
 # models

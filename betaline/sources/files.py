@@ -1,9 +1,10 @@
 """Text files that people and feeds drop off: the sector file and dated folders of bars."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from betaline.sources.inputs import SCHEMAS
+from betaline.operators.columns import with_columns_once
 
 UNREADABLE_LINE = "unreadable_line"
 LANDED_FIELDS = (
@@ -11,31 +12,76 @@ LANDED_FIELDS = (
     "open string, high string, low string, close string, volume string"
 )
 
-# RFC 4180 with a header: a quote is escaped by doubling it, and a quoted value may span lines.
-CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# RFC 4180 with a header: a quote is escaped by doubling it.
+CSV_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
+
+_LINE_BREAKS = {"\n": r"\n", "\r": r"\r"}
 
 
 def read_sector_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read the sector CSV. It is kept by hand, so a malformed line is an error to be fixed."""
-    reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST", enforceSchema="false")
-    return reader.schema(SCHEMAS["sector_metadata"]).csv(path)
+    """Read the sector CSV. It is kept by hand, so a malformed line is an error to be fixed.
+
+    An empty name or weight is null. A symbol is null only if it is left out: `""` is a value.
+    """
+    # With a null marker that no file holds, Spark tells a quoted empty field from an absent one.
+    options = {"multiLine": "true", "nullValue": "\0", "mode": "FAILFAST", "enforceSchema": "false"}
+    reader = spark.read.schema("symbol string, sector_name string, approx_weight_pct string")
+    return reader.options(**CSV_DIALECT, **options).csv(path).withColumns(
+        {
+            "sector_name": F.nullif("sector_name", F.lit("")),
+            "approx_weight_pct": F.nullif("approx_weight_pct", F.lit("")).cast("double"),
+        }
+    )
 
 
 def stream_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stream the `*.csv` and `*.json` bar files under `<landing_dir>/fetch_date=<day>/`.
 
-    Values stay text. A line that cannot be split into fields is kept in `UNREADABLE_LINE`.
+    Each line is one record, so a broken line costs no other, and large files split over tasks. In
+    CSV, values are therefore written as `on_one_line` gives them. Values stay text. A line that
+    cannot be split into fields is kept in `UNREADABLE_LINE`.
     """
+    fields = f"{LANDED_FIELDS}, {UNREADABLE_LINE} string"
+    lenient = {"columnNameOfCorruptRecord": UNREADABLE_LINE}
 
-    def stream(file_format: str, **options: str) -> DataFrame:
+    def stream(extension: str, file_format: str, schema: str) -> DataFrame:
         return (
-            spark.readStream.schema(f"{LANDED_FIELDS}, {UNREADABLE_LINE} string, fetch_date date")
-            .options(**options, pathGlobFilter=f"*.{file_format}")
-            .option("columnNameOfCorruptRecord", UNREADABLE_LINE)
+            spark.readStream.schema(f"{schema}, fetch_date date")
+            .options(**lenient, pathGlobFilter=f"*.{extension}")
             # By default a file is ignored if it was modified a week before the newest one.
             .option("maxFileAge", "36500d")
             .load(landing_dir, format=file_format)
-            .withColumn("source_format", F.lit(file_format))
+            .withColumn("source_format", F.lit(extension))
         )
 
-    return stream("csv", **CSV_DIALECT).unionByName(stream("json"))
+    line, record = F.col("value"), F.col("record")
+    row_id, *texts = StructType.fromDDL(LANDED_FIELDS).names
+    unquoted = F.replace(line, F.lit('"'))
+    has_open_quote = (F.length(line) - F.length(unquoted)) % 2 == 1
+    header = ",".join([row_id, *texts])
+    lines = stream("csv", "text", "value string").where(~unquoted.isin(header, ""))
+    parsed = with_columns_once(lines, {"record": F.from_csv(line, fields, CSV_DIALECT | lenient)})
+    return parsed.select(
+        record[row_id].alias(row_id),
+        *(_with_line_breaks(record[name]).alias(name) for name in texts),
+        F.when(has_open_quote | record[UNREADABLE_LINE].isNotNull(), line).alias(UNREADABLE_LINE),
+        "fetch_date",
+        "source_format",
+    ).unionByName(stream("json", "json", fields))
+
+
+def on_one_line(value: Column) -> Column:
+    r"""A value for a landed CSV file: backslashes doubled, and line breaks as `\n` and `\r`."""
+    for plain, written in {"\\": "\\\\", **_LINE_BREAKS}.items():
+        value = F.replace(value, F.lit(plain), F.lit(written))
+    return value
+
+
+def _with_line_breaks(value: Column) -> Column:
+    def restore(part: Column) -> Column:
+        for plain, written in _LINE_BREAKS.items():
+            part = F.replace(part, F.lit(written), F.lit(plain))
+        return part
+
+    restored = F.array_join(F.transform(F.split(value, r"\\\\"), restore), "\\")
+    return F.when(value.contains("\\"), restored).otherwise(value)

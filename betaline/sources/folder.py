@@ -1,5 +1,6 @@
 """A folder on any file system that Spark can reach: local disk, HDFS or an object store."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -32,13 +33,19 @@ class Folder:
         return self
 
     def write_note(self, name: str, text: str = "") -> None:
-        """Create or overwrite a small text file."""
-        file_system, file = (self / name)._locate()
-        stream = file_system.create(file, True)
+        """Create or overwrite a small text file. A draft is renamed, so none is seen in part."""
+        folder = self.qualified()
+        file_system, draft = (folder / f".{name}.{uuid.uuid4().hex}")._locate()
+        stream = file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        rename = self._hadoop("Options$Rename")
+        overwrite = self.spark.sparkContext._gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(draft.toUri(), file_system.getConf())
+        context.rename(draft, (folder / name)._locate()[1], overwrite)
 
     def read_note(self, name: str) -> str | None:
         """The content of a small text file, or None if there is no such file."""
@@ -61,6 +68,9 @@ class Folder:
         file_system.deleteOnExit(path)
         return child
 
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     def _locate(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,113 +1,146 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables, partitioned by time, that change all at once or not at all.
 
-Overwriting a Parquet folder deletes it first, so a job that stops halfway loses the table, and a
-job cannot write the table that it reads. Here every write goes to a new folder, which counts only
-once a marker file names it. Earlier folders are left alone, so running readers are never
-disturbed; `Warehouse.superseded` lists them for the storage's retention policy.
+Spark's own overwrite deletes before it writes, so a job that stops halfway loses rows. Here Spark
+writes the partitions that change into a new folder, and one small note, swapped atomically, names
+the folders that make up the table. Reading is a plain scan of those. Earlier folders are left
+alone, so running readers are never disturbed; `Warehouse.superseded` lists them for clean-up.
 
 Each table is meant to have one writer at a time. The jobs know only this class, so it is the one
 place to change on a cluster that has a transactional table format.
 """
 
-import re
+import json
 import uuid
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
+from enum import IntEnum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from betaline.operators.changes import DELETED, apply_changes
-from betaline.operators.ranking import first_per_key
 from betaline.session import scratch_folder
 from betaline.sources.folder import Folder
 
-_VERSION = "_version"
-_MARKERS = "_committed"
-_SNAPSHOTS = ("replace", "compact")
+# Appends add a folder to each partition that they touch, until it has so many and is rewritten.
+MAX_FOLDERS_PER_PARTITION = 16
+
+_NOTE = "_current"
+_PERIOD = "period"
+
+
+class Period(IntEnum):
+    """The time that a partition spans, as the length of its name: 2025-06, 2025-06-20T14."""
+
+    MONTH = 7
+    DAY = 10
+    HOUR = 13
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its layer, DDL schema, merge key and sort order (`-date` is descending)."""
+    """A stored table: its layer, DDL schema, merge key, sort order and partitioning.
+
+    `partition` is a time column, which must be part of any key, and a period. The order (`-date`
+    is descending) then holds within each partition.
+    """
 
     layer: str
     name: str
     schema: str
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    partition: tuple[str, Period] | None = None
+
+    def period(self) -> Column:
+        """The name of a row's partition."""
+        column, period = self.partition
+        name = F.translate(F.substring(F.col(column).cast("string"), 1, period.value), " ", "T")
+        return F.coalesce(name, F.lit("undated"))
+
+
+class Load(NamedTuple):
+    """What a write delivers: a named load, or the numbered batch of the stream with this id."""
 
+    source: str
+    batch: int | None = None
 
-class _Write(NamedTuple):
-    """The parts of a written folder's name. `kind` is the method that wrote it."""
 
-    version: str
-    kind: str
-    attempt: str
-    load_id: str
+class ForeignStreamError(RuntimeError):
+    """A stream is about to feed a table that another checkpoint has fed."""
 
-    @property
-    def name(self) -> str:
-        return "-".join(self)
+
+@dataclass
+class _State:
+    version: int = 0
+    folders: list[str] = field(default_factory=list)
+    loads: dict[str, int | None] = field(default_factory=dict)
+
+    def has_taken(self, load: Load | None) -> bool:
+        if load is None or load.batch is None:
+            return load is not None and load.source in self.loads
+        if others := self.loads.keys() - {load.source}:
+            raise ForeignStreamError(
+                f"The table was fed by {min(others)}, not by the stream {load.source}. "
+                "Restore that stream's checkpoint, or start over in a new warehouse."
+            )
+        return self.loads.get(load.source, -1) >= load.batch
+
+    def folders_of(self, periods: Collection[str]) -> list[str]:
+        return [folder for folder in self.folders if _period_of(folder) in periods]
 
 
 class Warehouse:
     """The tables under one root folder, visible to SQL as `<name>_<layer>.<table>`.
 
-    Any write may carry a `load_id`. It is skipped if the table has taken that load since it was
-    last replaced, so a job can be retried without counting anything twice.
+    Any write may carry a `Load`. It is skipped if the table has taken that load since it was last
+    replaced, so a job can be retried without counting anything twice.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, name: str = "market", merges_per_snapshot: int = 16
-    ):
+    def __init__(self, spark: SparkSession, root: str, name: str = "market"):
         self.spark = spark
         self.root = Folder(spark, root).qualified()
         self.name = name
-        self.merges_per_snapshot = merges_per_snapshot
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch space; it lasts as long as the application."""
-        return cls(spark, scratch_folder(spark).path, name="scratch")
+        return cls(spark, scratch_folder(spark).path, name=f"scratch_{uuid.uuid4().hex[:8]}")
 
     def catalog_name(self, table: Table) -> str:
         """The name under which SQL finds a table that `create` has declared."""
         return f"{self.name}_{table.layer}.{table.name}"
 
     def create(self, *tables: Table) -> None:
-        """Declare namespaces and typed tables in the catalog, unless they exist.
-
-        SQL sees a table as it was last replaced or compacted.
-        """
+        """Declare namespaces and typed tables in the catalog. SQL then sees every write at once."""
         for table in tables:
-            snapshots = (write.name for write in self._live(table) if write.kind in _SNAPSHOTS)
-            location = (self._folder(table) / next(snapshots, "empty")).make()
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.name}_{table.layer} "
                 f"LOCATION {_quoted(self.root / table.layer)}"
             )
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({table.schema}) "
-                f"USING parquet LOCATION {_quoted(location)}"
-            )
+            self._declare(table, self._state(table), if_absent=True)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now, empty if never written. Later writes do not alter the result."""
-        live = self._live(table)
-        rows = self._scan(table, [write for write in live if write.kind != "merge"])
-        merges = [write for write in live if write.kind == "merge"]
-        if not merges:
-            return rows
-        changes = self._scan(table, merges, _change_schema(table))
-        if len(merges) > 1:
-            changes = first_per_key(changes, table.key, [F.desc(_VERSION)])
-        return apply_changes(rows, changes, table.key)
-
-    def replace(self, table: Table, rows: DataFrame, load_id: str = "") -> DataFrame:
+    def has(self, table: Table) -> bool:
+        """Whether the table has ever been written."""
+        return self._state(table).version > 0
+
+    def read(self, table: Table, periods_of: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, empty if never written. Later writes do not alter the result.
+
+        Given `periods_of`, only the partitions into which those rows would fall are opened.
+        """
+        state = self._state(table)
+        whole = periods_of is None
+        return self._scan(table, state.folders if whole else _touched(table, state, periods_of))
+
+    def replace(self, table: Table, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Make `rows` the table's whole content, in its sort order, and return the stored table."""
-        self._write_snapshot(table, rows, "replace", load_id)
+        state = self._state(table)
+        if not state.has_taken(load):
+            self._commit(table, _State(state.version), self._write(table, state, rows), [], load)
         return self.read(table)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -115,94 +148,142 @@ class Warehouse:
         self.create(table)
         return self.replace(table, rows)
 
-    def append(self, table: Table, rows: DataFrame, load_id: str = "") -> DataFrame:
-        """Add `rows` to a table that takes no merges, and return them as stored."""
-        return self._scan(table, [self._write(table, rows, "append", load_id)])
-
-    def merge(self, table: Table, changes: DataFrame, load_id: str = "") -> DataFrame:
-        """Insert, update and delete by key, and return the stored changes.
-
-        `changes` holds one row per key; a true `DELETED` column marks the deletions. Only the
-        changes are written, so a merge costs what they cost, not what the table does. Every so
-        often the table is compacted.
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall into, and keep the others."""
+        state = self._state(table)
+        written = self._write(table, state, rows)
+        self._commit(table, state, written, state.folders_of({*map(_period_of, written)}))
+
+    def append(self, table: Table, rows: DataFrame, load: Load | None = None) -> DataFrame:
+        """Add `rows` to the table, and return them with its columns."""
+        state = self._state(table)
+        if state.has_taken(load):
+            return _conform(rows, table.schema)
+        written = self._write(table, state, rows)
+        sizes = Counter(map(_period_of, state.folders + written))
+        crowded = {period for period, size in sizes.items() if size > MAX_FOLDERS_PER_PARTITION}
+        full = state.folders_of(crowded)
+        folded = self._write(table, state, self._scan(table, full)) if full else []
+        self._commit(table, state, folded + written, full, load)
+        return self._scan(table, written)
+
+    def merge(self, table: Table, changes: DataFrame) -> DataFrame:
+        """Insert, update and delete by key, rewriting only the partitions that this touches.
+
+        `changes` holds one row per key; a true `DELETED` column marks the deletions. Returns the
+        inserted and updated rows.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        live = self._live(table)
-        if not live:
-            return self.append(table, changes.where(~F.col(DELETED)), load_id)
-        write = self._write(table, changes, "merge", load_id)
-        if len(live) >= self.merges_per_snapshot:
-            self.compact(table)
-        return self._scan(table, [write])
-
-    def compact(self, table: Table) -> None:
-        """Fold appended and merged rows into one snapshot."""
-        if any(write.kind not in _SNAPSHOTS for write in self._live(table)):
-            self._write_snapshot(table, self.read(table), "compact")
-
-    def replace_partitions(self, table: Table, rows: DataFrame, by: str) -> DataFrame:
-        """Replace the partitions that `rows` has values for, keep the others, and return them all.
-
-        This is Spark's dynamic overwrite, in a plain folder that takes no other kind of write. It
-        suits derived tables, which a rerun can repair.
+        state = self._state(table)
+        if not state.folders:
+            return self.append(table, changes.where(~F.col(DELETED)))
+        changes = self._stage(table, state, _conform(changes, f"{table.schema}, {DELETED} boolean"))
+        self._rewrite(table, state, changes, lambda old: apply_changes(old, changes, table.key))
+        return changes.where(~F.col(DELETED)).drop(DELETED)
+
+    def accumulate(
+        self,
+        table: Table,
+        rows: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
+        load: Load | None = None,
+    ) -> DataFrame:
+        """Fold `rows` into a table of aggregates, and return them as `reduce` sums them up alone.
+
+        `reduce` makes one row per key out of rows with the table's columns, in any grouping.
         """
-        path = self._folder(table).path
-        writer = _conform(rows, table.schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy=by)
-        return self.spark.read.schema(table.schema).parquet(path)
+        state = self._state(table)
+        if not state.folders or state.has_taken(load):
+            return self.append(table, reduce(rows), load)
+        arrived = self._stage(table, state, _conform(reduce(rows), table.schema))
+        self._rewrite(table, state, arrived, lambda old: reduce(old.union(arrived)), load)
+        return arrived
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders of earlier snapshots and abandoned writes, which no new reader will open.
-
-        The latest load is spared even once compacted, as a stopped job may come back for it.
-        """
-        folder = self._folder(table)
-        loads = [write for write in self._live(table, since=("replace",)) if write.load_id]
-        needed = [write.name for write in loads[-1:] + self._live(table)]
-        older = [name for name in folder.names("[0-9]*") if needed and name < needed[-1]]
-        return [(folder / name).path for name in older if name not in needed]
+        """The folders of replaced partitions and abandoned writes, which no new reader opens."""
+        state, folder, unused = self._state(table), self._folder(table), []
+        in_use = {name.partition("/")[0] for name in state.folders}
+        for write in folder.names("[0-9]*"):
+            if write in in_use:
+                partitions = (f"{write}/{name}" for name in (folder / write).names(f"{_PERIOD}=*"))
+                unused += [name for name in partitions if name not in state.folders]
+            elif int(write.partition("-")[0]) <= state.version:
+                unused.append(write)
+        return [(folder / name).path for name in unused]
 
     def _folder(self, table: Table) -> Folder:
         return self.root / table.layer / table.name
 
-    def _live(self, table: Table, since: tuple[str, ...] = _SNAPSHOTS) -> list[_Write]:
-        """The last write of such a kind and those committed after it, oldest first."""
-        writes = [_Write(*name.split("-", 3)) for name in (self._folder(table) / _MARKERS).names()]
-        starts = [at for at, write in enumerate(writes) if write.kind in since]
-        return writes[max(starts, default=0) :]
+    def _state(self, table: Table) -> _State:
+        return _State(**json.loads(self._folder(table).read_note(_NOTE) or "{}"))
 
-    def _scan(self, table: Table, writes: list[_Write], schema: str | None = None) -> DataFrame:
-        if not writes:
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
             fields = StructType.fromDDL(table.schema)
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
             # The limit tells Spark that there are no rows, so it drops joins and unions with them.
             return self.spark.range(0).select(*nulls).limit(0)
-        paths = [(self._folder(table) / write.name).path for write in writes]
-        return self.spark.read.schema(schema or table.schema).parquet(*paths)
-
-    def _write_snapshot(self, table: Table, rows: DataFrame, kind: str, load_id: str = "") -> None:
-        if table.order:
-            rows = rows.orderBy(*(F.desc(c[1:]) if c[0] == "-" else c for c in table.order))
-        snapshot = self._folder(table) / self._write(table, rows, kind, load_id).name
-        name = self.catalog_name(table)
+        paths = [(self._folder(table) / name).path for name in folders]
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def _stage(self, table: Table, state: _State, rows: DataFrame) -> DataFrame:
+        """Compute rows once, into a folder that is never part of the table."""
+        path = (self._folder(table) / _new_name(state)).path
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _rewrite(
+        self,
+        table: Table,
+        state: _State,
+        changes: DataFrame,
+        changed: Callable[[DataFrame], DataFrame],
+        load: Load | None = None,
+    ) -> None:
+        touched = _touched(table, state, changes)
+        written = self._write(table, state, changed(self._scan(table, touched)))
+        self._commit(table, state, written, touched, load)
+
+    def _write(self, table: Table, state: _State, rows: DataFrame) -> list[str]:
+        """Write rows that do not count yet, and return their folders."""
+        name, rows = _new_name(state), _conform(rows, table.schema)
+        folder = self._folder(table) / name
+        order = [F.desc(column[1:]) if column[0] == "-" else column for column in table.order]
+        if not table.partition:
+            (rows.orderBy(*order) if order else rows).write.parquet(folder.path)
+            return [name]
+        # Rebalancing gathers each partition's rows, and splits those too large for one task.
+        gathered = rows.withColumn(_PERIOD, table.period()).hint("rebalance", _PERIOD)
+        ordered = gathered.sortWithinPartitions(_PERIOD, *(order or table.key))
+        ordered.write.parquet(folder.path, partitionBy=_PERIOD)
+        return [f"{name}/{partition}" for partition in folder.names(f"{_PERIOD}=*")]
+
+    def _commit(
+        self,
+        table: Table,
+        state: _State,
+        added: list[str],
+        removed: list[str],
+        load: Load | None = None,
+    ) -> None:
+        folders = sorted({*state.folders, *added}.difference(removed))
+        state = _State(state.version + 1, folders, state.loads | dict([load] if load else []))
+        self._folder(table).write_note(_NOTE, json.dumps(asdict(state)))
+        self._declare(table, state, if_absent=False)
+
+    def _declare(self, table: Table, state: _State, if_absent: bool) -> None:
+        """The location is a glob of the folders, so SQL too sees a write all at once."""
+        name, folder = self.catalog_name(table), self._folder(table)
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(snapshot)}")
-
-    def _write(self, table: Table, rows: DataFrame, kind: str, load_id: str) -> _Write:
-        if not re.fullmatch(r"[\w.-]*", load_id):
-            raise ValueError(f"A load id is part of a folder's name, so it cannot be {load_id!r}.")
-        folder, earlier = self._folder(table), self._live(table, since=("replace",))
-        for write in earlier:
-            if load_id and write.load_id == load_id:
-                return write
-        version = int(earlier[-1].version) + 1 if earlier else 1
-        write = _Write(f"{version:010d}", kind, uuid.uuid4().hex[:8], load_id)
-        schema = _change_schema(table) if kind == "merge" else table.schema
-        stored = _conform(rows.withColumn(_VERSION, F.lit(version)), schema)
-        stored.write.parquet((folder / write.name).path)
-        (folder / _MARKERS).write_note(write.name)
-        return write
+            statement = f"ALTER TABLE {name} SET"
+        elif if_absent:
+            statement = f"CREATE TABLE {name} ({table.schema}) USING parquet"
+        else:
+            return
+        glob = "{" + ",".join(state.folders) + "}"
+        location = folder / glob if state.folders else (folder / "empty").make()
+        self.spark.sql(f"{statement} LOCATION {_quoted(location)}")
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
@@ -211,15 +292,26 @@ def publish_view(name: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def _touched(table: Table, state: _State, rows: DataFrame) -> list[str]:
+    """The folders of the partitions that rows fall into. The calendar bounds what is collected."""
+    if not table.partition or not state.folders:
+        return state.folders
+    return state.folders_of({name for (name,) in rows.select(table.period()).distinct().collect()})
+
+
+def _period_of(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
+def _new_name(state: _State) -> str:
+    return f"{state.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the declared columns and types; a missing column is an error."""
     declared = StructType.fromDDL(schema)
     return rows.select(*declared.names).to(declared)
 
 
-def _change_schema(table: Table) -> str:
-    return f"{table.schema}, {DELETED} boolean, {_VERSION} bigint"
-
-
 def _quoted(folder: Folder) -> str:
     return "'" + folder.path.replace("\\", "\\\\").replace("'", "\\'") + "'"

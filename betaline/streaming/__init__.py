@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as bars and trades land.
 
 Their results do not depend on arrival order, batch sizes or restarts. A correction or a copy may
-come at any time, so no watermark could ever clear a state store of single bars or trades. That
-memory is kept in Parquet tables instead, of which a batch takes up only the keys that it touches.
+come at any time, so no watermark could ever clear a state store. That memory is kept in Parquet
+tables instead, partitioned by time, of which a batch opens only the partitions that it touches.
 """

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from betaline.ingest.feed import DELIVERY_ORDER, accepted_rows, parse_feed, rejected_rows
 from betaline.market import BENCHMARK
-from betaline.marts.bars import BAR_KEY
-from betaline.marts.restatement import affected_funds, needed_closes
+from betaline.marts.bars import BAR_KEY, BAR_VALUES
 from betaline.marts.volatility import latest_betas, with_impact
 from betaline.operators.changes import DELETED
 from betaline.operators.series import on_dates_of
 from betaline.quality.feed import arrival_counts, repeat_counts
 from betaline.session import side_by_side
-from betaline.sources.warehouse import Table, Warehouse
+from betaline.sources.warehouse import Load, Warehouse
 from betaline.streaming import tables
 from betaline.streaming.runner import Flow
 
@@ -20,11 +19,12 @@ from betaline.streaming.runner import Flow
 def bar_flow(warehouse: Warehouse, feed: DataFrame) -> Flow:
     """Keep the newest delivery of every bar in a table, and quarantine the rejected rows."""
 
-    def upsert(batch: DataFrame, load_id: str) -> None:
+    def upsert(batch: DataFrame, load: Load) -> None:
+        deliveries = _deliveries(batch, *BAR_VALUES)
         side_by_side(
             warehouse.spark,
-            lambda: _merge_deliveries(warehouse, tables.BARS, accepted_rows(batch), load_id),
-            lambda: warehouse.append(tables.REJECTED_BARS, rejected_rows(batch), load_id),
+            lambda: warehouse.accumulate(tables.BARS, deliveries, _newest, load),
+            lambda: warehouse.append(tables.REJECTED_BARS, rejected_rows(batch), load),
         )
 
     return Flow(warehouse, tables.BARS, feed, upsert)
@@ -33,15 +33,24 @@ def bar_flow(warehouse: Warehouse, feed: DataFrame) -> Flow:
 def beta_flow(
     warehouse: Warehouse, feed: DataFrame, sectors: DataFrame, benchmark: str = BENCHMARK
 ) -> Flow:
-    """Keep each fund's latest beta current, restating only the funds that a batch can affect."""
-
-    def restate(batch: DataFrame, load_id: str) -> None:
-        moved = _merge_deliveries(warehouse, tables.CLOSES, accepted_rows(batch), load_id)
-        closes = warehouse.read(tables.CLOSES)
-        windows = _standing_windows(warehouse.read(tables.LATEST_BETAS), moved, benchmark)
-        affected = affected_funds(closes, moved, benchmark).join(windows, "symbol", "left")
-        funds = warehouse.replace(tables.RESTATED_FUNDS, affected)
-        betas = latest_betas(needed_closes(closes, funds, benchmark), benchmark)
+    """Keep each fund's latest beta current.
+
+    Only the funds that a batch can affect are restated, from the months that their windows span.
+    """
+
+    def restate(batch: DataFrame, load: Load) -> None:
+        moved = warehouse.accumulate(tables.CLOSES, _deliveries(batch, "close"), _newest, load)
+        market_moves = moved.where(F.col("symbol") == benchmark)
+        _, funds = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.accumulate(tables.BENCHMARK_CLOSES, market_moves, _newest, load),
+            lambda: _funds_to_restate(warehouse, moved, benchmark),
+        )
+        months = F.sequence(F.trunc("needs_from", "month"), "last_date", F.expr("INTERVAL 1 MONTH"))
+        closes = warehouse.read(tables.CLOSES, funds.select(F.explode(months).alias("date")))
+        needed = closes.join(funds, "symbol").where(F.col("date") >= F.col("needs_from"))
+        market = warehouse.read(tables.BENCHMARK_CLOSES)
+        betas = latest_betas(needed.select(*market.columns).union(market), benchmark)
         # A correction to null can take away a fund's only pair, and its row with it.
         changes = with_impact(funds.select("symbol").join(betas, "symbol", "left"), sectors)
         warehouse.merge(tables.LATEST_BETAS, changes.withColumn(DELETED, F.isnull("date")))
@@ -57,11 +66,11 @@ def feed_quality_flow(warehouse: Warehouse, feed: DataFrame) -> Flow:
     is added to the stored counts.
     """
 
-    def recount(batch: DataFrame, load_id: str) -> None:
-        earlier = warehouse.read(tables.DELIVERIES).where(F.col("load_id") != load_id)
-        tagged = parse_feed(batch).withColumn("load_id", F.lit(load_id))
-        arrived = warehouse.append(tables.DELIVERIES, tagged, load_id)
+    def recount(batch: DataFrame, load: Load) -> None:
+        tagged = parse_feed(batch).withColumn("batch", F.lit(load.batch))
+        arrived = warehouse.append(tables.DELIVERIES, tagged, load)
         accepted = arrived.dropna(subset=BAR_KEY)
+        earlier = warehouse.read(tables.DELIVERIES, accepted).where(F.col("batch") < load.batch)
         touched = _same_bars(earlier, accepted)
 
         entries = stored = warehouse.read(tables.FEED_QUALITY)
@@ -73,23 +82,24 @@ def feed_quality_flow(warehouse: Warehouse, feed: DataFrame) -> Flow:
         ):
             entries = entries.unionByName(part, allowMissingColumns=True)
         totals = (F.zeroifnull(F.sum(name)).alias(name) for name in stored.columns[1:])
-        warehouse.replace(tables.FEED_QUALITY, entries.groupBy("fetch_date").agg(*totals), load_id)
+        warehouse.replace(tables.FEED_QUALITY, entries.groupBy("fetch_date").agg(*totals), load)
 
     return Flow(warehouse, tables.FEED_QUALITY, feed, recount)
 
 
-def _merge_deliveries(
-    warehouse: Warehouse, table: Table, accepted: DataFrame, load_id: str
-) -> DataFrame:
-    """Let deliveries compete with the stored winners of their bars, and return the new winners."""
-    stored = _same_bars(warehouse.read(table), accepted)
-    rivals = accepted.withColumn("deliveries", F.lit(1)).select(*stored.columns).union(stored)
-    values = stored.drop(*BAR_KEY, *DELIVERY_ORDER, "deliveries").columns
-    winners = rivals.groupBy(*BAR_KEY).agg(
+def _deliveries(batch: DataFrame, *values: str) -> DataFrame:
+    accepted = accepted_rows(batch).select(*BAR_KEY, *DELIVERY_ORDER, *values)
+    return accepted.withColumn("deliveries", F.lit(1))
+
+
+def _newest(deliveries: DataFrame) -> DataFrame:
+    """Each bar's newest delivery, with the count of all."""
+    values = deliveries.drop(*BAR_KEY, *DELIVERY_ORDER, "deliveries").columns
+    winners = deliveries.groupBy(*BAR_KEY).agg(
         F.max(F.struct(*DELIVERY_ORDER, *values)).alias("newest"),
         F.sum("deliveries").alias("deliveries"),
     )
-    return warehouse.merge(table, winners.select(*BAR_KEY, "newest.*", "deliveries"), load_id)
+    return winners.select(*BAR_KEY, "newest.*", "deliveries")
 
 
 def _same_bars(stored: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -97,12 +107,39 @@ def _same_bars(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     return on_dates_of(stored, accepted).join(keys, list(BAR_KEY), "left_semi")
 
 
-def _standing_windows(latest: DataFrame, moved: DataFrame, benchmark: str) -> DataFrame:
+def _funds_to_restate(warehouse: Warehouse, moved: DataFrame, benchmark: str) -> DataFrame:
+    """Extend each fund's stored span of dates, and return the funds that `moved` closes affect.
+
+    A move of the benchmark affects all that had not ended by then. Closes before a fund's
+    `needs_from` cannot be part of its new window.
+    """
+    is_benchmark, date = F.col("symbol") == benchmark, F.col("date")
+    market_moved_on = moved.where(is_benchmark).select(F.min(date)).scalar()
+    arrivals = moved.where(~is_benchmark).select(
+        "symbol", date.alias("first_date"), date.alias("last_date"), F.lit(True).alias("moved")
+    )
+    is_affected = F.col("moved") | (F.col("last_date") >= market_moved_on)
+    spans = (
+        warehouse.read(tables.FUND_SPANS)
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("symbol")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.max("moved").alias("moved"),
+        )
+        .join(_standing_windows(warehouse, moved, benchmark), "symbol", "left")
+        .withColumn("needs_from", F.when(is_affected, F.coalesce("needs_from", "first_date")))
+    )
+    return warehouse.replace(tables.FUND_SPANS, spans).dropna(subset="needs_from")
+
+
+def _standing_windows(warehouse: Warehouse, moved: DataFrame, benchmark: str) -> DataFrame:
     """Where the stored windows begin, for the funds whose new window cannot begin earlier.
 
     Only a null close, the fund's or the benchmark's, takes a pair of returns out of a window.
     """
     voided = moved.where(F.col("close").isNull()).select("symbol").distinct()
     market_voids = voided.where(F.col("symbol") == benchmark).select(F.count("*")).scalar()
-    standing = latest.where(market_voids == 0).join(voided, "symbol", "left_anti")
-    return standing.select("symbol", "needs_from")
+    standing = warehouse.read(tables.LATEST_BETAS).where(market_voids == 0)
+    return standing.join(voided, "symbol", "left_anti").select("symbol", "needs_from")

@@ -1,40 +1,43 @@
 """Running a stream into the warehouse."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from betaline.sources.warehouse import Table, Warehouse
+from betaline.sources.warehouse import Load, Table, Warehouse
 
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream, the table that it keeps current, and how it stores a batch under a load id.
+    """A stream, the table that it keeps current, and how it stores a batch.
 
-    After a stop the last batch comes again with the same id, so each write of `write_batch` must
-    either be harmless to repeat or carry that id.
+    After a stop the last batch comes again as the same `Load`, so each write of `write_batch` must
+    either be harmless to repeat or carry that load. Loads name the checkpoint's stream id, so a
+    table that counts them refuses a stream that has lost its checkpoint.
     """
 
     warehouse: Warehouse
     table: Table
     rows: DataFrame
-    write_batch: Callable[[DataFrame, str], None]
+    write_batch: Callable[[DataFrame, Load], None]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint in the warehouse.
 
         The stream ends when it has caught up, unless it is to run `every` so often ("1 minute").
         """
+        checkpoint = self.warehouse.root / "_streams" / self.table.name
+
+        def write(batch: DataFrame, number: int) -> None:
+            stream_id = json.loads(checkpoint.read_note("metadata"))["id"]
+            self.write_batch(batch, Load(stream_id, number))
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", (self.warehouse.root / "_streams" / self.table.name).path)
-            .trigger(**trigger)
-            .foreachBatch(lambda batch, number: self.write_batch(batch, f"batch_{number}"))
-            .start()
-        )
+        writer = self.rows.writeStream.option("checkpointLocation", checkpoint.path)
+        return writer.trigger(**trigger).foreachBatch(write).start()
 
     def catch_up(self) -> DataFrame:
         """Process whatever has landed since the last run, and return the table."""

@@ -1,27 +1,41 @@
 """The tables that the streaming jobs keep, all in the `live` layer."""
 
 from betaline.marts.bars import BAR_KEY
-from betaline.plans.tables import BAR_TYPES, BAR_VALUE_TYPES, REJECTED_ROWS, VOLATILITY
+from betaline.plans.tables import BAR_TYPES, BAR_VALUE_TYPES, BY_MONTH, REJECTED_ROWS, VOLATILITY
 from betaline.sources.inputs import SCHEMAS
-from betaline.sources.warehouse import Table
+from betaline.sources.warehouse import Period, Table
 
 FUND_WINDOW = ("symbol", "window_start")
 
 _DELIVERY = "fetched_at timestamp_ntz, row_id bigint, deliveries bigint"
 _TRADE = "trade_id bigint, symbol string, traded_at timestamp_ntz, price double, shares bigint"
 _WINDOW = "symbol string, window_start timestamp_ntz"
+_PRICED_AT = "struct<traded_at: timestamp_ntz, trade_id: bigint, price: double>"
+_BY_WINDOW = ("window_start", Period.HOUR)
+_BY_TRADE = ("traded_at", Period.HOUR)
 
 # from the bar feed
-BARS = Table("live", "bars", f"{BAR_TYPES}, {_DELIVERY}", BAR_KEY)
-REJECTED_BARS = Table("live", "rejected_bars", REJECTED_ROWS.schema)
-CLOSES = Table("live", "closes", f"symbol string, date date, close double, {_DELIVERY}", BAR_KEY)
+BARS = Table("live", "bars", f"{BAR_TYPES}, {_DELIVERY}", BAR_KEY, partition=BY_MONTH)
+REJECTED_BARS = Table(
+    "live", "rejected_bars", REJECTED_ROWS.schema, partition=("fetched_at", Period.DAY)
+)
+CLOSES = Table(
+    "live",
+    "closes",
+    f"symbol string, date date, close double, {_DELIVERY}",
+    BAR_KEY,
+    partition=BY_MONTH,
+)
+BENCHMARK_CLOSES = Table("live", "benchmark_closes", CLOSES.schema, BAR_KEY)
+FUND_SPANS = Table(
+    "live", "fund_spans", "symbol string, first_date date, last_date date, needs_from date"
+)
 LATEST_BETAS = Table("live", "latest_betas", f"{VOLATILITY.schema}, needs_from date", ("symbol",))
-RESTATED_FUNDS = Table("live", "last_restated_funds", "symbol string, needs_from date")
 DELIVERIES = Table(
     "live",
     "deliveries",
-    "load_id string, row_id bigint, fetched_at timestamp_ntz, symbol string, date date, "
-    "close double",
+    "batch bigint, row_id bigint, fetched_at timestamp_ntz, symbol string, date date, close double",
+    partition=BY_MONTH,
 )
 FEED_QUALITY = Table(
     "live",
@@ -31,9 +45,9 @@ FEED_QUALITY = Table(
 )
 
 # the trades that each flow has counted; a ledger of its own lets it start and stop by itself
-MINUTE_LEDGER = Table("live", "minute_bar_trades", _TRADE)
-SWING_LEDGER = Table("live", "swing_alert_trades", _TRADE)
-TURNOVER_LEDGER = Table("live", "turnover_trades", _TRADE)
+MINUTE_LEDGER = Table("live", "minute_bar_trades", _TRADE, partition=_BY_TRADE)
+SWING_LEDGER = Table("live", "swing_alert_trades", _TRADE, partition=_BY_TRADE)
+TURNOVER_LEDGER = Table("live", "turnover_trades", _TRADE, partition=_BY_TRADE)
 
 # from the trades
 MINUTE_BARS = Table(
@@ -41,19 +55,27 @@ MINUTE_BARS = Table(
     "minute_bars",
     f"symbol string, bar_start timestamp_ntz, {BAR_VALUE_TYPES}, trades bigint",
     ("symbol", "bar_start"),
+    partition=("bar_start", Period.HOUR),
+)
+SET_ASIDE_TRADES = Table(
+    "live",
+    "set_aside_trades",
+    f"{SCHEMAS['intraday_trades']}, reason string",
+    partition=("received_at", Period.DAY),
 )
-SET_ASIDE_TRADES = Table("live", "set_aside_trades", f"{SCHEMAS['intraday_trades']}, reason string")
 SWING_ALERTS = Table(
     "live",
     "swing_alerts",
     f"{_WINDOW}, low double, high double, trades bigint, range_pct double",
     FUND_WINDOW,
+    partition=_BY_WINDOW,
 )
 FUND_TURNOVER = Table(
     "live",
     "fund_turnover",
     f"{_WINDOW}, trades bigint, shares bigint, turnover double",
     FUND_WINDOW,
+    partition=_BY_WINDOW,
 )
 SECTOR_TURNOVER = Table(
     "live",
@@ -61,11 +83,19 @@ SECTOR_TURNOVER = Table(
     "sector_name string, window_start timestamp_ntz, trades bigint, symbols bigint, "
     "shares bigint, turnover double",
     ("sector_name", "window_start"),
+    partition=_BY_WINDOW,
+)
+GROWTH = Table(
+    "live",
+    "growth",
+    f"{_WINDOW}, opening {_PRICED_AT}, closing {_PRICED_AT}",
+    FUND_WINDOW,
+    partition=_BY_WINDOW,
 )
-GROWTH = Table("live", "growth", f"{_WINDOW}, growth double", FUND_WINDOW)
 RELATIVE_GROWTH = Table(
     "live",
     "relative_growth",
     f"{_WINDOW}, fund_growth double, market_growth double, relative_growth double",
     FUND_WINDOW,
+    partition=_BY_WINDOW,
 )

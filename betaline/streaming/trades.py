@@ -5,13 +5,12 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from betaline.functions.clock import as_instant, as_utc_moment
 from betaline.functions.numeric import relative_change
-from betaline.intraday.trades import bar_aggregates, is_valid_trade, trade_order, valid_deliveries
+from betaline.intraday.trades import bar_aggregates, is_valid_trade, valid_deliveries
 from betaline.market import BENCHMARK, UNCLASSIFIED
 from betaline.marts.sectors import display_name, with_sector
 from betaline.session import side_by_side
-from betaline.sources.warehouse import Table, Warehouse
+from betaline.sources.warehouse import Load, Table, Warehouse
 from betaline.streaming import tables
 from betaline.streaming.runner import Flow
 from betaline.streaming.tables import FUND_WINDOW
@@ -29,13 +28,13 @@ def minute_bar_flow(
     is_late = F.col("received_at") - F.col("traded_at") > F.lit(max_delay)
     reason = F.when(~is_valid_trade(), "invalid").when(is_late, "late")
 
-    def build(batch: DataFrame, load_id: str) -> None:
+    def build(batch: DataFrame, load: Load) -> None:
         set_aside = batch.where(reason.isNotNull()).withColumn("reason", reason)
         counted = batch.where(reason.isNull())
         minutes, _ = side_by_side(
             warehouse.spark,
             lambda: _touched_windows(warehouse, tables.MINUTE_LEDGER, counted, "1 minute"),
-            lambda: warehouse.append(tables.SET_ASIDE_TRADES, set_aside, load_id),
+            lambda: warehouse.append(tables.SET_ASIDE_TRADES, set_aside, load),
         )
         bars = minutes.groupBy("symbol", F.col("window_start").alias("bar_start"))
         warehouse.merge(tables.MINUTE_BARS, bars.agg(*bar_aggregates()))
@@ -50,7 +49,7 @@ def swing_alert_flow(warehouse: Warehouse, trades: DataFrame, limit_pct: float =
     """
     low, high = F.min("price"), F.max("price")
 
-    def alert(batch: DataFrame, _: str) -> None:
+    def alert(batch: DataFrame, _: Load) -> None:
         windows = _touched_windows(warehouse, tables.SWING_LEDGER, batch, "15 minutes", "5 minutes")
         ranges = windows.groupBy(*FUND_WINDOW).agg(
             low.alias("low"),
@@ -70,14 +69,15 @@ def turnover_flow(warehouse: Warehouse, trades: DataFrame, sectors: DataFrame) -
     of its symbols exact. Sectors are summed anew for the half hours that a batch touches.
     """
 
-    def total(batch: DataFrame, _: str) -> None:
+    def total(batch: DataFrame, _: Load) -> None:
         windows = _touched_windows(warehouse, tables.TURNOVER_LEDGER, batch, "30 minutes")
         activity = windows.groupBy(*FUND_WINDOW).agg(
             F.count("*").alias("trades"),
             F.sum("shares").alias("shares"),
             F.sum(F.col("price") * F.col("shares")).alias("turnover"),
         )
-        funds = with_sector(_merge_windows(warehouse, tables.FUND_TURNOVER, activity), sectors)
+        changed = warehouse.merge(tables.FUND_TURNOVER, activity)
+        funds = with_sector(_same_windows(warehouse, tables.FUND_TURNOVER, changed), sectors)
         sector = display_name(F.lit(UNCLASSIFIED)).alias("sector_name")
         totals = funds.groupBy(sector, "window_start").agg(
             F.count("*").alias("symbols"),
@@ -89,25 +89,27 @@ def turnover_flow(warehouse: Warehouse, trades: DataFrame, sectors: DataFrame) -
 
 
 def relative_growth_flow(
-    warehouse: Warehouse, trades: DataFrame, benchmark: str = BENCHMARK, horizon: str | None = None
+    warehouse: Warehouse, trades: DataFrame, benchmark: str = BENCHMARK
 ) -> Flow:
     """Compare each fund's half-hour growth with the benchmark's, whichever arrives first.
 
-    A repeated trade changes neither a first nor a last price, so one row of state per fund and
-    half hour is enough. A `horizon` such as "3 days" sets a watermark: older state is then
-    dropped, and so are trades that arrive further behind the stream.
+    A repeated trade changes neither a first nor a last price, so a table of those two is all the
+    memory that the flow needs, and a batch may be folded into it twice.
     """
-    timed = valid_deliveries(trades).withColumn("event_time", as_instant(F.col("traded_at")))
-    growth = F.max_by("price", trade_order()) / F.min_by("price", trade_order())
-    growths = (
-        (timed.withWatermark("event_time", horizon) if horizon else timed)
-        .groupBy("symbol", F.window("event_time", "30 minutes"))
-        .agg(growth.alias("growth"))
-        .withColumn("window_start", as_utc_moment(F.col("window.start")))
-    )
-
-    def compare(batch: DataFrame, _: str) -> None:
-        moves = _merge_windows(warehouse, tables.GROWTH, batch)
+    priced_at = F.struct("traded_at", "trade_id", "price")
+    half_hour = F.window("traded_at", "30 minutes")["start"]
+
+    def ends(rows: DataFrame) -> DataFrame:
+        first, last = F.min("opening").alias("opening"), F.max("closing").alias("closing")
+        return rows.groupBy(*FUND_WINDOW).agg(first, last)
+
+    def compare(batch: DataFrame, _: Load) -> None:
+        alone = {"window_start": half_hour, "opening": priced_at, "closing": priced_at}
+        arrived = valid_deliveries(batch).withColumns(alone)
+        changed = warehouse.accumulate(tables.GROWTH, arrived, ends)
+        moves = _same_windows(warehouse, tables.GROWTH, changed).select(
+            *FUND_WINDOW, (F.col("closing.price") / F.col("opening.price")).alias("growth")
+        )
         is_benchmark = F.col("symbol") == benchmark
         funds = moves.where(~is_benchmark).withColumnRenamed("growth", "fund_growth")
         market = moves.where(is_benchmark).withColumnRenamed("growth", "market_growth")
@@ -115,7 +117,7 @@ def relative_growth_flow(
         relative = F.try_divide("fund_growth", "market_growth")
         warehouse.merge(tables.RELATIVE_GROWTH, paired.withColumn("relative_growth", relative))
 
-    return Flow(warehouse, tables.RELATIVE_GROWTH, growths, compare)
+    return Flow(warehouse, tables.RELATIVE_GROWTH, trades, compare)
 
 
 def _touched_windows(
@@ -126,25 +128,21 @@ def _touched_windows(
     A trade comes once per `window_start`. A copy falls in the same windows as its original, so it
     is found among their trades, and a repeated batch enters nothing.
     """
+    window = F.window("traded_at", length, slide)
 
     def windowed(trades: DataFrame) -> DataFrame:
-        return trades.withColumn("window_start", F.window("traded_at", length, slide)["start"])
+        return trades.withColumn("window_start", window["start"])
 
     delivered = valid_deliveries(batch)
     touched = windowed(delivered).select(*FUND_WINDOW).distinct()
-    recent = _from_first_window(warehouse.read(ledger), "traded_at", touched)
-    known = windowed(recent).join(touched, list(FUND_WINDOW), "left_semi")
+    bounds = F.explode(F.array("window.start", "window.end")).alias("traded_at")
+    nearby = warehouse.read(ledger, periods_of=delivered.select(window).select(bounds))
+    known = windowed(nearby).join(touched, list(FUND_WINDOW), "left_semi")
     unseen = warehouse.append(ledger, delivered.distinct().join(known, "trade_id", "left_anti"))
     return known.unionByName(windowed(unseen))
 
 
-def _merge_windows(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
-    """Merge some funds' rows, and return all funds' rows for the same windows."""
-    touched = warehouse.merge(table, changes).select("window_start").distinct()
-    recent = _from_first_window(warehouse.read(table), "window_start", touched)
-    return recent.join(touched, "window_start", "left_semi")
-
-
-def _from_first_window(stored: DataFrame, time: str, touched: DataFrame) -> DataFrame:
-    """This limit reaches the scan, which then skips the files of older batches."""
-    return stored.where(F.col(time) >= touched.select(F.min("window_start")).scalar())
+def _same_windows(warehouse: Warehouse, table: Table, changed: DataFrame) -> DataFrame:
+    """All funds' rows for the windows in which some have changed."""
+    windows = changed.select("window_start").distinct()
+    return warehouse.read(table, periods_of=changed).join(windows, "window_start", "left_semi")

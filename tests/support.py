@@ -101,7 +101,7 @@ def stopped_at(table: Table, committed: bool = False) -> Iterator[None]:
     write_note = Folder.write_note
 
     def write_or_stop(folder: Folder, name: str, text: str = "") -> None:
-        is_target = f"/{table.layer}/{table.name}/" in folder.path
+        is_target = folder.path.endswith(f"/{table.layer}/{table.name}")
         if committed or not is_target:
             write_note(folder, name, text)
         if is_target:

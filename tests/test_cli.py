@@ -55,15 +55,17 @@ def test_a_night_an_update_and_the_clean_up(spark, run, warehouse, awkward_marke
     named = warehouse.read(tables.FORECAST_CONE).select("symbol", "sector_name").distinct()
     assert ("XLK", "Technology") in rows_of(named)
 
-    assert run("check") == 0
+    assert run("check", "--models", "market_regime", "forecast_combined") == 0
     assert run("update", "predictions", "--data", awkward_market) == 0
-    assert run("check") == 1
+    assert run("check", "--models", "market_regime") == 1
 
     assert run("update", "bars", "--data", awkward_market) == 0
-    assert run("compact") == 0
+    assert run("superseded") == 0
     raw = spark.table(warehouse.catalog_name(tables.RAW))
     assert_same_rows(raw, defined("stream_bar_upsert", awkward_market).select(raw.columns))
     assert "/raw/market_data/" in capsys.readouterr().out
+    assert run("sql", "SELECT DISTINCT symbol FROM daily_returns WHERE symbol = 'XLK'") == 0
+    assert "|XLK" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

@@ -91,5 +91,3 @@ def test_slots_ignore_daylight_saving_and_reach_before_1970():
         datetime.datetime(1969, 12, 31, 23, 59, 59, 1): datetime.datetime(1969, 12, 31, 23, 55),
     }
     assert_maps(slot_of, "timestamp_ntz", cases)
-    round_trip = {time: time for time in cases.values()}
-    assert_maps(lambda t: clock.as_utc_moment(clock.as_instant(t)), "timestamp_ntz", round_trip)

@@ -2,14 +2,16 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import NumberFormatException
 
 from betaline.ingest.feed import accepted_rows
+from betaline.ingest.frames import audit_downloads, frame_bars, unreadable_frames
 from betaline.ingest.universe import single_watchlist, universe_of
 from betaline.operators.checks import DataQualityError
 from betaline.plans import gates, ingest, tables
 from betaline.plans.upstream import load_sector_file
 from betaline.sources.run_log import RunLog, Status
-from tests.support import day, frame, moment, rows_of, series, stopped_at
+from tests.support import configured, day, frame, moment, rows_of, series, stopped_at
 
 BAR = ("symbol", "date", "close")
 
@@ -92,6 +94,42 @@ def test_frames_give_the_requested_tickers_columns_and_report_the_unreadable(war
     ]
 
 
+def test_only_a_payload_that_is_one_well_formed_frame_loads():
+    good = '{"columns": [["Close"]], "index": ["2024-01-01"], "data": [[1]]}'
+    problems = {
+        f" {good}\n": None,
+        f"{good}<html>502": "not_a_json_object",
+        good + good: "not_a_json_object",
+        f"{good}, {good}": "not_a_json_object",
+        good + ', {"seal": 1}]}': "not_a_json_object",
+        f"[{good}]": "not_a_json_object",
+        good.replace('"Close"', '{"a": 1}'): "wrong_shape",
+        good.replace('"Close"', '"Close", 7'): "wrong_shape",
+    }
+    rows = [(n, "A", day(n), 1, text, None) for n, text in enumerate(problems)]
+    downloads = frame("download_frames", rows)
+    assert rows_of(frame_bars(downloads), "download_id", "close") == [(0, 1.0)]
+    listed = rows_of(unreadable_frames(downloads), "download_id", "problem")
+    assert listed == list(enumerate(problems.values()))[1:]
+    assert rows_of(audit_downloads(downloads).where("status = 'loaded'"), "run_date") == [(day(0),)]
+
+
+def test_an_open_quote_costs_one_line_and_a_large_file_is_split(warehouse, tmp_path):
+    folder = tmp_path / "landing" / f"fetch_date={day(0)}"
+    folder.mkdir(parents=True)
+    cut_off = ['1000,"A","2024-01-0', '1001,A,2024-01-01,1,1,1,1,"12']
+    good = [f"{n},A,{day(n)},1,1,1,5,1" for n in range(100)]
+    escaped = r'100,"x\\n\ny",2024-01-01,1,1,1,"5\r\n",1'
+    lines = ["row_id,symbol,date,open,high,low,close,volume", good[0], *cut_off, *good[1:], escaped]
+    (folder / "a.csv").write_text("\n".join(lines))
+    with configured({"spark.sql.files.maxPartitionBytes": "1000"}):
+        staged = ingest.stage_landed_files(warehouse, str(folder.parent))
+    assert rows_of(staged, "symbol", "close") == [("A", 5.0)] * 100 + [("X\\N\nY", 5.0)]
+    assert len(staged.inputFiles()) > 1
+    rejected = rows_of(warehouse.read(tables.REJECTED_LINES), "unreadable_line")
+    assert rejected == [(line,) for line in cut_off]
+
+
 def test_landed_files_load_once_across_stops_and_later_arrivals(warehouse, tmp_path):
     def land(on, name, *lines):
         folder = tmp_path / "landing" / f"fetch_date={day(on)}"
@@ -102,7 +140,7 @@ def test_landed_files_load_once_across_stops_and_later_arrivals(warehouse, tmp_p
         return ingest.stage_landed_files(warehouse, str(tmp_path / "landing"))
 
     header = "row_id,symbol,date,open,high,low,close,volume"
-    land(0, "a.csv", header, '1,a,2024-01-01,"1,0","x\n""y""",1,5,1', "<html>", "2,,,1,1,1,1,1")
+    land(0, "a.csv", header, '1,a,2024-01-01,"1,0","x""y""",1,5,1', "<html>", "2,,,1,1,1,1,1")
     with stopped_at(tables.LANDED_STAGE, committed=True):
         load()
     land(1, "b.json", '{"row_id": 3, "symbol": "B", "date": "2024-01-02", "close": 6}', '{"row')
@@ -131,14 +169,28 @@ def test_the_sector_file_is_loaded_even_when_its_tests_fail(warehouse, tmp_path)
     assert run.status("sector_file") is Status.FAILED
 
 
+def test_an_empty_symbol_survives_but_an_empty_name_does_not(warehouse, tmp_path):
+    file = tmp_path / "sectors.csv"
+    file.write_text('symbol,sector_name,approx_weight_pct\n"",x,2\nA,"",""\n,y,3')
+    assert rows_of(load_sector_file(RunLog(warehouse), str(file))) == [
+        (None, "y", 3.0, True),
+        ("", "x", 2.0, True),
+        ("A", None, None, False),
+    ]
+
+
 @pytest.mark.parametrize(
-    "text",
-    ["symbol,sector_name,approx_weight_pct\nA,x,heavy", "sector_name,symbol,approx_weight_pct"],
+    "text, error, problem",
+    [
+        ("symbol,sector_name,approx_weight_pct\nA,x,heavy", NumberFormatException, "heavy"),
+        ("symbol,sector_name,approx_weight_pct\nA,x,1,2", Py4JJavaError, "FAILED_READ_FILE"),
+        ("sector_name,symbol,approx_weight_pct", Py4JJavaError, "FAILED_READ_FILE"),
+    ],
 )
-def test_a_malformed_sector_file_leaves_the_table(warehouse, tmp_path, text):
+def test_a_malformed_sector_file_leaves_the_table(warehouse, tmp_path, text, error, problem):
     warehouse.replace(tables.SECTORS, frame("sector_metadata", [("A", "Kept", 1.0)]))
     (tmp_path / "sectors.csv").write_text(text)
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+    with pytest.raises(error, match=problem):
         load_sector_file(RunLog(warehouse), str(tmp_path / "sectors.csv"))
     assert rows_of(warehouse.read(tables.SECTORS)) == [("A", "Kept", 1.0)]
 

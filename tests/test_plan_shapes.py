@@ -5,8 +5,8 @@ import re
 import pytest
 
 from betaline.marts.forecast_cone import forecast_cone_mart
-from betaline.marts.returns import simple_returns
-from betaline.marts.volatility import known_betas, volatility_mart
+from betaline.marts.risk_reward import risk_reward_mart, with_stored_beta
+from betaline.marts.volatility import known_betas
 from betaline.plans import tables
 from betaline.plans.inputs import Inputs
 from betaline.queries import all_queries
@@ -50,13 +50,16 @@ def test_all_windows_of_a_fund_share_one_shuffle_and_one_sort(inputs, plan_of):
     assert (funds.count("Exchange"), funds.count("Sort ")) == (2, 1)
 
 
-def test_the_marts_by_symbol_need_no_shuffle_for_their_order(inputs, plan_of):
-    returns = simple_returns(inputs.closes().repartitionByRange("symbol"))
-    volatility = volatility_mart(returns, inputs.table("sector_metadata"))
+def test_the_cone_needs_no_shuffle_for_its_order(inputs, plan_of):
     predictions = frame(tables.PREDICTIONS.schema, [("XLK", day(0), 1.0, 0.0, 2.0)])
-    for mart in (volatility, forecast_cone_mart(materialize(volatility), predictions)):
-        ordered = mart.orderBy("symbol", "date")
-        assert plan_of(ordered).count("Exchange") == plan_of(mart).count("Exchange")
+    cone = forecast_cone_mart(materialize(inputs.impacts()), predictions)
+    assert plan_of(cone.orderBy("symbol", "date")).count("Exchange") == 1
+
+
+def test_stored_betas_meet_the_closes_and_their_windows_in_one_shuffle(inputs, plan_of):
+    priced = with_stored_beta(materialize(inputs.closes()), materialize(inputs.betas()))
+    plan = plan_of(risk_reward_mart(priced, inputs.table("sector_metadata")))
+    assert plan.count("Exchange hash") == 1 and "SortMergeJoin" not in plan
 
 
 def test_a_join_with_an_unwritten_table_costs_nothing(inputs, warehouse, plan_of):

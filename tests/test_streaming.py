@@ -1,16 +1,20 @@
 """The streams end with the same tables whatever the arrival order, batch sizes and restarts."""
 
+import shutil
 import uuid
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from betaline.ingest.feed import accepted_rows
 from betaline.operators.ranking import first_per_key
 from betaline.quality.feed import repeat_counts
 from betaline.sources.inputs import read_input, stream_input
+from betaline.sources.warehouse import Warehouse
 from betaline.streaming import bars, tables, trades
 from betaline.streaming.queries import stream_rolling_beta
 from tests.support import (
@@ -70,6 +74,13 @@ def sectors(spark, awkward_market):
     return read_input(spark, awkward_market, "sector_metadata")
 
 
+def feed_rows(closes, first_id=0):
+    return [
+        (row_id, moment("02:30"), symbol, str(day(on)), "1", "1", "1", str(close), "1")
+        for row_id, (symbol, on, close) in enumerate(closes, first_id)
+    ]
+
+
 def last_betas(spark, data_dir, **replaced):
     newest = defined("stream_bar_upsert", data_dir, **replaced)
     mart = spark.createDataFrame(defined("sector_volatility", data_dir, market_data=newest))
@@ -107,16 +118,41 @@ def test_latest_betas_follow_each_correction(spark, warehouse, feed, sectors, aw
         [("SPY", 80, None)],
     ]
     for batch in batches:
-        rows = [
-            (row_id, moment("02:30"), symbol, str(day(on)), "1", "1", "1", str(close), "1")
-            for row_id, (symbol, on, close) in enumerate(batch, len(sent))
-        ]
+        rows = feed_rows(batch, first_id=len(sent))
         sent += rows
         feed.add(arrow_table("bar_feed", rows))
         expected = last_betas(spark, awkward_market, bar_feed=arrow_table("bar_feed", sent))
         assert_same_rows(flow.catch_up().drop("needs_from"), expected)
 
 
+def test_a_small_batch_opens_no_month_outside_its_windows(
+    spark, warehouse, feed, sectors, awkward_market
+):
+    dice = np.random.default_rng(2)
+    history = feed_rows((s, on, dice.uniform(40, 50)) for s in ("SPY", "XLK") for on in range(360))
+    flow = bars.beta_flow(warehouse, feed.stream, sectors)
+    feed.add(arrow_table("bar_feed", history))
+    flow.catch_up()
+    for file in sorted(warehouse.read(tables.CLOSES).inputFiles())[:8]:
+        Path(file.removeprefix("file://")).write_text("made unreadable for the test")
+
+    correction = feed_rows([("XLK", 355, 60)], first_id=len(history))
+    feed.add(arrow_table("bar_feed", correction))
+    whole_feed = arrow_table("bar_feed", history + correction)
+    expected = last_betas(spark, awkward_market, bar_feed=whole_feed)
+    assert_same_rows(flow.catch_up().drop("needs_from"), expected)
+
+
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, warehouse, feed, tmp_path):
+    feed.add(arrow_table("bar_feed", feed_rows([("A", 0, 1)])))
+    bars.bar_flow(warehouse, feed.stream).catch_up()
+    without_checkpoints = shutil.ignore_patterns("_streams")
+    copy = shutil.copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=without_checkpoints)
+    feed.add(arrow_table("bar_feed", feed_rows([("A", 1, 2)], first_id=1)))
+    with pytest.raises(StreamingQueryException, match="Restore that stream's checkpoint"):
+        bars.bar_flow(Warehouse(spark, str(copy)), feed.stream).catch_up()
+
+
 def test_feed_quality(warehouse, feed, awkward_market):
     flow = bars.feed_quality_flow(warehouse, feed.stream)
     stored = feed.replay(awkward_market, flow, tables.DELIVERIES)
@@ -161,18 +197,4 @@ def test_relative_growth(warehouse, tape, awkward_market):
     flow = trades.relative_growth_flow(warehouse, tape.stream)
     stored = tape.replay(awkward_market, flow, tables.GROWTH)
     assert_same_rows(stored, defined("stream_benchmark_relative", awkward_market))
-
-
-def test_a_horizon_closes_old_half_hours_but_not_recent_ones(warehouse, tape):
-    def deliver(first_id, *deals):
-        rows = [
-            (trade_id, symbol, moment("15:00", on), moment("15:00", 9), price, 1)
-            for trade_id, (symbol, on, price) in enumerate(deals, first_id)
-        ]
-        tape.add(arrow_table("intraday_trades", rows))
-        return flow.catch_up()
-
-    flow = trades.relative_growth_flow(warehouse, tape.stream, horizon="2 days")
-    deliver(0, *((symbol, on, 10.0) for symbol in ("SPY", "A") for on in (0, 8, 9)))
-    stored = deliver(10, ("A", 0, 20.0), ("A", 8, 20.0))
-    assert [growth for _, growth in rows_of(stored, "window_start", "relative_growth")] == [1, 2, 1]
+    assert "state" not in (warehouse.root / "_streams" / flow.table.name).names()

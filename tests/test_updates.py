@@ -2,19 +2,24 @@
 
 import random
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from betaline.marts.restatement import affected_funds, mart_changes
+from betaline.marts.backfill import betas_by_night
+from betaline.marts.restatement import affected_months, mart_changes, needed_closes
 from betaline.marts.returns import simple_returns
-from betaline.marts.volatility import volatility_mart
+from betaline.marts.volatility import latest_betas, volatility_mart
 from betaline.operators.changes import DELETED, apply_changes
 from betaline.plans import tables
 from betaline.plans.inputs import Inputs
 from betaline.plans.queries import volatility_incremental
 from betaline.plans.updates import (
     apply_deliveries,
+    backfill_nights,
     merge_sector_changes,
+    update_intraday_bars,
     update_sector_history,
     upsert_bars,
 )
@@ -78,13 +83,102 @@ def test_a_moved_close_restates_only_the_windows_that_hold_it(moved, written):
     merged = apply_changes(closes, change.withColumn(DELETED, F.lit(False)), KEY)
 
     mart = materialize(volatility_mart(simple_returns(closes), sectors, window=5))
-    affected = materialize(affected_funds(closes, change))
+    affected = materialize(affected_months(mart, closes, change, window=5))
     changes = materialize(mart_changes(mart, merged, affected, sectors, window=5))
     assert rows_of(changes, *KEY) == [(s, day(at)) for s, days in written.items() for at in days]
     rebuilt = volatility_mart(simple_returns(merged), sectors, window=5)
     assert_same_rows(apply_changes(mart, changes, KEY), rebuilt)
 
 
+def test_an_old_benchmark_correction_computes_about_two_windows_per_fund():
+    dice, sectors = random.Random(4), frame("sector_metadata")
+    prices = {symbol: [dice.uniform(40, 50) for _ in range(1500)] for symbol in ("SPY", "A", "B")}
+    closes = materialize(series("close", **prices))
+    change = frame("symbol string, date date, close double", [("SPY", day(200), 55.0)])
+    merged = apply_changes(closes, change.withColumn(DELETED, F.lit(False)), KEY)
+
+    mart = materialize(volatility_mart(simple_returns(closes), sectors))
+    months = materialize(affected_months(mart, closes, change))
+    computed = dict(rows_of(needed_closes(merged, months).groupBy("symbol").count()))
+    assert computed["A"] == computed["B"] < 2.5 * 91
+    updated = apply_changes(mart, materialize(mart_changes(mart, merged, months, sectors)), KEY)
+    assert_same_rows(updated, volatility_mart(simple_returns(merged), sectors))
+
+
+def scattered_closes(dice, count):
+    """Closes of a few funds on random weeks of ten years, some of them null."""
+    keys = {(dice.choice(["SPY", "SPY", *"ABC"]), dice.randrange(520)) for _ in range(count)}
+    return [(s, day(7 * n), dice.choice([None, *range(40, 50)])) for s, n in sorted(keys)]
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_scattered_changes_among_long_gaps_end_where_a_rebuild_would(seed):
+    dice, sectors = random.Random(seed), frame("sector_metadata")
+    closes, change = (
+        materialize(frame("symbol string, date date, close double", scattered_closes(dice, count)))
+        for count in (900, 40)
+    )
+    merged = apply_changes(closes, change.withColumn(DELETED, F.lit(False)), KEY)
+    mart = materialize(volatility_mart(simple_returns(closes), sectors, window=3))
+    months = materialize(affected_months(mart, closes, change, window=3))
+    changes = materialize(mart_changes(mart, merged, months, sectors, window=3))
+    rebuilt = volatility_mart(simple_returns(merged), sectors, window=3)
+    assert_same_rows(apply_changes(mart, changes, KEY), rebuilt)
+
+
+def test_each_night_knows_only_what_was_fetched_by_then():
+    dice, known, expected = random.Random(5), {}, []
+    nights = [scattered_closes(dice, count) for count in (900, 300, 300)]
+    for night, closes in enumerate(nights):
+        known |= {(symbol, on): close for symbol, on, close in closes}
+        bars = frame("symbol string, date date, close double", [(*k, v) for k, v in known.items()])
+        expected.append(latest_betas(bars, window=4).withColumn("night", F.lit(day(night))))
+    rows = [(*bar, moment("02:30", n), n) for n, closes in enumerate(nights) for bar in closes]
+    schema = "symbol string, date date, close double, fetched_at timestamp_ntz, row_id bigint"
+    found = betas_by_night(frame(schema, rows), [*map(day, range(3))], window=4).drop("final_beta")
+    assert_same_rows(found, expected[0].union(expected[1]).union(expected[2]).select(found.columns))
+
+
+def test_backfilled_nights_equal_their_own_marts_and_replace_only_themselves(
+    spark, warehouse, market
+):
+    sources = list(map(Inputs(spark, market).table, ("bar_feed", "sector_metadata")))
+    stored = backfill_nights(warehouse, *sources)
+    feed = pq.read_table(f"{market}/bar_feed.parquet")
+    nights = sorted({fetched.date() for fetched in feed["fetched_at"].to_pylist()})
+
+    def mart_of(night):
+        fetched = feed.filter(pc.less_equal(feed["fetched_at"].cast("date32"), night))
+        bars = defined("stream_bar_upsert", market, bar_feed=fetched)
+        return defined("sector_volatility", market, market_data=bars).sort_by("date").to_pylist()
+
+    final = {(row["symbol"], row["date"]): row["rolling_beta"] for row in mart_of(nights[-1])}
+    found = rows_of(stored)
+    for night in nights[::3]:
+        last = {row["symbol"]: row for row in mart_of(night)}
+        assert {row[1]: (row[2], row[3:]) for row in found if row[0] == night} == {
+            symbol: (
+                row["date"],
+                pytest.approx(
+                    (row["rolling_beta"], row["weighted_impact"], final.get((symbol, row["date"])))
+                ),
+            )
+            for symbol, row in last.items()
+        }
+
+    again = backfill_nights(warehouse, *sources, first=nights[-1])
+    assert_same_rows(again, stored)
+    assert all(f"={nights[-1]}/" in file for file in {*again.inputFiles()} - {*stored.inputFiles()})
+
+
+def test_stored_intraday_bars_can_be_read_back(spark, warehouse, awkward_market):
+    warehouse.create(tables.INTRADAY_BARS)
+    update_intraday_bars(warehouse, Inputs(spark, awkward_market).table("intraday_trades"))
+    declared = spark.table(warehouse.catalog_name(tables.INTRADAY_BARS))
+    for stored in (declared, warehouse.read(tables.INTRADAY_BARS)):
+        assert_same_rows(stored.drop("date"), defined("intraday_bars", awkward_market))
+
+
 def test_a_backdated_change_restates_the_stored_versions(warehouse):
     def store(*changes):
         stored = update_sector_history(warehouse, change_log(*changes))

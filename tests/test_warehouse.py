@@ -9,17 +9,27 @@ from pyspark.sql import SparkSession
 
 from betaline.operators.changes import DELETED
 from betaline.session import CHECKPOINT_SETTING, materialize, shared_folder, side_by_side
+from betaline.sources import warehouse as storage
 from betaline.sources.run_log import RunLog, Status
-from betaline.sources.warehouse import Table, Warehouse
-from tests.support import frame, rows_of, stopped_at
+from betaline.sources.warehouse import ForeignStreamError, Load, Period, Table, Warehouse
+from tests.support import day, frame, rows_of, stopped_at
 
 TABLE = Table("raw", "things", "id int, name string", key=("id",))
+DATED = Table("raw", "dated", "date date, name string", ("date",), partition=("date", Period.MONTH))
 
 
 def things(*rows):
     return frame(TABLE.schema, rows)
 
 
+def dated(name, *days):
+    return frame(DATED.schema, [(on if on is None else day(on), name) for on in days])
+
+
+def files_by_month(rows):
+    return {Path(file).parent.name[-7:]: file for file in rows.inputFiles()}
+
+
 def changes(*rows):
     return frame(f"{TABLE.schema}, {DELETED} boolean", rows)
 
@@ -51,9 +61,7 @@ def test_a_stopped_write_leaves_the_table_as_it_was(warehouse, method):
     assert rows_of(warehouse.read(TABLE)) == [(1, "a")]
 
 
-@pytest.mark.parametrize("merges_per_snapshot", [2, 16])
-def test_the_last_merge_of_a_key_counts(warehouse, merges_per_snapshot):
-    warehouse.merges_per_snapshot = merges_per_snapshot
+def test_the_last_merge_of_a_key_counts(warehouse):
     warehouse.merge(TABLE, changes((1, "a", False), (2, "b", False), (9, None, True)))
     warehouse.merge(TABLE, changes((1, None, True), (3, "c", False)))
     warehouse.merge(TABLE, changes((1, "back", False), (3, None, True)))
@@ -63,17 +71,47 @@ def test_the_last_merge_of_a_key_counts(warehouse, merges_per_snapshot):
 
 def test_a_load_counts_once_until_the_table_is_replaced(warehouse):
     for load_id in ("2024-01-01", "2024-01-02", "2024-01-01"):
-        warehouse.append(TABLE, things((1, load_id)), load_id)
-        warehouse.compact(TABLE)
+        warehouse.append(TABLE, things((1, load_id)), Load(load_id))
     assert rows_of(warehouse.read(TABLE)) == [(1, "2024-01-01"), (1, "2024-01-02")]
     warehouse.replace(TABLE, things())
-    warehouse.append(TABLE, things((2, "again")), "2024-01-01")
+    warehouse.append(TABLE, things((2, "again")), Load("2024-01-01"))
     assert rows_of(warehouse.read(TABLE)) == [(2, "again")]
 
 
-def test_a_load_id_must_be_fit_for_a_folder_name(warehouse):
-    with pytest.raises(ValueError, match="load id"):
-        warehouse.append(TABLE, things(), "2024/01/01")
+def test_a_table_takes_each_batch_once_and_from_one_stream_only(warehouse):
+    for batch in (0, 1, 1, 0):
+        warehouse.append(TABLE, things((batch, "a")), Load("first", batch))
+    with pytest.raises(ForeignStreamError, match="fed by first"):
+        warehouse.append(TABLE, things((0, "b")), Load("second", 0))
+    assert rows_of(warehouse.read(TABLE)) == [(0, "a"), (1, "a")]
+
+
+def test_sql_sees_every_write_at_once(spark, warehouse):
+    warehouse.create(DATED)
+    writes = [
+        (warehouse.append, dated("a", 0, 40), 2),
+        (warehouse.append, dated("b", 1, None), 4),
+        (warehouse.merge, dated("c", 40, 70), 5),
+        (warehouse.merge, dated("c", 70).selectExpr("*", f"true AS {DELETED}"), 4),
+        (warehouse.replace_partitions, dated("d", 2), 3),
+        (warehouse.replace, dated("e"), 0),
+    ]
+    for write, rows, count in writes:
+        write(DATED, rows)
+        stored = rows_of(warehouse.read(DATED))
+        assert rows_of(spark.table(warehouse.catalog_name(DATED))) == stored
+        assert len(stored) == count
+
+
+def test_a_merge_reads_and_writes_only_the_partitions_that_it_touches(warehouse):
+    before = files_by_month(warehouse.replace(DATED, dated("a", 0, 40, 41, 70)))
+    for month in ("2024-01", "2024-03"):
+        Path(before[month].removeprefix("file://")).write_text("made unreadable for the test")
+    warehouse.merge(DATED, dated("b", 41))
+    after = files_by_month(warehouse.read(DATED))
+    assert [month for month in before if before[month] != after[month]] == ["2024-02"]
+    assert rows_of(warehouse.read(DATED, periods_of=dated("", 45)), "name") == [("a",), ("b",)]
+    assert [path[-7:] for path in warehouse.superseded(DATED) if "=" in path] == ["2024-02"]
 
 
 def test_superseded_folders_are_listed_but_never_removed(warehouse):
@@ -81,18 +119,21 @@ def test_superseded_folders_are_listed_but_never_removed(warehouse):
     with stopped_at(TABLE):
         warehouse.replace(TABLE, things((2, "b")))
     warehouse.replace(TABLE, things((3, "c")))
-    warehouse.merge(TABLE, things((4, "d")))
+    warehouse.append(TABLE, things((4, "d")))
     superseded = warehouse.superseded(TABLE)
     in_use = {Path(file).parent.name for file in warehouse.read(TABLE).inputFiles()}
     assert len(superseded) == 2 and in_use.isdisjoint(Path(path).name for path in superseded)
     assert rows_of(first) == [(1, "a")]
 
 
-def test_the_latest_load_stays_available_for_a_retry(warehouse):
-    for load_id in ("first", "second"):
-        warehouse.append(TABLE, things((1, load_id)), load_id)
-    warehouse.compact(TABLE)
-    assert [path.rsplit("-", 1)[1] for path in warehouse.superseded(TABLE)] == ["first"]
+def test_neither_reads_nor_commits_grow_with_the_number_of_batches(warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FOLDERS_PER_PARTITION", 2)
+    notes = []
+    for batch in range(6):
+        warehouse.append(DATED, dated("a", batch), Load("stream", batch))
+        notes.append((warehouse.root / DATED.layer / DATED.name).read_note("_current"))
+    stored = warehouse.read(DATED)
+    assert (stored.count(), len(stored.inputFiles()), len(notes[-1])) == (6, 2, len(notes[1]))
 
 
 def test_a_missing_column_is_an_error(warehouse):
@@ -101,9 +142,9 @@ def test_a_missing_column_is_an_error(warehouse):
 
 
 def test_only_the_written_partitions_are_replaced(warehouse):
-    warehouse.replace_partitions(TABLE, things((1, "a"), (2, "b"), (2, "c")), by="id")
-    stored = warehouse.replace_partitions(TABLE, things((2, "new"), (3, "d")), by="id")
-    assert rows_of(stored, "id", "name") == [(1, "a"), (2, "new"), (3, "d")]
+    warehouse.replace_partitions(DATED, dated("old", 0, 40, 41))
+    warehouse.replace_partitions(DATED, dated("new", 42, 70))
+    assert rows_of(warehouse.read(DATED)) == [(day(0), "old"), (day(42), "new"), (day(70), "new")]
 
 
 def test_another_process_sees_the_tables_and_the_run_log(spark, warehouse):
@@ -117,10 +158,10 @@ def test_another_process_sees_the_tables_and_the_run_log(spark, warehouse):
 
 
 def test_a_failed_write_is_raised_only_once_the_others_have_ended(spark, warehouse):
-    with pytest.raises(ValueError, match="load id"):
+    with pytest.raises(AnalysisException, match="name"):
         side_by_side(
             spark,
-            lambda: warehouse.append(TABLE, things(), "not/allowed"),
+            lambda: warehouse.append(TABLE, things().drop("name")),
             lambda: warehouse.replace(TABLE, things((1, "a"))),
         )
     assert rows_of(warehouse.read(TABLE)) == [(1, "a")]
