@@ -45,7 +45,7 @@ class Table:
     """A stored table: its layer, DDL schema, merge key, sort order and partitioning.
 
     `partition` is a time column, which must be part of any key, and a period. The order (`-date`
-    is descending) then holds within each partition.
+    is descending) then holds within each partition, or each file of one that had to be split.
     """
 
     layer: str
