@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from betaline.comovement.cells import in_similar_blocks
 from betaline.comovement.vectors import QUARTER
 from betaline.functions.arrays import as_matrix
-from betaline.operators.components import connected_components
+from betaline.operators.components import connected_components, join_roots
 from betaline.operators.ranking import top_per_key
 from betaline.operators.tiles import Columns, in_hashed_blocks, map_tiles
 from betaline.session import materialize
@@ -148,15 +148,5 @@ def _link_funds(left: pa.Table, right: pa.Table, threshold: float) -> tuple[np.n
         if left is not right:
             links[rows] = is_link.sum(axis=1)
         a, b = np.nonzero(is_link & (roots[rows, None] != roots[offset:]))
-        roots = _join_roots(roots, rows[a], b + offset)
+        roots = join_roots(roots, rows[a], b + offset)
     return links, roots
-
-
-def _join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Hang the greater root of every link under the lesser, until each link's ends share one."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(roots[roots], roots):
-            roots = roots[roots]
-    return roots

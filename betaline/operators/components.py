@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,19 @@ def connected_components(edges: DataFrame, group: Sequence[str], a: str, b: str)
     return links.withColumnRenamed("parent", "component")
 
 
+def join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hang the greater root of every link under the lesser, until each link's ends share one.
+
+    This is for links inside one task. Nodes are positions in `roots`, which starts as their range.
+    """
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+    return roots
+
+
 def _least_parents(links: DataFrame, group: list[str]) -> DataFrame:
     """Stored, because Spark cannot split a hub's partition in a join that an aggregate feeds."""
     return materialize(links.groupBy(*group, "node").agg(F.min("parent").alias("least")))
