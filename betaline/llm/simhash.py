@@ -26,7 +26,7 @@ from betaline.llm.pigeonhole import (
 )
 from betaline.llm.shingles import shingle_hashes
 from betaline.llm.skew import salted_lookup
-from betaline.operators.components import connected_components
+from betaline.operators.components import connected_components, join_roots
 from betaline.session import materialize
 
 _PAIRS_AT_ONCE = 1 << 19
@@ -186,11 +186,6 @@ def _verified_links(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _spanning_forest(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
     """Replace links by one from each node to the least node that it is connected with."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        ends = roots[ends]
+    roots = join_roots(np.arange(len(nodes)), *ends.reshape(2, -1))
     linked = nodes[roots] != nodes
     return [nodes[linked], nodes[roots[linked]]]
