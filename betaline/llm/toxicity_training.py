@@ -64,11 +64,14 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
             hashes = (shingle_hashes(text, FAMILY_SHINGLE_WORDS).view(np.int64) for text in each)
             yield pa.array([own.min() if len(own) else None for own in hashes], pa.int64())
 
+    usable = labels.where(F.col("toxic").isin(0, 1))
+    # Thinned to about the bound first, so that the limit's single task never sees many more.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(usable.count() or 1))
     sample = (
-        labels.where(F.col("toxic").isin(0, 1))
+        usable.where(lot < max_examples)
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(lot, "doc_id")
         .limit(max_examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
