@@ -1,10 +1,12 @@
 """From a raw corpus to training tokens: filter, deduplicate, mix and encode."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from betaline.llm import stages
 from betaline.llm.inputs import read_corpus
-from betaline.session import materialize
+from betaline.session import build_session, materialize
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -21,3 +23,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline under `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds the documents and labels tables")
+    parser.add_argument("output", help="a new folder for the tokens, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
