@@ -52,14 +52,17 @@ def refreshed_bars(deliveries: DataFrame, history: int = HISTORY_BARS) -> DataFr
     return top_per_key(first, ["symbol"], [F.desc("date")], history).drop("place")
 
 
-def compare_deliveries(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest delivery of each bar, with the `action` that merging it into `stored` would be.
+def newest_bars(deliveries: DataFrame) -> DataFrame:
+    """The newest delivery of each bar."""
+    return first_per_key(deliveries, BAR_KEY, [F.desc(column) for column in DELIVERY_ORDER])
 
-    Only the columns of `stored` count, and only its rows of the delivered dates are shuffled.
+
+def compare_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each bar with the `action` that merging it into `stored` would be.
+
+    Only the columns of `stored` count, and only its rows of the bars' dates are shuffled.
     """
-    newest = first_per_key(deliveries, BAR_KEY, [F.desc(column) for column in DELIVERY_ORDER])
-    rivals = on_dates_of(stored, deliveries)
-    return compare_rows(newest.select(*stored.columns), rivals, BAR_KEY, how="left")
+    return compare_rows(bars.select(*stored.columns), on_dates_of(stored, bars), BAR_KEY, "left")
 
 
 def bar_differences(new: DataFrame, stored: DataFrame) -> DataFrame:
