@@ -58,7 +58,7 @@ def warehouse_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = map(inputs.table, ("market_data", "sector_metadata", "forecast_feed"))
     publish_warehouse(RunLog(warehouse), *sources)
     session = spark.newSession()
-    open_warehouse(session, warehouse.root.path, name=f"{warehouse.name}_reopened")
+    open_warehouse(session, warehouse.root.path, warehouse.name)
     return inventory(session)
 
 

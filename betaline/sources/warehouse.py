@@ -108,7 +108,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared scratch space; it lasts as long as the application."""
-        return cls(spark, scratch_folder(spark).path, name=f"scratch_{uuid.uuid4().hex[:8]}")
+        return cls(spark, scratch_folder(spark).path, name="scratch")
 
     def catalog_name(self, table: Table) -> str:
         """The name under which SQL finds a table that `create` has declared."""
@@ -278,7 +278,7 @@ class Warehouse:
         if self.spark.catalog.tableExists(name):
             statement = f"ALTER TABLE {name} SET"
         elif if_absent:
-            statement = f"CREATE TABLE {name} ({table.schema}) USING parquet"
+            statement = f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet"
         else:
             return
         glob = "{" + ",".join(state.folders) + "}"
