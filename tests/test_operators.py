@@ -18,7 +18,7 @@ from betaline.operators.median import exact_median
 from betaline.operators.ranking import with_position, with_running_max
 from betaline.operators.rolling import decayed_sums, rolling_sums, smallest_before
 from betaline.operators.series import by_symbol, with_streak
-from betaline.operators.tiles import map_tiles
+from betaline.operators.tiles import in_hashed_blocks, map_tiles
 from tests.support import AS_IF_LARGE, configured, day, frame, moment, rows_of, series
 
 
@@ -146,7 +146,8 @@ def test_tiles_bring_any_two_members_together_once():
             yield {"a": [min(a, b) for b in others], "b": [max(a, b) for b in others]}
 
     rows = frame("g int, member int", [(member // 20, member) for member in range(23)])
-    met = map_tiles(rows, ["g"], "member", meetings, "a int, b int", block_size=3)
+    blocked = in_hashed_blocks(rows, ["g"], "member", block_size=3)
+    met = map_tiles(blocked, ["g"], "member", meetings, "a int, b int")
     assert rows_of(met) == [*combinations(range(20), 2), *combinations(range(20, 23), 2)]
 
 
