@@ -45,4 +45,4 @@ def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     for name in ("documents", "labels"):
         frame(SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert "token_ids" in result.columns and result.isEmpty()
+    assert "token_bytes" in result.columns and result.isEmpty()
