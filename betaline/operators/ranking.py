@@ -39,7 +39,14 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1, without bringing a group into one task."""
-    return _with_running(rows, keys, order, name, F.lit(1), F.sum, lambda a, b: F.zeroifnull(a) + b)
+    return with_running_sum(rows, keys, order, F.lit(1), name)
+
+
+def with_running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
+    """Add the total of a non-null value up to each row of its group, spread over tasks."""
+    return _with_running(rows, keys, order, name, value, F.sum, lambda a, b: F.zeroifnull(a) + b)
 
 
 def with_running_max(

@@ -15,7 +15,7 @@ from betaline.operators.checks import Checks, DataQualityError, all_passed, requ
 from betaline.operators.columns import with_columns_once
 from betaline.operators.components import connected_components
 from betaline.operators.median import exact_median
-from betaline.operators.ranking import with_position, with_running_max
+from betaline.operators.ranking import with_position, with_running_max, with_running_sum
 from betaline.operators.rolling import decayed_sums, rolling_sums, smallest_before
 from betaline.operators.series import by_symbol, with_streak
 from betaline.operators.tiles import in_hashed_blocks, map_tiles
@@ -113,6 +113,13 @@ def test_running_values_carry_across_slices(dice):
     }
 
 
+def test_running_sums_carry_over_from_slice_to_slice(dice):
+    values = [dice.randint(-9, 9) for _ in range(500)]
+    rows = frame("at int, x int", enumerate(values))
+    result = with_running_sum(rows, [], ["at"], F.col("x"), "total")
+    assert rows_of(result, "at", "total") == list(enumerate(accumulate(values)))
+
+
 def test_exact_median_survives_several_narrowing_passes(dice):
     groups = {
         "even": [dice.lognormvariate(0, 3) for _ in range(30_000)],
