@@ -20,11 +20,13 @@ def format_chats(
     records: DataFrame,
     layouts: Sequence[Layout] = LAYOUTS,
     trained_roles: Sequence[str] = ("assistant",),
+    keys: Sequence[str] = ("conv_id",),
 ) -> DataFrame:
-    """Format each `record` of a `conv_id`, whatever its layout, without a shuffle.
+    """Format each `record`, whatever its layout, without a shuffle. Its `keys` pass through.
 
     Returns the columns of `canonical_turns`, the `formatted` text, and its loss mask as `segments`:
-    consecutive pieces of that text, of which the texts of `trained_roles` have `loss` set.
+    consecutive pieces of that text, of which the texts of `trained_roles` have `loss` set. The
+    formatted parts of a long conversation, end to end, are the formatted conversation.
 
     Every row gives one row, repeats and null ids included. Null roles and texts count as empty. An
     unmapped record has null for `formatted` and `segments`. Time is linear in a record's length.
@@ -38,7 +40,7 @@ def format_chats(
             _segment(F.lit(TURN_END), F.lit(False)),
         )
 
-    chats = canonical_turns(records, layouts)
+    chats = canonical_turns(records, layouts, keys)
     chats = with_columns_once(chats, {"segments": F.flatten(F.transform("turns", segments))})
     return chats.withColumn("formatted", F.array_join("segments.text", ""))
 

@@ -16,6 +16,11 @@ from pyspark.sql.types import StringType, VariantType
 
 from betaline.llm.text import or_empty
 from betaline.operators.columns import with_columns_once
+from betaline.operators.ranking import with_running_sum
+from betaline.session import materialize
+
+# What a turn weighs besides its role and text, so that even empty turns fill a part.
+TURN_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -104,10 +109,12 @@ LAYOUTS = (
 )
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def canonical_turns(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keys: Sequence[str] = ("conv_id",)
+) -> DataFrame:
     """Map each `record` (JSON text, a struct or a variant) to `turns` of role and text.
 
-    Also returns its `conv_id`, field `paths`, `fingerprint` and `layout`, without a shuffle. Every
+    Also returns its `keys`, field `paths`, `fingerprint` and `layout`, without a shuffle. Every
     row gives one row, repeats and null ids included; other columns are ignored. Null roles and
     texts become empty. A record that is null, malformed or of no layout has null for `layout` and
     `turns`.
@@ -126,25 +133,38 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         for layout in layouts
     )
     depth = 1 + max(path.count(".") for path in known)
-    rows = with_columns_once(records.select("conv_id", "record"), {"record": _variant(records)})
+    rows = with_columns_once(records.select(*keys, "record"), {"record": _variant(records)})
     return (
         with_columns_once(rows, {"paths": field_paths(record, depth)})
         .withColumn("fingerprint", _fingerprint(F.array_intersect("paths", F.lit(known))))
         .withColumn("layout", F.try_element_at(layout_of, F.col("fingerprint")))
-        .select("conv_id", "paths", "fingerprint", "layout", F.coalesce(*mapped).alias("turns"))
+        .select(*keys, "paths", "fingerprint", "layout", F.coalesce(*mapped).alias("turns"))
     )
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
+def gather_turns(rows: DataFrame, part_bytes: int = 4 << 20) -> DataFrame:
     """From a row per turn (`conv_id`, `turn`, `role`, `text`) to `turns` per conversation.
 
     Turns without a number come last, and equal numbers go by role and then text. Repeated rows stay
-    repeated turns, and null roles and texts become empty. A conversation is one training example,
-    so like a document it has to fit into one row.
+    repeated turns, null roles and texts become empty, and a null id is an id like any other.
+
+    A conversation of up to `part_bytes` is `whole`: one row, with `part` 0. A longer one never
+    meets in one task. It is cut between turns into rows of that size plus at most one turn, which
+    hold all of it in the order of `part`.
     """
-    turn = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
-    placed = F.struct(F.col("turn").isNull(), "turn", turn.alias("said"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(placed))["said"].alias("turns"))
+    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
+    placed = F.struct(F.isnull("turn").alias("last"), "turn", F.struct(role, text).alias("said"))
+    # A struct is equal to itself even where the id is null.
+    turns = rows.select(
+        F.struct("conv_id").alias("key"),
+        placed.alias("placed"),
+        (TURN_BYTES + F.octet_length(role) + F.octet_length(text)).alias("size"),
+    )
+    return (
+        _with_parts(turns, part_bytes)
+        .groupBy("key.conv_id", "part", "whole")
+        .agg(F.sort_array(F.collect_list("placed"))["said"].alias("turns"))
+    )
 
 
 def field_paths(record: Column, depth: int) -> Column:
@@ -169,6 +189,21 @@ def field_paths(record: Column, depth: int) -> Column:
     return F.sort_array(F.array_compact(F.array_distinct(nodes["path"])))
 
 
+def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Sizes are summed before they are shuffled, and only the long conversations are sorted."""
+    sizes = turns.groupBy("key").agg(F.sum("size").alias("size"))
+    long = materialize(sizes.where(F.col("size") > part_bytes).select("key"))
+    uncut = turns.withColumns({"part": F.lit(0).cast("bigint"), "whole": F.lit(True)})
+    if long.isEmpty():
+        return uncut
+    # Where a row came from breaks ties, so that copies of one turn can spread over tasks too.
+    to_cut = turns.withColumn("origin", F.spark_partition_id()).join(long, "key", "left_semi")
+    ends = with_running_sum(to_cut, ["key"], ["placed", "origin"], F.col("size"), "end")
+    part = F.floor((F.col("end") - F.col("size")) / part_bytes)
+    cut = ends.withColumns({"part": part, "whole": F.lit(False)}).select(*uncut.columns)
+    return uncut.join(long, "key", "left_anti").unionByName(cut)
+
+
 def _node(path: Column, value: Column) -> Column:
     return F.struct(path.alias("path"), value.alias("value"))
 

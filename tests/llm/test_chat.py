@@ -5,10 +5,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from betaline.llm.chat import format_chats, parse_chat, text_under_loss
-from betaline.llm.chat_layouts import LAYOUTS, Layout, Turn, canonical_turns, gather_turns
+from betaline.llm.chat_layouts import (
+    LAYOUTS,
+    TURN_BYTES,
+    Layout,
+    Turn,
+    canonical_turns,
+    gather_turns,
+)
 from betaline.llm.inputs import SCHEMAS
 from tests.llm.support import ODD_TEXTS, by_id, plan_of, prose, with_junk
-from tests.support import frame, rows_of
+from tests.support import AS_IF_LARGE, configured, frame, rows_of
 
 # All conversations in this file are made up for the tests.
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
@@ -106,8 +113,31 @@ def test_rows_are_gathered_by_turn_with_ties_nulls_and_repeats():
     assert pairs(found[None]["turns"]) == [("user", "a")]
 
 
+def test_long_conversations_are_cut_into_bounded_parts_that_lose_nothing():
+    numbered = [(None, n // 2, ("assistant", "user")[n % 2], prose(n % 9, n)) for n in range(600)]
+    copies = [(1, None, "user", "")] * 600
+    rows = [*numbered, *copies, (2, 0, "user", "é" * 3000), (3, 0, "user", "Hi")]
+    table = with_junk(frame(SCHEMAS["conversations"], rows), "key", "size", "part")
+    with configured(AS_IF_LARGE):
+        parts = gather_turns(table.repartition(8), part_bytes=1000).collect()
+    parts.sort(key=lambda part: part.part)
+    for conv_id in (None, 1, 2, 3):
+        said = [turn for part in parts if part.conv_id == conv_id for turn in pairs(part.turns)]
+        assert said == [row[2:] for row in rows if row[0] == conv_id]
+    for part in parts:
+        assert sum(TURN_BYTES + len("".join(turn).encode()) for turn in part.turns[:-1]) < 1000
+        assert part.whole == (part.conv_id == 3)
+
+
+def test_formatted_parts_join_into_the_formatted_conversation():
+    chats = records(map(messages, [EXCHANGE[:1], EXCHANGE[1:], EXCHANGE])).toDF("part", "record")
+    first, second, whole = rows_of(format_chats(chats, keys=["part"]), "part", "formatted")
+    assert first[1] + second[1] == whole[1]
+
+
 def test_odd_ids_and_no_rows():
     record = json.dumps(messages(EXCHANGE))
     chats = format_chats(frame(RECORDS, [(1, record), (1, record), (None, record)]))
     assert rows_of(chats, "layout") == [("messages",)] * 3
     assert format_chats(frame(RECORDS)).isEmpty()
+    assert gather_turns(frame(SCHEMAS["conversations"])).isEmpty()
