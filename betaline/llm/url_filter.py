@@ -19,6 +19,9 @@ from betaline.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# What a rule takes in a join's hash table besides its text.
+_RULE_BYTES = 128
+
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """A short list of (action, host, path) as a table. Long lists are better read from files."""
@@ -28,7 +31,10 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
 
 
 def judge_pages(
-    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+    pages: DataFrame,
+    rules: DataFrame,
+    redirects: DataFrame | None = None,
+    broadcast_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Decide for every page (`page_id`, `url`, `html`) whether it is allowed or blocked.
 
@@ -42,7 +48,8 @@ def judge_pages(
     their `alias_group` and its least `blocked_alias`. Every row gives one row, repeats and null ids
     included; other columns are ignored. A URL that is null or lacks `://` has an empty host and
     path, no rule and no aliases. Rules without a host or with another action are ignored, and a
-    null rule path fits all paths.
+    null rule path fits all paths. Rules are broadcast if they take at most `broadcast_bytes`, and
+    else looked up by salted joins, with the same result.
     """
     url = F.col("url")
     located = materialize(
@@ -56,7 +63,7 @@ def judge_pages(
     )
     aliases = materialize(_alias_groups(located, redirects))
     addresses = located.select("address").union(aliases.select("address")).dropna().distinct()
-    rulings = materialize(_rulings(addresses, rules))
+    rulings = materialize(_rulings(addresses, rules, broadcast_bytes))
     blocked_groups = (
         aliases.join(rulings.where(F.col("action") == BLOCK), "address")
         .groupBy("alias_group")
@@ -86,26 +93,51 @@ def _alias_groups(located: DataFrame, redirects: DataFrame | None) -> DataFrame:
     return members.unionByName(least).toDF("address", "alias_group")
 
 
-def _rulings(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+def _rulings(addresses: DataFrame, rules: DataFrame, broadcast_bytes: int) -> DataFrame:
     """The deciding `rule` and its `action` for each address that has one.
 
-    Addresses meet rules on each ending of their host. Spark broadcasts a short list of rules, and
-    against a long one splits the partitions of the commonest endings.
+    A host's addresses are never paired with all its rules. An address looks up how long the rule
+    paths are at each ending of its host, and then looks up its own path cut to those lengths.
     """
-    rules = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
-        "action", lower_ascii(F.col("host")).alias("domain"), or_empty("path").alias("prefix")
-    )
-    deepest = rules.agg(F.max(F.regexp_count("domain", F.lit(r"\.")))).first()[0] or 0
+    rules = materialize(_distinct_rules(rules))
+    dots, size = F.regexp_count("place.domain", F.lit(r"\.")), F.octet_length("rule") + _RULE_BYTES
+    deepest, rule_bytes = (n or 0 for n in rules.agg(F.max(dots), F.sum(size)).first())
+
+    def matched(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        if rule_bytes <= broadcast_bytes:
+            return rows.join(F.broadcast(table), key)
+        found = salted_lookup(materialize(rows), table, key, spread_by="address")
+        return found.dropna(subset=table.columns)
+
     address = F.col("address")
     parts = with_columns_once(addresses, {"host": host_of(address), "path": path_of(address)})
-    endings = F.array(*(F.substring_index("host", ".", -1 - dots) for dots in range(deepest + 1)))
-    rule = F.concat("domain", "prefix")
-    precedence = F.struct(F.length(rule), F.col("action") == ALLOW, rule.alias("rule"), "action")
+    endings = F.array(*(F.substring_index("host", ".", -1 - n) for n in range(deepest + 1)))
+    domains = parts.select("address", "path", F.explode(F.array_distinct(endings)).alias("domain"))
+    lengths = rules.groupBy("place.domain").agg(
+        F.collect_set(F.length("place.prefix")).alias("lengths")
+    )
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+    places = (
+        matched(domains, lengths, "domain")
+        .withColumn("prefix", F.explode(prefixes))
+        .select("address", F.struct("domain", "prefix").alias("place"))
+    )
+    precedence = F.struct(F.length("rule"), F.col("action") == ALLOW, "rule", "action")
     return (
-        parts.select("address", "path", F.explode(F.array_distinct(endings)).alias("domain"))
-        .join(rules, "domain")
-        .where(F.col("path").startswith(F.col("prefix")))
+        matched(places, rules, "place")
         .groupBy("address")
         .agg(F.max(precedence).alias("best"))
         .select("address", "best.rule", "best.action")
     )
+
+
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """One `rule` and `action` per `place`, a domain with a path prefix. An allow prevails."""
+    domain, prefix = lower_ascii(F.col("host")).alias("domain"), or_empty("path").alias("prefix")
+    action = F.when(F.bool_or(F.col("action") == ALLOW), ALLOW).otherwise(BLOCK)
+    return (
+        rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != ""))
+        .groupBy(F.struct(domain, prefix).alias("place"))
+        .agg(action.alias("action"))
+        .withColumn("rule", F.concat("place.domain", "place.prefix"))
+    )

@@ -1,5 +1,7 @@
+import random
 from urllib.parse import urljoin
 
+import pytest
 from pyspark.sql import functions as F
 
 from betaline.llm.definitions import URL_RULES_SQL
@@ -42,6 +44,33 @@ def test_the_longest_fitting_rule_decides(spark):
     assert [row[1:5] for row in rows_of(result)] == list(cases.values())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_crowded_host_with_many_rules_equals_trying_every_rule(broadcast_bytes):
+    draw = random.Random(0)
+
+    def place(shortest, longest):
+        host = draw.choice(["hot.test"] * 4 + ["a.hot.test", "shot.test", "test", "other"])
+        return host, "/" + "".join(draw.choices("a/é😀", k=draw.randint(shortest, longest)))
+
+    def ruling(host, path):
+        fitting = [
+            (len(domain + prefix), action == "allow", domain + prefix, action)
+            for action, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return max(fitting)[2:] if fitting else (None, "allow")
+
+    rules = [(draw.choice(["allow", "block"]), *place(1, 5)) for _ in range(400)]
+    places = [place(0, 7) for _ in range(1500)]
+    result = judge_pages(
+        pages((f"http://{host}{path}", None) for host, path in places),
+        frame("action string, host string, path string", rules),
+        broadcast_bytes=broadcast_bytes,
+    )
+    expected = [(n, *ruling(*own)) for n, own in enumerate(places)]
+    assert rows_of(result, "page_id", "rule", "verdict") == expected
+
+
 def test_blocks_reach_all_aliases_but_those_explicitly_allowed(spark):
     refresh = '<META content="0; URL=//a.test/1#top" http-equiv=Refresh>'
     cases = [
