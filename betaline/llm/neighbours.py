@@ -1,7 +1,7 @@
 """Nearest neighbours by cosine, as a block matrix join over int8 codes.
 
-Queries and candidates are dealt into blocks of a fixed size, and each pair of blocks is one unit of
-work, so nothing is broadcast and memory does not grow with the data. There the vectors are
+Queries and candidates are dealt into blocks of a bounded size, and each pair of blocks is one unit
+of work, so nothing is broadcast and memory does not grow with the data. There the vectors are
 quantised to int8 and multiplied tile by tile. The known quantisation errors bound each cosine from
 both sides. Only pairs whose upper bound reaches a query's current floor are recomputed in double
 precision and offered to its heap, so the search loses no true neighbour.
@@ -9,6 +9,7 @@ precision and offered to its heap, so the search loses no true neighbour.
 
 import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betaline.operators.ranking import top_per_key
+from betaline.session import shuffle_partitions
 
 TILE_QUERIES, TILE_CANDIDATES = 256, 4096
 
 _CODE_LIMIT = 127
 _VALUES_AT_ONCE = 1 << 20
 
+# An entry of a query's heap takes about as much memory as so many numbers of a vector.
+_HEAP_ENTRY_VALUES = 8
+
 # Covers the rounding of single-precision arithmetic on the bounds.
 _SLACK = 1e-5
 
@@ -31,18 +36,19 @@ _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score",
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, count: int = 5, block_values: int = 1 << 20
+    queries: DataFrame, candidates: DataFrame, count: int = 5, block_values: int = 1 << 23
 ) -> DataFrame:
     """Each query's `count` nearest candidates: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. A candidate with the
     query's own id, or of another length, is no match. Ties go to the smaller id. Rows without an
     id, and vectors that are null, zero or hold a null or non-finite value, take no part. Of rows
-    that share an id, the least usable vector counts. A block holds about `block_values` numbers;
-    larger blocks shuffle less and need more memory.
+    that share an id, the least usable vector counts. A block holds up to about `block_values`
+    numbers; larger blocks shuffle less and need more memory.
     """
-    query_blocks = _block_count(queries, block_values)
-    candidate_blocks = _block_count(candidates, block_values)
+    sizes = _value_count(queries, count * _HEAP_ENTRY_VALUES), _value_count(candidates)
+    tasks = shuffle_partitions(candidates.sparkSession)
+    query_blocks, candidate_blocks = block_grid(*sizes, block_values, tasks)
     # Of identical vectors only the first few can be anyone's nearest, one being the query itself.
     contenders = top_per_key(_usable(candidates), ["vector"], ["id"], count + 1).drop("place")
     asking = _usable(queries).withColumns({"is_query": F.lit(True), "row": _own(query_blocks)})
@@ -52,7 +58,7 @@ def nearest_neighbours(
         sides = block.filter(block["is_query"]), block.filter(pc.invert(block["is_query"]))
         if not all(map(len, sides)):
             return _FOUND.empty_table()
-        return _search_block(*map(Quantised.of, sides), count)
+        return _search_block(*sides, count)
 
     found = (
         asking.withColumn("column", _each(candidate_blocks))
@@ -65,6 +71,19 @@ def nearest_neighbours(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def block_grid(
+    query_values: int, candidate_values: int, block_values: int, tasks: int
+) -> tuple[int, int]:
+    """How many blocks the queries and the candidates form.
+
+    Each block of one side costs a copy of the other, so blocks are as large as memory allows.
+    Candidates are cut finer only as far as that gives all `tasks` something to do.
+    """
+    rows, columns = (math.ceil(n / block_values) for n in (query_values, candidate_values))
+    busy = min(math.ceil(tasks / rows), math.ceil(candidate_values / _VALUES_AT_ONCE))
+    return rows, max(columns, busy)
+
+
 @dataclass(frozen=True)
 class Quantised:
     """Vectors and their int8 codes: a vector over its norm is `scale * codes`, within `error`."""
@@ -89,9 +108,6 @@ class Quantised:
         scales, errors = (steps[:, 0] / norms).astype(np.float32), errors.astype(np.float32)
         return cls(rows["id"].to_numpy(), vectors, norms, codes, scales, errors)
 
-    def __getitem__(self, rows: slice) -> "Quantised":
-        return Quantised(*(values[rows] for values in vars(self).values()))
-
 
 def cosine_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarray, np.ndarray]:
     """The least and the greatest cosine that each pair can have, given only its codes."""
@@ -112,9 +128,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     return named.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _block_count(rows: DataFrame, block_values: int) -> int:
-    values = rows.agg(F.sum(F.array_size("embedding"))).first()[0]
-    return math.ceil((values or 1) / block_values)
+def _value_count(rows: DataFrame, extra_per_row: int = 0) -> int:
+    return rows.agg(F.sum(F.array_size("embedding") + extra_per_row)).first()[0] or 1
 
 
 def _own(blocks: int) -> Column:
@@ -125,13 +140,24 @@ def _each(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _search_block(queries: Quantised, candidates: Quantised, count: int) -> pa.Table:
+def _search_block(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
+    """Only one tile of candidates at a time is held in double precision."""
     # Each heap holds (score, -id) with the worst on top, and starts out full of placeholders.
-    heaps = [[(-math.inf, 0)] * count for _ in queries.ids]
-    for first_query in range(0, len(queries.ids), TILE_QUERIES):
-        rows = slice(first_query, first_query + TILE_QUERIES)
-        for first in range(0, len(candidates.ids), TILE_CANDIDATES):
-            _search_tile(queries[rows], candidates[first : first + TILE_CANDIDATES], heaps[rows])
+    searches = [
+        (tile, [[(-math.inf, 0)] * count for _ in tile.ids])
+        for tile in _tiles(queries, TILE_QUERIES)
+    ]
+    for others in _tiles(candidates, TILE_CANDIDATES):
+        for tile, heaps in searches:
+            _search_tile(tile, others, heaps)
+    return pa.concat_tables(_found(tile, heaps) for tile, heaps in searches)
+
+
+def _tiles(rows: pa.Table, size: int) -> Iterator[Quantised]:
+    return (Quantised.of(rows.slice(first, size)) for first in range(0, len(rows), size))
+
+
+def _found(queries: Quantised, heaps: list[list]) -> pa.Table:
     found = [
         {"query_id": query_id, "vec_id": -negated_id, "score": score}
         for query_id, heap in zip(queries.ids.tolist(), heaps, strict=True)

@@ -6,7 +6,7 @@ import pytest
 
 from betaline.llm import neighbours
 from betaline.llm.definitions import NEAREST_EMBEDDINGS_SQL
-from betaline.llm.neighbours import Quantised, cosine_bounds, nearest_neighbours
+from betaline.llm.neighbours import Quantised, block_grid, cosine_bounds, nearest_neighbours
 from betaline.llm.queries import nearest_embeddings
 from tests.llm.support import from_sql, with_junk
 from tests.support import assert_same_rows, frame, rows_of
@@ -46,6 +46,14 @@ def test_many_blocks_and_tiles_equal_brute_force_among_copies_and_near_copies(mo
     ]
 
 
+def test_blocks_grow_with_the_data_up_to_their_bound():
+    million = 1 << 20
+    assert block_grid(1, 1, 8 * million, tasks=200) == (1, 1)
+    assert block_grid(million, 50 * million, 8 * million, tasks=200) == (1, 50)
+    assert block_grid(10 * million, 500 * million, 8 * million, tasks=200) == (2, 100)
+    assert block_grid(160 * million, 8000 * million, 8 * million, tasks=200) == (20, 1000)
+
+
 def test_unusable_vectors_other_lengths_and_odd_ids():
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(0, [1.0, 0.0]), (1, [1e300, 0.0]), (1, [1e300, 0.0]), (2, [-1e-300, 0.0])]
