@@ -42,8 +42,9 @@ def near_duplicate_groups(
 
     Documents are linked, directly or through others, when their fingerprints differ in at most
     `max_distance` bits; no link is missed. Every row gives one row. Texts without words have the
-    fingerprint 0 and link like any other. Rows that share an id are one node of the graph. A row
-    without an id links nothing, and has a component only if another row has its fingerprint.
+    fingerprint 0 and link like any other. A fingerprint goes by its least id, so where ids repeat,
+    two fingerprints with the same least id count as linked. A row without an id links nothing, and
+    has a component only if another row has its fingerprint.
     """
     prints = materialize(
         docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
