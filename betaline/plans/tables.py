@@ -8,12 +8,17 @@ from betaline.sources.warehouse import Period, Table
 BAR_VALUE_TYPES = "open double, high double, low double, close double, volume bigint"
 BAR_TYPES = f"symbol string, date date, {BAR_VALUE_TYPES}"
 BY_MONTH = ("date", Period.MONTH)
+BY_FETCH_TIME = ("fetched_at", Period.DAY)
+_BY_FETCH_DATE = ("fetch_date", Period.DAY)
 _BOUNDS = "lower_bound double, upper_bound double"
 
 # stage: typed rows as they were delivered, repeats included
 STAGE = Table("stage", "feed_bars", f"row_id bigint, fetched_at timestamp_ntz, {BAR_TYPES}")
 LANDED_STAGE = Table(
-    "stage", "landed_bars", f"row_id bigint, source_format string, fetch_date date, {BAR_TYPES}"
+    "stage",
+    "landed_bars",
+    f"row_id bigint, source_format string, fetch_date date, {BAR_TYPES}",
+    partition=_BY_FETCH_DATE,
 )
 FRAME_STAGE = Table("stage", "frame_bars", f"download_id bigint, {BAR_TYPES}")
 
@@ -102,12 +107,18 @@ MODEL_SCORES = Table(
 )
 
 # audit: what was set aside, skipped or found wrong
-REJECTED_ROWS = Table("audit", "rejected_rows", f"{SCHEMAS['bar_feed']}, reject_reason string")
+REJECTED_ROWS = Table(
+    "audit",
+    "rejected_rows",
+    f"{SCHEMAS['bar_feed']}, reject_reason string",
+    partition=BY_FETCH_TIME,
+)
 REJECTED_LINES = Table(
     "audit",
     "rejected_lines",
     f"source_format string, fetch_date date, {LANDED_FIELDS}, {UNREADABLE_LINE} string, "
     "reject_reason string",
+    partition=_BY_FETCH_DATE,
 )
 UNREADABLE_FRAMES = Table(
     "audit",

@@ -1,7 +1,14 @@
 """The tables that the streaming jobs keep, all in the `live` layer."""
 
 from betaline.marts.bars import BAR_KEY
-from betaline.plans.tables import BAR_TYPES, BAR_VALUE_TYPES, BY_MONTH, REJECTED_ROWS, VOLATILITY
+from betaline.plans.tables import (
+    BAR_TYPES,
+    BAR_VALUE_TYPES,
+    BY_FETCH_TIME,
+    BY_MONTH,
+    REJECTED_ROWS,
+    VOLATILITY,
+)
 from betaline.sources.inputs import SCHEMAS
 from betaline.sources.warehouse import Period, Table
 
@@ -16,9 +23,7 @@ _BY_TRADE = ("traded_at", Period.HOUR)
 
 # from the bar feed
 BARS = Table("live", "bars", f"{BAR_TYPES}, {_DELIVERY}", BAR_KEY, partition=BY_MONTH)
-REJECTED_BARS = Table(
-    "live", "rejected_bars", REJECTED_ROWS.schema, partition=("fetched_at", Period.DAY)
-)
+REJECTED_BARS = Table("live", "rejected_bars", REJECTED_ROWS.schema, partition=BY_FETCH_TIME)
 CLOSES = Table(
     "live",
     "closes",

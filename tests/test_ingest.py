@@ -156,6 +156,18 @@ def test_landed_files_load_once_across_stops_and_later_arrivals(warehouse, tmp_p
     ]
 
 
+def test_later_landings_never_rewrite_earlier_days(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("betaline.sources.warehouse.MAX_FOLDERS_PER_PARTITION", 1)
+    growing, files = (tables.LANDED_STAGE, tables.REJECTED_LINES), []
+    for on in range(2):
+        folder = tmp_path / "landing" / f"fetch_date={day(on)}"
+        folder.mkdir(parents=True)
+        (folder / "bars.csv").write_text(f"{on},A,{day(on)},1,1,1,1,1\n<html>")
+        ingest.stage_landed_files(warehouse, str(folder.parent))
+        files.append({file for table in growing for file in warehouse.read(table).inputFiles()})
+    assert len(files[0]) == 2 and files[0] < files[1]
+
+
 def test_the_sector_file_is_loaded_even_when_its_tests_fail(warehouse, tmp_path):
     file, run = tmp_path / "sectors.csv", RunLog(warehouse)
     lines = ["symbol,sector_name,approx_weight_pct", 'A,"Façades, ""land""",1.5', "A,,2", " b ,x,"]
