@@ -128,6 +128,12 @@ def test_odd_ids_and_no_rows():
     assert near_duplicate_groups(documents([])).isEmpty()
 
 
+def test_a_repeated_id_links_only_the_fingerprints_whose_least_id_it_is():
+    rows = [(1, "a"), (1, "b"), (2, "b"), (2, "c")]
+    groups = near_duplicate_groups(frame("doc_id bigint, text string", rows))
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1), (1, 1), (2, 1), (2, 2)]
+
+
 def test_the_query_equals_brute_force(spark, sample_market):
     texts = pq.read_table(f"{sample_market}/documents.parquet").sort_by("doc_id")["text"]
     expected = [(n, f"{bits:016x}", least) for n, bits, least in expected_groups(texts.to_pylist())]
