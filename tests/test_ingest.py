@@ -1,8 +1,11 @@
 """The ways into the warehouse. Bars, error pages and broken lines are made up for the tests."""
 
+from unittest.mock import patch
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import NumberFormatException
+from pyspark.sql import functions as F
 
 from betaline.ingest.feed import accepted_rows
 from betaline.ingest.frames import audit_downloads, frame_bars, unreadable_frames
@@ -122,10 +125,19 @@ def test_an_open_quote_costs_one_line_and_a_large_file_is_split(warehouse, tmp_p
     escaped = r'100,"x\\n\ny",2024-01-01,1,1,1,"5\r\n",1'
     lines = ["row_id,symbol,date,open,high,low,close,volume", good[0], *cut_off, *good[1:], escaped]
     (folder / "a.csv").write_text("\n".join(lines))
-    with configured({"spark.sql.files.maxPartitionBytes": "1000"}):
+    reading_tasks = set()
+
+    def accept_and_note_tasks(rows):
+        reading_tasks.update(rows.select(F.spark_partition_id()).collect())
+        return accepted_rows(rows)
+
+    with (
+        configured({"spark.sql.files.maxPartitionBytes": "1000"}),
+        patch.object(ingest, "accepted_rows", accept_and_note_tasks),
+    ):
         staged = ingest.stage_landed_files(warehouse, str(folder.parent))
     assert rows_of(staged, "symbol", "close") == [("A", 5.0)] * 100 + [("X\\N\nY", 5.0)]
-    assert len(staged.inputFiles()) > 1
+    assert len(reading_tasks) > 1
     rejected = rows_of(warehouse.read(tables.REJECTED_LINES), "unreadable_line")
     assert rejected == [(line,) for line in cut_off]
 
