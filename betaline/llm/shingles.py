@@ -1,19 +1,40 @@
 """Hashes of a text's overlapping runs of words."""
 
+import re
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import xxhash
 
 SEED = 42
+WINDOW_BYTES = 1 << 18
 
+_SPACE = re.compile(rb"\s")
 
-def shingle_hashes(text: bytes, length: int) -> np.ndarray:
+
+def shingle_hashes(
+    text: bytes, length: int, window_bytes: int = WINDOW_BYTES
+) -> Iterator[np.ndarray]:
     """The XXH64 of each run of `length` words, joined by spaces, repeats included.
 
     Words are separated by ASCII white space, and A to Z are lowered. Fewer words form one shingle,
-    and no words form none.
+    and no words form none. The hashes come in order, in arrays that are never empty and stand for
+    about `window_bytes` of text each, so a long text's words are never all in memory.
     """
-    words = text.lower().split()
-    runs = zip(*(words[first:] for first in range(min(length, len(words)))), strict=False)
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        space = _SPACE.search(text, start + window_bytes)
+        end = space.start() if space else len(text)
+        words += text[start:end].lower().split()
+        if len(words) >= length:
+            yield _hash_runs(words, length)
+            words, is_short = words[len(words) - length + 1 :], False
+        start = end
+    if words and is_short:
+        yield _hash_runs(words, len(words))
+
+
+def _hash_runs(words: list[bytes], length: int) -> np.ndarray:
+    runs = zip(*(words[first:] for first in range(length)), strict=False)
     return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), np.uint64)

@@ -68,8 +68,7 @@ def fingerprint(text: Column | str, shingle_words: int) -> Column:
         for texts in text_slices(batches):
             majority = np.zeros((len(texts), BITS), bool)
             for row, own in enumerate(texts.cast(pa.binary()).to_pylist()):
-                bits = bit_matrix(shingle_hashes(own, shingle_words))
-                majority[row] = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
+                majority[row] = _majority_bits(shingle_hashes(own, shingle_words))
             yield pa.array(np.packbits(majority, bitorder="little").view("<i8"))
 
     return simhash(text)
@@ -120,6 +119,14 @@ def plan_search(
     return SearchPlan(partitions, shells, distance, probe_cost)
 
 
+def _majority_bits(windows: Iterator[np.ndarray]) -> np.ndarray:
+    ones, total = np.zeros(BITS, np.int64), 0
+    for hashes in windows:
+        ones += bit_matrix(hashes).sum(axis=0, dtype=np.uint32)
+        total += len(hashes)
+    return ones > total // 2
+
+
 def _bits_set_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     together = np.zeros((BITS, BITS))
     for batch in batches:

@@ -60,9 +60,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     @F.arrow_udf("bigint")
     def least_shingle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
-            each = texts.cast(pa.binary()).to_pylist()
-            hashes = (shingle_hashes(text, FAMILY_SHINGLE_WORDS).view(np.int64) for text in each)
-            yield pa.array([own.min() if len(own) else None for own in hashes], pa.int64())
+            yield pa.array(map(_least_hash, texts.cast(pa.binary()).to_pylist()), pa.int64())
 
     usable = labels.where(F.col("toxic").isin(0, 1))
     # Thinned to about the bound first, so that the limit's single task never sees many more.
@@ -79,6 +77,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return first_per_key(families, ["family", "toxic"], ["doc_id", "text"]).select("text", "toxic")
 
 
+def _least_hash(text: bytes) -> int | None:
+    windows = shingle_hashes(text, FAMILY_SHINGLE_WORDS)
+    return min((int(hashes.view(np.int64).min()) for hashes in windows), default=None)
+
+
 @dataclass(frozen=True)
 class _Lexicon:
     """Tokens with the numbers of toxic and clean examples that use them.
