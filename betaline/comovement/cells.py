@@ -32,7 +32,7 @@ def in_similar_blocks(vectors: DataFrame, threshold: float, block_size: int) ->
     way to a fund of another cell crosses the plane halfway between their centres. If that plane is
     already further off than the angle of `threshold`, the whole cell is ruled out.
     """
-    cells = _fit_cells(vectors, block_size)
+    cells, columns = _fit_cells(vectors, block_size), vectors.columns
     reach = math.sqrt(1 - max(threshold, 0) ** 2)
 
     def place(quarter: datetime.date, part: pa.RecordBatch) -> Columns:
@@ -44,13 +44,12 @@ def in_similar_blocks(vectors: DataFrame, threshold: float, block_size: int) ->
         in_reach = likeness.max(axis=1, keepdims=True) - likeness <= reach * apart + _SLACK
         meets = np.repeat(in_reach, blocks, axis=1)
         return {
-            **{name: part[name] for name in (QUARTER, "symbol", "vector")},
+            **{name: part[name] for name in columns},
             BLOCK: (np.cumsum(blocks) - blocks)[own] + part["lot"].to_numpy() % blocks[own],
             MEETS: as_lists(np.broadcast_to(np.arange(blocks.sum()), meets.shape), meets),
         }
 
-    schema = f"{QUARTER} date, symbol string, vector array<double>"
-    schema += f", {BLOCK} bigint, {MEETS} array<bigint>"
+    schema = f"{vectors.schema.toDDL()}, {BLOCK} bigint, {MEETS} array<bigint>"
     return map_group_parts(vectors.withColumn("lot", F.xxhash64("symbol")), QUARTER, place, schema)
 
 

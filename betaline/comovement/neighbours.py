@@ -1,9 +1,9 @@
 """Each fund's most correlated peers, and the clusters that high correlations form.
 
-Both are exact, so their arithmetic grows with the square of a quarter's funds. It runs as matrix
-products on tiles of a fixed size, and no pair of funds becomes a row unless it is wanted. Clusters
-pass over the funds that `cells` rules out. Where that is still too much, `twins` finds the close
-pairs by hashing.
+Both are exact, so their arithmetic grows with the square of a quarter's distinct vectors; funds
+with identical returns share one result. It runs as matrix products on tiles of a fixed size, and no
+pair of funds becomes a row unless it is wanted. Clusters pass over the funds that `cells` rules
+out. Where that is still too much, `twins` finds the close pairs by hashing.
 """
 
 from collections.abc import Iterator
@@ -30,6 +30,8 @@ _STRIP_CELLS = 1 << 18
 # Equal correlations must tie wherever they were computed, so the last, noisy digits are dropped.
 _DIGITS = 12
 
+_SAME_RETURNS = [QUARTER, "vector"]
+
 
 def correlation_strips(left: pa.Table, right: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A few rows of `left` at a time, and their correlations with all of `right`.
@@ -60,10 +62,14 @@ def closest_peers(vectors: DataFrame, count: int = 5, block_size: int = BLOCK_SI
                 }
 
     schema = f"{QUARTER} date, symbol string, peer string, correlation double"
-    blocked = in_hashed_blocks(vectors, [QUARTER], "symbol", block_size)
+    # Of identical vectors only the first few can be peers, and all after those have the same peers.
+    funds = vectors.select(QUARTER, "symbol", "vector")
+    contenders = materialize(top_per_key(funds, _SAME_RETURNS, ["symbol"], count + 1))
+    blocked = in_hashed_blocks(contenders.drop("place"), [QUARTER], "symbol", block_size)
     candidates = map_tiles(blocked, [QUARTER], "symbol", best_of_tile, schema)
     ranked = top_per_key(candidates, [QUARTER, "symbol"], [F.desc("correlation"), "peer"], count)
-    return ranked.select(QUARTER, "symbol", "place", "peer", "correlation")
+    peers = ranked.select(QUARTER, "symbol", "place", "peer", "correlation")
+    return _with_later_copies(peers, contenders.where(F.col("place") > count), vectors)
 
 
 def correlation_clusters(
@@ -87,22 +93,39 @@ def correlation_clusters(
         }
 
     schema = f"{QUARTER} date, symbol string, root string, links bigint"
-    blocked = in_similar_blocks(vectors, threshold, block_size)
+    alike = vectors.groupBy(*_SAME_RETURNS)
+    distinct = materialize(alike.agg(F.min("symbol").alias("symbol"), F.count("*").alias("copies")))
+    blocked = in_similar_blocks(distinct, threshold, block_size)
     forest = materialize(map_tiles(blocked, [QUARTER], "symbol", link_tile, schema))
     components = connected_components(forest, [QUARTER], "symbol", "root")
     fund = [QUARTER, "symbol"]
     members = (
-        vectors.join(forest.groupBy(*fund).agg(F.sum("links").alias("links")), fund, "left")
+        distinct.join(forest.groupBy(*fund).agg(F.sum("links").alias("links")), fund, "left")
         .join(components.withColumnRenamed("node", "symbol"), fund, "left")
         .withColumn("cluster", F.coalesce("component", "symbol"))
     )
-    others = components.groupBy(QUARTER, F.col("component").alias("cluster")).count()
-    return members.join(others, [QUARTER, "cluster"], "left").select(
-        *fund,
-        "cluster",
-        (F.zeroifnull("count") + 1).alias("cluster_size"),
-        F.zeroifnull("links").alias("links"),
+    sizes = members.groupBy(QUARTER, "cluster").agg(F.sum("copies").alias("cluster_size"))
+    links = F.zeroifnull("links") + F.col("copies") - 1
+    clusters = members.join(sizes, [QUARTER, "cluster"]).select(
+        *fund, "cluster", "cluster_size", links.alias("links")
+    )
+    return _with_later_copies(clusters, distinct.where(F.col("copies") > 1), vectors)
+
+
+def _with_later_copies(results: DataFrame, stand_ins: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Give each stand-in's results also to the funds that have its vector and a later symbol.
+
+    All sides of the joins are stored, which lets Spark split a crowd of copies over tasks.
+    """
+    results = materialize(results)
+    stand_ins = stand_ins.select(*_SAME_RETURNS, F.col("symbol").alias("stand_in"))
+    copied = (
+        vectors.select(*_SAME_RETURNS, "symbol")
+        .join(stand_ins, _SAME_RETURNS)
+        .where(F.col("symbol") > F.col("stand_in"))
+        .join(results.withColumnRenamed("symbol", "stand_in"), [QUARTER, "stand_in"])
     )
+    return results.union(copied.select(*results.columns))
 
 
 def _best_peers(
@@ -139,14 +162,18 @@ def _offer_rows(best: np.ndarray, values: np.ndarray, rows: np.ndarray, strip: n
 
 
 def _link_funds(left: pa.Table, right: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """For a tile's funds, left before right: their links, and the first fund that they reach."""
+    """For a tile's funds, left before right: their links, and the first fund that they reach.
+
+    A link counts once for each of the other fund's `copies`.
+    """
+    left_copies, right_copies = (side["copies"].to_numpy().astype(float) for side in (left, right))
     offset = 0 if left is right else len(left)
-    links, roots = np.zeros(offset + len(right), int), np.arange(offset + len(right))
+    links, roots = np.zeros(offset + len(right)), np.arange(offset + len(right))
     for rows, correlations in correlation_strips(left, right):
         is_link = correlations >= threshold
-        links[offset:] += is_link.sum(axis=0)
+        links[offset:] += left_copies[rows] @ is_link
         if left is not right:
-            links[rows] = is_link.sum(axis=1)
+            links[rows] = is_link @ right_copies
         a, b = np.nonzero(is_link & (roots[rows, None] != roots[offset:]))
         roots = join_roots(roots, rows[a], b + offset)
-    return links, roots
+    return links.astype(np.int64), roots

@@ -1,11 +1,14 @@
 """Each fund's quarter of returns as one vector."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaline.functions.numeric import finite, varies
 from betaline.market import BENCHMARK
 from betaline.marts.returns import benchmark_returns, known_returns
+from betaline.operators.columns import with_columns_once
 from betaline.operators.series import join_calendar
 
 QUARTER = "quarter_start"
@@ -18,7 +21,8 @@ def quarter_vectors(
     """Per quarter and fund, its `daily_volatility` and its returns as a centred unit `vector`.
 
     Sessions are the dates with a benchmark return. A fund needs a return on every one of them,
-    not all equal, and a quarter needs `min_sessions`.
+    not all equal, and a quarter needs `min_sessions`. Sums run in date order, so identical returns
+    give identical vectors to the last bit, however their rows were spread over tasks.
     """
     known = known_returns(returns)
     sessions = (
@@ -32,12 +36,21 @@ def quarter_vectors(
         .groupBy("symbol", QUARTER, "sessions")
         .agg(
             ((F.count("*") == F.col("sessions")) & varies("daily_return")).alias("qualifies"),
-            F.avg("daily_return").alias("mean"),
-            F.stddev_samp("daily_return").alias("daily_volatility"),
             F.sort_array(F.collect_list(F.struct("date", "daily_return"))).alias("days"),
         )
-        .where(F.col("qualifies") & (finite("daily_volatility") > 0))
+        .where("qualifies")
+    )
+    moves, mean, length = F.col("days.daily_return"), F.col("mean"), F.col("length")
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(moves, F.lit(0.0), lambda so_far, move: so_far + term(move))
+
+    squares = total(lambda move: (move - mean) ** 2)
+    quarters = with_columns_once(quarters, {"mean": total(lambda move: move) / F.col("sessions")})
+    quarters = with_columns_once(quarters, {"length": F.sqrt(squares)})
+    return quarters.where(finite("length") > 0).select(
+        QUARTER,
+        "symbol",
+        (length / F.sqrt(F.col("sessions") - 1)).alias("daily_volatility"),
+        F.transform(moves, lambda move: (move - mean) / length).alias("vector"),
     )
-    length = F.col("daily_volatility") * F.sqrt(F.col("sessions") - 1)
-    vector = F.transform("days.daily_return", lambda value: (value - F.col("mean")) / length)
-    return quarters.select(QUARTER, "symbol", "daily_volatility", vector.alias("vector"))

@@ -5,14 +5,14 @@ import pandas as pd
 import pyarrow.compute as pc
 import pytest
 
-from betaline.comovement import queries
+from betaline.comovement import neighbours, queries
 from betaline.comovement.cells import in_similar_blocks
 from betaline.comovement.factors import common_factors
 from betaline.comovement.neighbours import closest_peers, correlation_clusters
 from betaline.comovement.parity import parity_weights
 from betaline.comovement.twins import near_twins
 from betaline.comovement.vectors import quarter_vectors
-from betaline.operators.tiles import BLOCK, MEETS
+from betaline.operators.tiles import BLOCK, MEETS, map_tiles
 from betaline.session import materialize
 from tests.support import AS_IF_LARGE, configured, defined, rows_of, series
 
@@ -98,6 +98,20 @@ def test_clusters_follow_chains_across_tiles(crowd, block_size):
     assert rows_of(found.drop("quarter_start")) == expected
 
 
+@pytest.mark.parametrize(("job", "copies_needed"), [(closest_peers, 6), (correlation_clusters, 1)])
+def test_a_crowd_of_identical_funds_is_not_multiplied(crowd, monkeypatch, job, copies_needed):
+    returns, vectors = crowd
+    multiplied = []
+
+    def counting_tiles(blocked, *arguments):
+        multiplied.append(blocked.count())
+        return map_tiles(blocked, *arguments)
+
+    monkeypatch.setattr(neighbours, "map_tiles", counting_tiles)
+    assert job(vectors).select("symbol").distinct().count() == len(returns.columns)
+    assert multiplied == [len(returns.T.drop_duplicates()) - 1 + copies_needed]
+
+
 def test_similar_blocks_rule_out_most_pairs_but_no_link(crowd):
     returns, vectors = crowd
     funds = rows_of(in_similar_blocks(vectors, 0.9, 90), "symbol", BLOCK, MEETS)
