@@ -13,7 +13,7 @@ from betaline.llm.mixing import mix_sources
 from betaline.llm.neighbours import nearest_neighbours
 from betaline.llm.piece_model import PieceModel
 from betaline.llm.pieces import round_trip
-from betaline.llm.secrets import DETECTORS, find_secrets
+from betaline.llm.secrets import DETECTORS, document_key, find_secrets
 from betaline.llm.simhash import near_duplicate_groups
 from betaline.llm.text import sha256
 from betaline.llm.toxicity import ToxicityModel, score_toxicity
@@ -75,7 +75,10 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, its counts of strong findings, their digest, and all spans reported."""
+    """Per document, its counts of strong findings, their digest, and all spans reported.
+
+    A strong finding spans its whole match, so an assignment begins with its keyword.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     span = F.concat_ws(":", "kind", "start", "end").alias("span")
 
@@ -85,11 +88,13 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     counts = {f"n_{d.kind}": F.count_if(F.col("kind") == d.kind) for d in DETECTORS if d.strong}
     lists = {"base": listed(F.col("strong")), "spans": listed(F.lit(True))}
-    found = find_secrets(docs).groupBy(F.col("doc_id").alias("found_in"))
+    start = F.when(F.col("strong"), F.col("match_start")).otherwise(F.col("start"))
+    found = find_secrets(docs).withColumn("start", start)
+    found = found.groupBy(F.struct("doc_id", "version").alias("document"))
     found = found.agg(*(column.alias(name) for name, column in (counts | lists).items()))
     return (
-        docs.select("doc_id")
-        .join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
+        docs.select("doc_id", document_key().alias("document"))
+        .join(found, "document", "left")
         .fillna(dict.fromkeys(counts, 0) | dict.fromkeys(lists, ""))
         .select("doc_id", *counts, sha256("base").alias("base_sha256"), "spans")
     )

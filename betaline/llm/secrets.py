@@ -94,10 +94,12 @@ def find_secrets(
     Besides `doc_id` it has `kind`, `role`, `strong`, the place of its `detector` in the list, the
     number of its `scope`, and as `partners` the kinds of the complementary parts that lie within
     `reach` code points of it without overlapping it. A weak candidate that only repeats a strong
-    span is left out.
+    span is left out. `match_start` is where the whole match begins, so before the `token=` that
+    introduces a value.
 
     A null or empty text gives no row. Repeated rows are scanned as one document, and a null id is
-    an id like any other. Time is linear in a text's length, however many parts it has.
+    an id like any other; different texts under one id differ in `version`. Time is linear in a
+    text's length, however many parts it has.
     """
     parts = materialize(_parts(docs, detectors))
     start, end = F.col("start"), F.col("end")
@@ -117,10 +119,15 @@ def find_secrets(
         .groupBy(*(f"own.{name}" for name in parts.columns))
         .agg(F.array_sort(F.collect_set("other.kind")).alias("partners"))
         .where(F.col("strong") | (F.size("partners") > 0))
-        .select("document.doc_id", *parts.drop("document").columns, "partners")
+        .select("document.*", *parts.drop("document").columns, "partners")
     )
 
 
+def document_key() -> Column:
+    """A document's `doc_id` and the `version` of its text, as `find_secrets` reports them."""
+    return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("version"))
+
+
 def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """All candidates with their offsets and scopes. Windows span one document at most."""
     found = F.concat(*(_matches(detector, place) for place, detector in enumerate(detectors)))
@@ -128,7 +135,7 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     matches = (
         with_columns_once(texts, {"found": found})
         .where(F.size("found") > 0)
-        .withColumn("document", F.struct("doc_id", F.xxhash64("text").alias("version")))
+        .withColumn("document", document_key())
         .select("document", F.inline(F.concat("found", _matches(_SCOPE_END, -1))))
         .repartition("document")
         .distinct()
@@ -137,6 +144,7 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     by_detector = so_far(Window.partitionBy("document", "detector").orderBy("ordinal"))
     by_place = so_far(Window.partitionBy("document").orderBy("start", "detector"))
     same_span = Window.partitionBy("document", "start", "end")
+    offsets = ("start", "end", (F.col("end") - F.col("match_length")).alias("match_start"))
     return (
         matches.withColumn("end", F.sum("advance").over(by_detector))
         .withColumn("start", F.col("end") - F.col("length"))
@@ -144,7 +152,7 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .where(~ends_scope & F.col("long_enough"))
         .withColumn("has_strong", F.max("strong").over(same_span))
         .where(F.col("strong") == F.col("has_strong"))
-        .select("document", "kind", "role", "strong", "detector", "scope", "start", "end")
+        .select("document", "kind", "role", "strong", "detector", "scope", *offsets)
     )
 
 
@@ -156,6 +164,7 @@ def _matches(detector: Detector, place: int) -> Column:
     """
     text = F.col("text")
     spans = F.regexp_extract_all(text, F.lit(detector.pattern), 1)
+    wholes = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
     stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{detector.pattern})"), 0)
 
     def describe(match: Column, ordinal: Column) -> Column:
@@ -166,10 +175,12 @@ def _matches(detector: Detector, place: int) -> Column:
             F.lit(place).alias("detector"),
             ordinal.alias("ordinal"),
             F.length(match["stretch"]).alias("advance"),
+            F.length(match["whole"]).alias("match_length"),
             F.length(match["span"]).alias("length"),
             (F.length(match["span"]) >= detector.min_length).alias("long_enough"),
         )
 
     cued = F.exists(F.lit(list(detector.cues or [""])), lambda cue: text.contains(cue))
-    matches = F.transform(F.arrays_zip(spans.alias("span"), stretches.alias("stretch")), describe)
+    zipped = F.arrays_zip(spans.alias("span"), wholes.alias("whole"), stretches.alias("stretch"))
+    matches = F.transform(zipped, describe)
     return F.when(cued & text.rlike(detector.pattern), matches).otherwise(F.array())

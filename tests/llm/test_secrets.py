@@ -1,13 +1,14 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 
 from betaline.llm.queries import secret_scan
 from betaline.llm.secrets import find_secrets
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_ids
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 # All credentials in this file are made up for the tests.
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
@@ -27,7 +28,7 @@ STRONG = [
 
 def plain_summary(text):
     spans = sorted(
-        (match.start(group), place, kind, match.end(group))
+        (match.start(), place, kind, match.end())
         for place, (kind, pattern, group, least) in enumerate(STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -90,3 +91,23 @@ def test_odd_ids_clashing_columns_and_no_rows():
     clashing = documents([f"{ACCESS_ID} token=abcdef"], "found", "start", "document", "kind")
     assert rows_of(find_secrets(clashing), "partners") == [(["access"],), (["assign"],)]
     assert find_secrets(documents([])).isEmpty()
+
+
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    cases = {
+        f'😀 Token = "{"0f" * 12}"': "assign:2:35,hex:11:35",
+        f"apikey:{ACCESS_ID}": "assign:0:27,access:7:27",
+        "secret=short passwd=longer": "assign:13:26",
+        "login: ann, password: hunter22": "user:7:10,assign:12:30",
+    }
+    documents(cases).write.parquet(str(tmp_path / "documents.parquet"))
+    result = secret_scan(spark, str(tmp_path))
+    assert rows_of(result, "doc_id", "spans") == list(enumerate(cases.values()))
+
+
+def test_texts_that_share_an_id_keep_their_own_findings(spark, tmp_path):
+    texts = ["token=abcdef", "token=abcdef", ACCESS_ID, "0f" * 12, None]
+    rows = [(doc_id, text) for doc_id in (1, None) for text in texts]
+    frame("doc_id bigint, text string", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(secret_scan(spark, str(tmp_path)).drop("spans"))
+    assert Counter(found) == Counter((doc_id, *plain_summary(text)) for doc_id, text in rows)
