@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from betaline.forecasting.training import (
@@ -13,7 +13,6 @@ from betaline.forecasting.training import (
 )
 from betaline.market import FORECAST_DAYS, FORECAST_LEVEL, TRAINING_DAYS
 from betaline.marts.volatility import known_betas
-from betaline.operators.as_of import as_of_date
 from betaline.operators.series import by_symbol, so_far
 
 
@@ -63,27 +62,34 @@ def walk_forward_errors(
 
     A line is fitted at every month's last beta and scored `rows_ahead` rows later. Each fit comes
     from running totals at its window's two ends, so no row is copied into the windows it is in.
+    Both ends advance along the same sorted series, which is read, shuffled and sorted once.
     """
     beta, row = F.col("rolling_beta"), F.col("row")
-    totals = (
+    series = Window.partitionBy("symbol").orderBy("day")
+
+    def totals(frame: WindowSpec) -> dict[str, Column]:
+        sums = {"row": F.count("*"), "total": F.sum(beta), "moment": F.sum("weighted")}
+        return {name: value.over(frame) for name, value in sums.items()}
+
+    def window(days: int) -> Column:
+        earlier = totals(series.rangeBetween(Window.unboundedPreceding, -days - 1))
+        outside = F.struct(*(value.alias(name) for name, value in earlier.items()))
+        return F.struct(F.lit(days).alias("window_days"), outside.alias("outside"))
+
+    windows = (
         known_betas(betas)
-        .withColumn("row", F.row_number().over(by_symbol()))
+        .withColumn("day", F.unix_date("date"))
+        .withColumn("weighted", beta * F.row_number().over(series))
         .withColumns(
             {
-                "total": F.sum(beta).over(so_far(by_symbol())),
-                "moment": F.sum(beta * row).over(so_far(by_symbol())),
-                "target": F.lead(beta, rows_ahead).over(by_symbol()),
-                "ends_month": F.lead("date").over(by_symbol()) > F.last_day("date"),
+                **totals(so_far(series)),
+                "windows": F.array(*map(window, window_days)),
+                "target": F.lead(beta, rows_ahead).over(series),
+                "ends_month": F.lead("date").over(series) > F.last_day("date"),
             }
         )
-    )
-    windows = (
-        totals.where(F.col("ends_month") & F.col("target").isNotNull())
-        .withColumn("window_days", F.explode(F.lit(list(window_days))))
-        .withColumn("date", F.date_sub("date", F.col("window_days") + 1))
-    )
-    outside = totals.select(
-        "symbol", F.col("date").alias("until"), F.struct("row", "total", "moment").alias("outside")
+        .where(F.col("ends_month") & F.col("target").isNotNull())
+        .select("*", F.inline("windows"))
     )
 
     def inside(name: str) -> Column:
@@ -94,8 +100,7 @@ def walk_forward_errors(
     slope = F.try_divide(inside("moment") - centre * inside("total"), _row_number_moment(rows))
     predicted = F.try_divide(inside("total"), rows) + slope * (row + rows_ahead - centre)
     return (
-        as_of_date(windows, outside, ["symbol"], since="until")
-        .where(rows >= MIN_TRAINING_ROWS)
+        windows.where(rows >= MIN_TRAINING_ROWS)
         .groupBy("symbol", "window_days")
         .agg(
             F.count("*").alias("origins"),

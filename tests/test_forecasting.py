@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from betaline.forecasting import queries
 from betaline.forecasting.evaluation import backtest_forecaster
 from betaline.forecasting.training import normal_quantile, training_set
+from betaline.forecasting.trend import walk_forward_errors
 from betaline.plans import forecast, tables
-from tests.support import assert_same_rows, day, defined, rows_of, series
+from tests.support import assert_same_rows, day, defined, frame, rows_of, series
 
 PREDICTED = ["lower_bound", "forecast", "upper_bound"]
 
@@ -89,3 +90,21 @@ def test_interval_levels():
     assert normal_quantile(0.95) == 1.959964
     with pytest.raises(ValueError):
         normal_quantile(95)
+
+
+def test_walk_forward_errors_equal_separate_fits_across_gaps():
+    dice = np.random.default_rng(6)
+    days = np.cumsum(dice.choice([1, 2, 3, 100], 400, p=[0.7, 0.15, 0.14, 0.01]))
+    betas, expected = dice.normal(1, 0.3, len(days)), []
+    months = [day(on).replace(day=1) for on in days]
+    for window in (90, 365, 730):
+        errors = []
+        for origin in range(len(days) - 30):
+            rows = np.flatnonzero((days >= days[origin] - window) & (days <= days[origin]))
+            if months[origin] != months[origin + 1] and len(rows) >= 3:
+                predicted = np.polyval(np.polyfit(rows, betas[rows], 1), origin + 30)
+                errors.append(np.abs(np.array([predicted, betas[origin]]) - betas[origin + 30]))
+        expected.append(("A", window, len(errors), *map(pytest.approx, np.mean(errors, axis=0))))
+    known = [("A", day(on), beta) for on, beta in zip(days, betas, strict=True)]
+    given = frame("symbol string, date date, rolling_beta double", [("A", day(0), None), *known])
+    assert rows_of(walk_forward_errors(given)) == expected

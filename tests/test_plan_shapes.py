@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from betaline.forecasting.trend import walk_forward_errors
 from betaline.marts.forecast_cone import forecast_cone_mart
 from betaline.marts.risk_reward import risk_reward_mart, with_stored_beta
 from betaline.marts.volatility import known_betas
@@ -50,6 +51,11 @@ def test_all_windows_of_a_fund_share_one_shuffle_and_one_sort(inputs, plan_of):
     assert (funds.count("Exchange"), funds.count("Sort ")) == (2, 1)
 
 
+def test_the_walk_forward_test_reads_shuffles_and_sorts_the_betas_once(inputs, plan_of):
+    plan = plan_of(walk_forward_errors(materialize(inputs.betas())))
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort ")] == [1, 1, 1]
+
+
 def test_the_cone_needs_no_shuffle_for_its_order(inputs, plan_of):
     predictions = frame(tables.PREDICTIONS.schema, [("XLK", day(0), 1.0, 0.0, 2.0)])
     cone = forecast_cone_mart(materialize(inputs.impacts()), predictions)
