@@ -61,6 +61,24 @@ def test_an_update_stopped_between_its_tables_can_run_again(spark, warehouse, aw
     assert rows_of(actions) == [("kept",), ("unchanged",)]
 
 
+def test_an_update_of_both_tables_reads_each_delivery_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(close):
+        reads.add(1)
+        return close
+
+    closes = series("close", SPY=[40.0, 41.0, 43.0], A=[10.0, 12.0, 11.0])
+    others = dict.fromkeys(("open", "high", "low"), F.lit(1.0))
+    others |= dict.fromkeys(("volume", "row_id", "fetched_at"), F.lit(1).cast("bigint"))
+    apply_deliveries(warehouse, closes.withColumns({"close": counted("close"), **others}))
+    assert reads.value == 6
+    assert_same_rows(warehouse.read(tables.RAW).select(*closes.columns), closes)
+    rebuilt = volatility_mart(simple_returns(closes), frame("sector_metadata"))
+    assert_same_rows(warehouse.read(tables.VOLATILITY), rebuilt)
+
+
 @pytest.mark.parametrize(
     "moved, written",
     [
